@@ -91,3 +91,9 @@ def write_frame(spark: SparkSession, frame: DataFrame, table_path: str, mode: st
     return the table as it stands afterwards."""
     write_with_mode(frame, table_path, mode)
     return spark.read.parquet(table_path)
+
+
+# Reference SQL (DuckDB dialect) over the warehouse tables registered as views.
+
+ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in schemas.WAREHOUSE_LAYERS)

@@ -84,3 +84,78 @@ def replay_daily_rates(spark: SparkSession, root: str, first: date = REPLAY_FIRS
     wh = open_warehouse(spark, root)
     target = wh.read("fx_daily").select(*refresh.FX_COLUMNS)
     return replay.fx_daily_replay(target, wh.read("fx_staging"), first, last)
+
+
+# Reference SQL (DuckDB dialect) over the warehouse tables registered as views,
+# stating what the jobs above return at the default as_of.
+
+AS_OF_SQL = "TIMESTAMPTZ '2026-03-01 00:00:00+00'"
+
+LOOKBACK_QUOTES_SQL = f"""
+SELECT id, base_currency, target_currency, rate, extraction_timestamp, source
+FROM fx_staging
+WHERE extraction_timestamp > {AS_OF_SQL} - INTERVAL 2 DAY
+"""
+
+LATEST_QUOTES_PER_DAY_SQL = f"""
+SELECT base_currency, target_currency, effective_date, rate FROM (
+  SELECT base_currency, target_currency, rate,
+         CAST(extraction_timestamp AT TIME ZONE 'UTC' AS DATE) AS effective_date,
+         row_number() OVER (PARTITION BY base_currency, target_currency,
+                                         CAST(extraction_timestamp AT TIME ZONE 'UTC' AS DATE)
+                            ORDER BY extraction_timestamp DESC, id DESC, rate DESC) AS rn
+  FROM fx_staging
+  WHERE extraction_timestamp > {AS_OF_SQL} - INTERVAL 2 DAY)
+WHERE rn = 1
+"""
+
+RATE_HISTORY_SQL = """
+SELECT base_currency, target_currency, effective_date, rate, id FROM (
+  SELECT base_currency, target_currency, rate, id,
+         CAST(extraction_timestamp AT TIME ZONE 'UTC' AS DATE) AS effective_date,
+         row_number() OVER (PARTITION BY base_currency, target_currency,
+                                         CAST(extraction_timestamp AT TIME ZONE 'UTC' AS DATE)
+                            ORDER BY extraction_timestamp DESC, id DESC, rate DESC) AS rn
+  FROM fx_staging
+  WHERE extraction_timestamp IS NOT NULL)
+WHERE rn = 1
+"""
+
+RATE_BOARD_SQL = """
+SELECT base_currency, target_currency, rate, effective_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY target_currency ORDER BY effective_date DESC) AS rn
+  FROM fx_daily WHERE base_currency = 'USD')
+WHERE rn = 1
+"""
+
+RATE_FRESHNESS_SQL = f"""
+SELECT base_currency, max(extraction_timestamp) AS newest,
+       coalesce(max(extraction_timestamp) >= {AS_OF_SQL} - INTERVAL 48 HOUR, false) AS fresh
+FROM fx_staging GROUP BY base_currency
+"""
+
+UPSERTED_RATES_SQL = f"""
+WITH src AS ({LATEST_QUOTES_PER_DAY_SQL})
+SELECT coalesce(t.base_currency, s.base_currency) AS base_currency,
+       coalesce(t.target_currency, s.target_currency) AS target_currency,
+       coalesce(t.effective_date, s.effective_date) AS effective_date,
+       CASE WHEN s.base_currency IS NOT NULL THEN s.rate ELSE t.rate END AS rate,
+       CASE WHEN s.base_currency IS NOT NULL THEN {AS_OF_SQL} ELSE t.loaded_at END AS loaded_at
+FROM fx_daily t FULL OUTER JOIN src s
+  ON t.base_currency = s.base_currency AND t.target_currency = s.target_currency
+ AND t.effective_date = s.effective_date
+"""
+
+RATE_REFRESH_COUNTS_SQL = f"""
+WITH src AS ({LATEST_QUOTES_PER_DAY_SQL}),
+flagged AS (
+  SELECT s.*, EXISTS (SELECT 1 FROM fx_daily t WHERE t.base_currency = s.base_currency
+                      AND t.target_currency = s.target_currency
+                      AND t.effective_date = s.effective_date) AS present
+  FROM src s)
+SELECT count(*) AS rows_source,
+       count(*) FILTER (WHERE NOT present) AS rows_inserted,
+       count(*) FILTER (WHERE present) AS rows_updated,
+       (SELECT count(*) FROM fx_daily) + count(*) FILTER (WHERE NOT present) AS rows_after
+FROM flagged
+"""
