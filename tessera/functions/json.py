@@ -46,11 +46,29 @@ def json_type(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(json_type(v).startswith("OBJECT"), F.lit(False))
+    """True for a JSON object. Casting to an empty struct succeeds only for objects and,
+    unlike ``schema_of_variant``, does not walk the whole value."""
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
 
 def is_array(v: Column) -> Column:
-    return F.coalesce(json_type(v).startswith("ARRAY"), F.lit(False))
+    """True for a JSON array."""
+    return F.try_variant_get(v, "$", "array<variant>").isNotNull()
+
+
+def scalar_kind(v: Column) -> Column:
+    """'number', 'boolean', 'string', 'null', 'object' or 'array' from the value's JSON text.
+
+    Meant for scalar values (e.g. map entries): the first character of a JSON
+    value determines its kind.
+    """
+    first = F.substring(F.to_json(v), 1, 1)
+    return (F.when(first.rlike("[-0-9]"), F.lit("number"))
+            .when(first.isin("t", "f"), F.lit("boolean"))
+            .when(first == '"', F.lit("string"))
+            .when(first == "n", F.lit("null"))
+            .when(first == "{", F.lit("object"))
+            .when(first == "[", F.lit("array")))
 
 
 def is_number(v: Column) -> Column:
@@ -80,7 +98,7 @@ def text_or_empty(v: Column) -> Column:
     return F.when(v.isNull(), F.lit("")).otherwise(text(v))
 
 
-def exact_number(v: Column, scale: int) -> Column:
+def exact_number(v: Column, scale: int, number: Column | None = None) -> Column:
     """A JSON number as written, rounded half-up to ``scale`` places, as decimal(38, scale).
 
     Non-numbers give NULL. Numbers too wide for 38 digits give NULL here; use
@@ -89,9 +107,9 @@ def exact_number(v: Column, scale: int) -> Column:
     wide = F.try_variant_get(v, "$", "decimal(38,18)")
     fallback = F.try_variant_get(v, "$", f"decimal(38,{scale})")
     value = F.coalesce(F.round(wide, scale), fallback)
-    return F.when(is_number(v), value.cast(f"decimal(38,{scale})"))
+    return F.when(is_number(v) if number is None else number, value.cast(f"decimal(38,{scale})"))
 
 
-def approx_number(v: Column) -> Column:
+def approx_number(v: Column, number: Column | None = None) -> Column:
     """A JSON number as a double (NULL for non-numbers)."""
-    return F.when(is_number(v), F.try_variant_get(v, "$", "double"))
+    return F.when(is_number(v) if number is None else number, F.try_variant_get(v, "$", "double"))

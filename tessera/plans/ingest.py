@@ -57,15 +57,27 @@ class RateBatch:
 FX_ROW_COLUMNS = ["response_id", "base_currency", "target_currency", "rate", "extraction_timestamp"]
 
 
-def rate_batch(spark: SparkSession, responses: DataFrame, as_of: datetime) -> RateBatch:
-    """Split rate responses into failed fetches, invalid payloads, rejected rows and staged rows."""
+def rate_batch(spark: SparkSession, responses: DataFrame, as_of: datetime,
+               materialize: bool = False) -> RateBatch:
+    """Split rate responses into failed fetches, invalid payloads, rejected rows and staged rows.
+
+    With ``materialize`` the decoded payloads and the conformed rows are
+    checkpointed to the shared folder, so writing the four outputs parses every
+    body once instead of once per output.
+    """
     rates = responses.where(F.col("source") == P.FX_SOURCE)
     good, failed = P.scan_payloads(rates)
-    decoded = P.decode_fx(spark, good).withColumn("violations", P.fx_violations(good))
+    decoded = P.decode_fx(spark, good)
+    decoded = decoded.select("response_id", "request_key", "v", "rates",
+                             P.fx_violations(decoded).alias("violations"))
+    if materialize:
+        decoded = decoded.checkpoint(eager=True)
     invalid = decoded.where(F.size("violations") > 0).select("response_id", "request_key", "violations")
     valid = decoded.where(F.size("violations") == 0)
     rows = conform.with_reasons(P.explode_rates(valid, as_of), conform.fx_quote_rules())
-    rows = rows.withColumn("rate", F.col("rate_wide").try_cast("decimal(20,8)"))
+    rows = rows.withColumn("rate", F.col("rate_wide").try_cast("decimal(20,8)")).drop("rate_wide")
+    if materialize:
+        rows = rows.checkpoint(eager=True)
     accepted, rejected = conform.split(rows)
     return RateBatch(
         failed=failed.select("response_id", "request_key", "http_status", "fetched_at"),
@@ -80,7 +92,7 @@ def ingest_rates(spark: SparkSession, wh: Warehouse, as_of: datetime,
     """Run the rate ingest and return the rows it staged (read back from staging)."""
     key = batch_key(as_of)
     responses = unseen(spark, wh, wh.read("api_responses"), "fx_ingest_log", key)
-    batch = rate_batch(spark, responses, as_of)
+    batch = rate_batch(spark, responses, as_of, materialize=True)
     write_partition(batch.failed, wh.table_dir("failed_fetches"), key)
     write_partition(batch.invalid, wh.table_dir("invalid_payloads"), key)
     write_partition(batch.rejected, wh.table_dir("rejected_quotes"), key)

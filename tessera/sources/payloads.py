@@ -49,6 +49,21 @@ def scan_flags(responses: DataFrame) -> DataFrame:
                             "fetched_at", failed().alias("failed"))
 
 
+def spread(responses: DataFrame) -> DataFrame:
+    """Spread responses over all task slots before decoding.
+
+    Parsing a body costs far more than reading it, and a small landing file is a
+    single Parquet row group, hence a single task. When the scan yields fewer
+    partitions than the cluster has slots, the rows are redistributed round-robin
+    (a cheap shuffle of the raw text) so every core parses; large inputs already
+    arrive split and are left as they are.
+    """
+    slots = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() < slots:
+        return responses.repartition(slots)
+    return responses
+
+
 def usable(responses: DataFrame, source: str) -> DataFrame:
     """Responses of one source whose fetch succeeded (status present and below 400)."""
     return responses.where((F.col("source") == source) & ~failed())
@@ -64,7 +79,7 @@ def decode_fx(spark: SparkSession, responses: DataFrame) -> DataFrame:
     (the rates object as a map; a key repeated in the object keeps its last value).
     """
     with J.last_key_wins(spark):
-        df = responses.withColumn("v", J.parse(F.col("body")))
+        df = spread(responses).withColumn("v", J.parse(F.col("body")))
         df = df.withColumn("parsed", J.is_object(F.col("v")))
         df = df.withColumn("rates_v", F.when(F.col("parsed"), J.get(F.col("v"), "$.rates")))
         df = df.withColumn(
@@ -91,7 +106,7 @@ def fx_payload_fields(decoded: DataFrame) -> DataFrame:
     )
 
 
-def fx_violations(decoded: DataFrame) -> Column:
+def fx_violations(decoded: DataFrame | None = None) -> Column:
     """The broken shape rules of a decoded rate payload, in rule order.
 
     ``malformed`` alone when the body is not one JSON object; otherwise any of
@@ -114,7 +129,7 @@ def fx_violations(decoded: DataFrame) -> Column:
     n = F.size(rates)
     too_few = J.is_object(r) & (n >= 1) & (n <= 9)
     non_numeric = J.is_object(r) & F.exists(
-        F.map_values(rates), lambda x: ~(J.is_number(x) | J.is_boolean(x)))
+        F.map_values(rates), lambda x: ~J.scalar_kind(x).isin("number", "boolean"))
     rules = F.array_compact(F.array(
         F.when(base_missing, F.lit("base_code_missing")),
         F.when(rates_missing, F.lit("rates_missing")),
@@ -145,15 +160,18 @@ def explode_rates(decoded: DataFrame, as_of: datetime) -> DataFrame:
     ts = (F.when(t.isNull(), ts_literal(as_of))
           .when(F.is_variant_null(t), F.lit(None).cast("timestamp"))
           .otherwise(provider_time(J.text(t))))
-    entries = decoded.where(F.col("rates").isNotNull()).select(
+    # explode of a NULL map yields no rows; a filter here would be pushed below the
+    # projection and parse every body a second time
+    entries = decoded.select(
         "response_id", F.col("request_key").alias("base_currency"), ts.alias("extraction_timestamp"),
         F.explode("rates").alias("target_currency", "value"))
-    value = F.col("value")
+    entries = entries.withColumn("kind", J.scalar_kind(F.col("value")))
+    value, number, is_bool = F.col("value"), F.col("kind") == "number", F.col("kind") == "boolean"
     boolean = J.get(value, "$", "boolean")
-    wide = F.when(J.is_boolean(value), F.when(boolean, F.lit(1)).otherwise(F.lit(0)).cast("decimal(38,8)")) \
-        .otherwise(J.exact_number(value, 8))
-    magnitude = F.when(J.is_boolean(value), F.when(boolean, F.lit(1.0)).otherwise(F.lit(0.0))) \
-        .otherwise(F.abs(J.approx_number(value)))
+    wide = F.when(is_bool, F.when(boolean, F.lit(1)).otherwise(F.lit(0)).cast("decimal(38,8)")) \
+        .otherwise(J.exact_number(value, 8, number))
+    magnitude = F.when(is_bool, F.when(boolean, F.lit(1.0)).otherwise(F.lit(0.0))) \
+        .otherwise(F.abs(J.approx_number(value, number)))
     return entries.select("response_id", "base_currency", "target_currency",
                           wide.alias("rate_wide"), magnitude.alias("rate_magnitude"),
                           "extraction_timestamp")
@@ -168,7 +186,7 @@ def decode_pages(spark: SparkSession, responses: DataFrame) -> DataFrame:
     ``records`` (the second element as an array of VARIANT, NULL unless it is an array).
     """
     with J.last_key_wins(spark):
-        df = responses.withColumn("v", J.parse(F.col("body")))
+        df = spread(responses).withColumn("v", J.parse(F.col("body")))
         is_arr = J.is_array(F.col("v"))
         second = J.get(F.col("v"), "$[1]")
         df = df.withColumn("meta", F.when(is_arr, J.get(F.col("v"), "$[0]")))
@@ -184,7 +202,7 @@ def flatten_records(pages: DataFrame) -> DataFrame:
     the date as a whole integer (NULL when empty or e.g. '2023Q1'); ``value_wide``
     is the number as written rounded half-up to 4 places (NULL when null or absent).
     """
-    rows = pages.where(F.col("records").isNotNull()).select(
+    rows = pages.select(
         "response_id", "batch_id", "request_key",
         F.posexplode("records").alias("record_index", "rec"))
     rec = F.col("rec")
@@ -224,7 +242,7 @@ def pending_pages(pages: DataFrame) -> DataFrame:
 
 def catalog_codes(pages: DataFrame) -> DataFrame:
     """Distinct country codes offered by catalogue pages: the first three characters of each id."""
-    entries = pages.where(F.col("records").isNotNull()).select(F.explode("records").alias("e"))
+    entries = pages.select(F.explode("records").alias("e"))
     ident = J.get(F.col("e"), "$.id")
     code = F.when(ident.isNull(), F.lit("")).otherwise(F.substring(J.text(ident), 1, 3))
     return (entries.where(J.is_object(F.col("e")))
@@ -242,7 +260,7 @@ def flatten_users(spark: SparkSession, responses: DataFrame) -> DataFrame:
     written (NULL when absent or null); ``raw_json`` is the element as JSON text.
     """
     with J.last_key_wins(spark):
-        parsed = responses.withColumn("v", J.parse(F.col("body")))
+        parsed = spread(responses).withColumn("v", J.parse(F.col("body")))
         arrays = parsed.where(J.is_array(F.col("v"))).select(
             "response_id",
             F.posexplode(J.get(F.col("v"), "$", "array<variant>")).alias("element_index", "e"))
