@@ -132,8 +132,8 @@ def test_size_and_overall_checks(spark):
 def test_run_health_null_group_and_message(spark):
     runs = spark.createDataFrame(
         [(1, "j", None, None, None, None, None, AS_OF - dt.timedelta(days=1)),
-         (2, "j", "success", None, None, AS_OF, Decimal("12.50"), AS_OF - dt.timedelta(days=1)),
-         (3, "j", "success", None, None, AS_OF, None, AS_OF - dt.timedelta(days=7))],
+         (2, "j", None, "success", None, AS_OF, Decimal("12.50"), AS_OF - dt.timedelta(days=1)),
+         (3, "j", None, "success", None, AS_OF, None, AS_OF - dt.timedelta(days=7))],
         schemas.PIPELINE_RUNS)
     summary = {r.state: r for r in checks.run_health_summary(runs, AS_OF).collect()}
     assert summary[None].avg_duration == 0 and summary[None].last_run == "N/A"
