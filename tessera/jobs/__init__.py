@@ -16,7 +16,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from tessera.session import new_run_dir, use_utc
+from tessera.session import new_run_dir, use_shared_checkpoints, use_utc
 from tessera.sources.tables import Warehouse
 
 DEFAULT_AS_OF = datetime(2026, 3, 1, tzinfo=timezone.utc)
@@ -25,5 +25,6 @@ DEFAULT_AS_OF = datetime(2026, 3, 1, tzinfo=timezone.utc)
 def open_warehouse(spark: SparkSession, root: str, writes: str | None = None) -> Warehouse:
     """Pin the session to UTC and open the warehouse; ``writes`` names a run that writes output."""
     use_utc(spark)
+    use_shared_checkpoints(spark)
     out = new_run_dir(spark, writes) if writes else None
     return Warehouse(spark, root, out)

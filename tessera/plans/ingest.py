@@ -128,12 +128,18 @@ def indicator_records(spark: SparkSession, responses: DataFrame) -> DataFrame:
     return P.flatten_records(pages).withColumn("value", F.col("value_wide").try_cast("decimal(20,4)"))
 
 
-def indicator_batch(spark: SparkSession, responses: DataFrame) -> IndicatorBatch:
-    """Split indicator pages into failed pages, pending pages, violations, rejected and staged rows."""
+def indicator_batch(spark: SparkSession, responses: DataFrame, materialize: bool = False) -> IndicatorBatch:
+    """Split indicator pages into failed pages, pending pages, violations, rejected and staged rows.
+
+    With ``materialize`` the flattened records are checkpointed to the shared
+    folder, so the five outputs decode every page once.
+    """
     pages_all = responses.where(F.col("source") == P.INDICATOR_SOURCE)
     good, failed = P.scan_payloads(pages_all)
     pending = P.pending_pages(P.decode_pages(spark, pages_all))
     records = indicator_records(spark, responses)
+    if materialize:
+        records = records.checkpoint(eager=True)
     rules = indicator_record_rules()
     violations = record_violations(records, ["response_id", "record_index"], rules)
     verdict = batch_verdict(records, rules)
@@ -151,7 +157,7 @@ def ingest_indicators(spark: SparkSession, wh: Warehouse, as_of: datetime,
     """Run the indicator ingest and return the rows it staged."""
     key = batch_key(as_of)
     responses = unseen(spark, wh, wh.read("api_responses"), "indicator_ingest_log", key)
-    batch = indicator_batch(spark, responses)
+    batch = indicator_batch(spark, responses, materialize=True)
     write_partition(batch.failed, wh.table_dir("failed_pages"), key)
     write_partition(batch.pending, wh.table_dir("pending_pages"), key)
     write_partition(batch.violations, wh.table_dir("indicator_violations"), key)

@@ -34,6 +34,13 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def use_shared_checkpoints(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the folder named by ``spark.checkpoint.dir``, if any."""
+    path = spark.conf.get(CHECKPOINT_CONF, None)
+    if path and spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never-reused folder below the shared folder for one job run."""
     return f"{shared_dir(spark)}/tessera/{label}-{uuid.uuid4().hex[:12]}"
