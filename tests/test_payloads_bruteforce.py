@@ -247,3 +247,127 @@ def test_flatten_users(spark, scale):
                              t(e.get("phone")), t(cname)))
     got = sorted((tuple(x)[:7] for x in payloads.flatten_users(spark, folder).collect()), key=repr)
     assert got == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_parse_rate_payload_fields(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    expected = []
+    for r in responses(folder):
+        if not usable(r, "exchange_rates"):
+            continue
+        d, ok = load(r["body"])
+        parsed = ok and isinstance(d, dict)
+
+        def text(key):
+            if not parsed or d.get(key) is None:
+                return None
+            v = d[key]
+            return v if isinstance(v, str) else json.dumps(v) if isinstance(v, (dict, list)) else \
+                ("true" if v is True else "false" if v is False else str(v))
+        result = text("result")
+        rates = d.get("rates") if parsed else None
+        expected.append((r["response_id"], r["request_key"], parsed, result,
+                         not (parsed and result == "success"), text("base_code"),
+                         text("time_last_update_utc"), len(rates) if isinstance(rates, dict) else None))
+    got = sorted((tuple(x) for x in payloads.parse_rate_payloads(spark, folder).collect()), key=repr)
+    assert got == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_conform_rate_rows(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    expected = []
+    for r in responses(folder):
+        if not usable(r, "exchange_rates"):
+            continue
+        d, ok = load(r["body"])
+        if not ok or not isinstance(d, dict) or not isinstance(d.get("rates"), dict):
+            continue
+        for k, v in d["rates"].items():
+            wide = Decimal(int(v)) if isinstance(v, bool) else q(v, 8) if is_num(v) else None
+            reasons = []
+            if len(r["request_key"]) > 3:
+                reasons.append("length:base_currency")
+            if len(k) > 3:
+                reasons.append("length:target_currency")
+            if wide is None:
+                reasons.append("null:rate")
+            elif abs(wide) >= Decimal(10) ** 12:
+                reasons.append("range:rate")
+            rate = wide if wide is not None and abs(wide) < Decimal(10) ** 12 else None
+            expected.append((r["response_id"], r["request_key"], k, rate, not reasons, reasons))
+    got = sorted(((x.response_id, x.base_currency, x.target_currency, x.rate, x.accepted, list(x.reasons))
+                  for x in payloads.conform_rate_rows(spark, folder).collect()), key=repr)
+    assert got == sorted(expected, key=repr)
+
+
+def indicator_rules(row):
+    _, _, code, name, ind, ind_name, year, _ = row
+    out = []
+    if not code:
+        out.append("country_code_missing")
+    if not ind:
+        out.append("indicator_code_missing")
+    if year is None:
+        out.append("year_missing")
+    return out
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_indicator_rules_and_verdict(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    rows = [row for r in responses(folder) if usable(r, "worldbank_indicators") for row in indicator_rows(r)]
+    expected = sorted((row[0], row[1], rule) for row in rows for rule in indicator_rules(row))
+    got = sorted(tuple(x) for x in payloads.indicator_violations(spark, folder).collect())
+    assert got == expected
+    verdict = payloads.indicator_batch_verdict(spark, folder).first()
+    distinct = len({row[4] for row in rows})
+    assert (verdict.record_count, verdict.violation_count, verdict.distinct_indicators) == \
+        (len(rows), len(expected), distinct)
+    assert verdict.valid == (len(rows) > 0 and not expected and distinct >= 2)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_merged_batches_and_indicator_ingest(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    rows = [row for r in responses(folder) if usable(r, "worldbank_indicators") for row in indicator_rows(r)]
+    observed = [row for row in rows if row[7] is not None]
+    got = sorted((tuple(x) for x in payloads.merged_batches(spark, folder).collect()), key=repr)
+    assert got == sorted(observed, key=repr)
+
+    def fits(row):
+        _, _, code, name, ind, ind_name, _, _ = row
+        return (code is not None and len(code) <= 3 and (name is None or len(name) <= 100)
+                and ind is not None and len(ind) <= 50 and (ind_name is None or len(ind_name) <= 255))
+    staged = sorted(((row[0], *row[2:]) for row in observed if fits(row)), key=repr)
+    got = sorted((tuple(x) for x in ingest.ingest_indicators(spark, folder).collect()), key=repr)
+    assert got == staged
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_users_ingest(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    flat = [tuple(x)[:7] for x in payloads.flatten_users(spark, folder).collect()]
+    limits = [100, 255, 50, 255]
+    expected = sorted(((f[0], *f[2:]) for f in flat if f[2] is not None
+                       and all(v is None or len(v) <= n for v, n in zip(f[3:], limits))), key=repr)
+    got = sorted((tuple(x) for x in ingest.ingest_users(spark, folder).collect()), key=repr)
+    assert got == expected
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_fetch_outcomes(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    groups = {}
+    for r in responses(folder):
+        key = (r["source"], r["fetched_at"].astimezone(dt.timezone.utc).date())
+        g = groups.setdefault(key, [0, 0, 0])
+        failed = r["http_status"] is None or r["http_status"] >= 400
+        g[0] += 1
+        g[1] += failed
+        if r["source"] == "exchange_rates" and not failed and fx_violations(r["body"]):
+            g[2] += 1
+    expected = sorted((s, d, n, f, i if s == "exchange_rates" else None) for (s, d), (n, f, i) in groups.items())
+    got = sorted(tuple(x) for x in payloads.fetch_outcomes(spark, folder).collect())
+    assert got == expected
