@@ -130,3 +130,12 @@ def fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
     flags = decoded.select("source", "fetched_at", P.failed().alias("failed"),
                            (F.size(P.fx_violations(decoded)) == 0).alias("valid"))
     return reports.fetch_outcomes_daily(flags)
+
+
+# Reference SQL (DuckDB dialect) over the warehouse tables registered as views.
+
+SCAN_SQL = """
+SELECT response_id, batch_id, source, request_key, page, fetched_at,
+       http_status IS NULL OR http_status >= 400 AS failed
+FROM api_responses
+"""
