@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tessera import schemas
 from tessera.jobs import DEFAULT_AS_OF, open_warehouse
-from tessera.operators.catalog import row_count, size_report, stored_bytes, union_all
+from tessera.operators import catalog as cat
+from tessera.operators.catalog import row_count, stored_bytes, union_all
 from tessera.plans.ingest import snapshot_tables
 from tessera.sinks.tables import write_with_mode
 from tessera.sources.csv_rows import read_csv_rows
@@ -36,8 +37,7 @@ def size_bytes(spark: SparkSession, root: str, tables: list[str] | None = None)
 
 def size_report(spark: SparkSession, root: str) -> DataFrame:
     """Per warehouse table: layer-qualified name, bytes, readable size, rows, total and rank."""
-    from tessera.operators import catalog
-    return catalog.size_report(row_counts(spark, root), size_bytes(spark, root), schemas.WAREHOUSE_LAYERS)
+    return cat.size_report(row_counts(spark, root), size_bytes(spark, root), schemas.WAREHOUSE_LAYERS)
 
 
 def catalog_snapshot(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from tessera import schemas
 from tessera.functions.time import instant, ts_literal
 from tessera.operators import conform
-from tessera.operators.catalog import row_count, snapshot_rows, stored_bytes
+from tessera.operators.catalog import row_count, snapshot_rows, stored_bytes, union_all
 from tessera.operators.filters import drop_null_observations
 from tessera.operators.validate import batch_verdict, indicator_record_rules, record_violations
+from tessera.sinks import storage
 from tessera.sources import payloads as P
 from tessera.sources.tables import Warehouse
 
@@ -38,8 +39,7 @@ def write_partition(df: DataFrame, path: str, key: str) -> None:
 
 def unseen(spark: SparkSession, wh: Warehouse, responses: DataFrame, log: str, key: str) -> DataFrame:
     """Responses not recorded in the ingest log by another run."""
-    path = f"{wh.table_dir(log)}"
-    from tessera.sinks import storage
+    path = wh.table_dir(log)
     if not storage.exists(spark, path):
         return responses
     done = spark.read.parquet(path).where(F.col("ingest_batch") != key).select("response_id")
@@ -201,8 +201,6 @@ def ingest_users(spark: SparkSession, wh: Warehouse, as_of: datetime) -> DataFra
 def snapshot_tables(spark: SparkSession, tables: list[tuple[str, str, str]], wh: Warehouse,
                     as_of: datetime) -> DataFrame:
     """Append one statistics row per (schema, table, path) to the statistics log; missing tables are skipped."""
-    from tessera.sinks import storage
-    from tessera.operators.catalog import union_all
     present = [(s, t, p) for s, t, p in tables if storage.exists(spark, p)]
     if not present:
         return spark.createDataFrame([], schemas.TABLE_STATS).drop("id")

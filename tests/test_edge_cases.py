@@ -235,3 +235,22 @@ def test_checks_by_status_selection(spark):
     assert checks_by_status(df, ["WARN"]).count() == 1
     assert checks_by_status(df, []).count() == 0
     assert checks_by_status(df, None).count() == 3
+
+
+def test_unkeyed_metrics_append_every_run(spark):
+    """Without a key on the metric name every refresh appends its metrics again."""
+    import tempfile
+
+    from tessera.plans import refresh
+    from tessera.sources.tables import Warehouse
+
+    root = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
+    spark.createDataFrame([(1, "EGY", "Egypt", 2023, Decimal("10.00"), 5, None, None, AS_OF)],
+                          schemas.COUNTRY_INDICATORS).write.parquet(f"{root}/country_indicators.parquet")
+    spark.createDataFrame([], schemas.DERIVED_METRICS).write.parquet(f"{root}/derived_metrics.parquet")
+    wh = Warehouse(spark, root, f"{root}/out")
+    first = refresh.refresh_metrics(wh, AS_OF, "v1", keyed=False)
+    second = refresh.refresh_metrics(wh, AS_OF, "v2", keyed=False)
+    assert (first["rows_after"], second["rows_after"]) == (1, 2)
+    keyed = refresh.refresh_metrics(wh, AS_OF, "v3", keyed=True)
+    assert (keyed["rows_inserted"], keyed["rows_after"]) == (0, 2)
