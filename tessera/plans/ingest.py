@@ -68,7 +68,7 @@ def rate_batch(spark: SparkSession, responses: DataFrame, as_of: datetime,
     rates = responses.where(F.col("source") == P.FX_SOURCE)
     good, failed = P.scan_payloads(rates)
     decoded = P.decode_fx(spark, good)
-    decoded = decoded.select("response_id", "request_key", "v", "rates",
+    decoded = decoded.select("response_id", "request_key", "v", "rates_v", "rates",
                              P.fx_violations(decoded).alias("violations"))
     if materialize:
         decoded = decoded.checkpoint(eager=True)

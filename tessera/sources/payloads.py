@@ -160,11 +160,15 @@ def explode_rates(decoded: DataFrame, as_of: datetime) -> DataFrame:
     ts = (F.when(t.isNull(), ts_literal(as_of))
           .when(F.is_variant_null(t), F.lit(None).cast("timestamp"))
           .otherwise(provider_time(J.text(t))))
-    # explode of a NULL map yields no rows; a filter here would be pushed below the
-    # projection and parse every body a second time
-    entries = decoded.select(
-        "response_id", F.col("request_key").alias("base_currency"), ts.alias("extraction_timestamp"),
-        F.explode("rates").alias("target_currency", "value"))
+    # variant_explode walks the VARIANT object directly (no map is built); a NULL
+    # input, used for anything that is not an object, yields no rows
+    obj = F.when(J.is_object(F.col("rates_v")), F.col("rates_v"))
+    payloads = decoded.select("response_id", F.col("request_key").alias("base_currency"),
+                              ts.alias("extraction_timestamp"), obj.alias("_obj"))
+    entries = payloads.lateralJoin(
+        decoded.sparkSession.tvf.variant_explode(F.col("_obj").outer())).select(
+        "response_id", "base_currency", "extraction_timestamp",
+        F.col("key").alias("target_currency"), "value")
     entries = entries.withColumn("kind", J.scalar_kind(F.col("value")))
     value, number, is_bool = F.col("value"), F.col("kind") == "number", F.col("kind") == "boolean"
     boolean = J.get(value, "$", "boolean")
