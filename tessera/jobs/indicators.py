@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera import schemas
 from tessera.jobs import DEFAULT_AS_OF, open_warehouse
-from tessera.operators import filters, metrics, pivot, upsert, validate
+from tessera.operators import filters, metrics, pivot, reports, upsert, validate
 from tessera.plans import refresh, replay
 
 STAGING_COLUMNS = ["id", "country_code", "country_name", "indicator_code", "indicator_name", "year",
@@ -224,3 +224,30 @@ SELECT id, field FROM (
   UNION ALL SELECT id, 'value' FROM indicator_staging WHERE value IS NULL
   UNION ALL SELECT id, 'region' FROM indicator_staging)
 """
+
+
+def revision_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per (country, indicator, year): observation count, distinct values, first, latest and
+    largest value, and whether the latest value is a downward revision."""
+    wh = open_warehouse(spark, root)
+    return reports.indicator_revisions(wh.read("indicator_staging"))
+
+
+INDICATOR_REVISIONS_SQL = """
+WITH r AS (
+  SELECT * FROM indicator_staging
+  WHERE value IS NOT NULL AND year IS NOT NULL AND extraction_timestamp IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY country_code, indicator_code, year
+                               ORDER BY extraction_timestamp, id) AS first_rank,
+            row_number() OVER (PARTITION BY country_code, indicator_code, year
+                               ORDER BY extraction_timestamp DESC, id DESC) AS last_rank
+  FROM r)
+SELECT country_code, indicator_code, year, count(*) AS observations,
+       count(DISTINCT value) AS distinct_values,
+       max(value) FILTER (WHERE first_rank = 1) AS first_value,
+       max(value) FILTER (WHERE last_rank = 1) AS latest_value,
+       max(value) AS max_value,
+       max(value) FILTER (WHERE last_rank = 1) < max(value) AS revised_down
+FROM ranked GROUP BY country_code, indicator_code, year
+"""

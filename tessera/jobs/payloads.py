@@ -139,3 +139,11 @@ SELECT response_id, batch_id, source, request_key, page, fetched_at,
        http_status IS NULL OR http_status >= 400 AS failed
 FROM api_responses
 """
+
+
+def payload_rule_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC fetch day and shape rule: how many usable rate payloads broke it."""
+    wh = open_warehouse(spark, root)
+    decoded = P.decode_fx(spark, P.usable(wh.read("api_responses"), P.FX_SOURCE))
+    verdicts = decoded.select("fetched_at", P.fx_violations(decoded).alias("violations"))
+    return reports.payload_rule_counts(verdicts)

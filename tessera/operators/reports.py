@@ -160,3 +160,35 @@ def distinct_targets_approx(staging: DataFrame, rsd: float = 0.01) -> DataFrame:
     rows = staging.where(F.col("extraction_timestamp").isNotNull())
     return rows.groupBy("base_currency", utc_date("extraction_timestamp").alias("quote_date")).agg(
         F.approx_count_distinct("target_currency", rsd).alias("distinct_targets"))
+
+
+def payload_rule_counts(verdicts: DataFrame) -> DataFrame:
+    """Per UTC fetch day and broken rule: how many rate payloads broke it.
+
+    ``verdicts`` holds one row per payload with ``fetched_at`` and its
+    ``violations``; valid payloads contribute nothing.
+    """
+    return (verdicts.select(utc_date("fetched_at").alias("fetch_date"), F.explode("violations").alias("rule"))
+            .groupBy("fetch_date", "rule").agg(F.count(F.lit(1)).alias("payloads")))
+
+
+def indicator_revisions(staging: DataFrame) -> DataFrame:
+    """Per (country, indicator, year): how staged values were revised over time.
+
+    Over observations with a value, a year and a time: the count, the number of
+    distinct values, the earliest and the latest value (by time, then id), the
+    largest value, and ``revised_down`` when the latest value is below the
+    largest -- a revision the largest-value pivot never shows. All aggregates
+    combine partially on the map side, so a heavily re-staged key costs no more
+    shuffle than any other.
+    """
+    rows = staging.where(F.col("value").isNotNull() & F.col("year").isNotNull()
+                         & F.col("extraction_timestamp").isNotNull())
+    order = F.struct("extraction_timestamp", "id")
+    agg = rows.groupBy("country_code", "indicator_code", "year").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.count_distinct("value").alias("distinct_values"),
+        F.min_by("value", order).alias("first_value"),
+        F.max_by("value", order).alias("latest_value"),
+        F.max("value").alias("max_value"))
+    return agg.withColumn("revised_down", F.col("latest_value") < F.col("max_value"))

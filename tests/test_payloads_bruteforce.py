@@ -371,3 +371,16 @@ def test_fetch_outcomes(spark, scale):
     expected = sorted((s, d, n, f, i if s == "exchange_rates" else None) for (s, d), (n, f, i) in groups.items())
     got = sorted(tuple(x) for x in payloads.fetch_outcomes(spark, folder).collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_payload_rule_counts(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    counts = {}
+    for r in responses(folder):
+        if usable(r, "exchange_rates"):
+            day = r["fetched_at"].astimezone(dt.timezone.utc).date()
+            for rule in fx_violations(r["body"]):
+                counts[(day, rule)] = counts.get((day, rule), 0) + 1
+    got = {(x.fetch_date, x.rule): x.payloads for x in payloads.payload_rule_counts(spark, folder).collect()}
+    assert got == counts
