@@ -106,12 +106,17 @@ STEPS = {"fx_daily": refresh_rates, "country_indicators": refresh_indicators,
 
 
 def freshness_warnings(wh: Warehouse, as_of: datetime) -> list[str]:
-    """Warn, never stop, when a staging table has no recent row."""
+    """Warn, never stop, when a staging table has no recent row (both tables counted in one job)."""
+    limits = (("fx_staging", schemas.FX_MAX_AGE_HOURS), ("indicator_staging", schemas.INDICATOR_MAX_AGE_HOURS))
+    counted = None
+    for table, hours in limits:
+        part = recent_row_count(wh.read(table), "extraction_timestamp", as_of, timedelta(hours=hours)) \
+            .select(F.lit(table).alias("table_name"), "recent_rows")
+        counted = part if counted is None else counted.unionByName(part)
+    recent = {r.table_name: r.recent_rows for r in counted.collect()}
     warnings = []
-    for table, hours in (("fx_staging", schemas.FX_MAX_AGE_HOURS),
-                         ("indicator_staging", schemas.INDICATOR_MAX_AGE_HOURS)):
-        n = recent_row_count(wh.read(table), "extraction_timestamp", as_of, timedelta(hours=hours)).first()[0]
-        if n == 0:
+    for table, hours in limits:
+        if recent[table] == 0:
             msg = f"{table} has no row newer than {hours} hours before {instant(as_of).isoformat()}"
             log.warning(msg)
             warnings.append(msg)
