@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.latest import quotes_by_day
 from tessera.plans.ingest import FX_ROW_COLUMNS, rate_batch
-from tessera.sinks.tables import current_version, publish
+from tessera.sinks import storage
 from tessera.streaming.common import run_to_completion, table_stream, write_batch_partition
 
 
@@ -49,8 +49,11 @@ def daily_rate_stream(spark: SparkSession, root: str, out: str, continuous: bool
 
     A streaming aggregation holds, per key, the greatest (time, id, rate) seen;
     late quotes update their day whenever they arrive (no watermark, so none is
-    dropped). Each micro-batch merges the changed keys into the published
-    ``fx_daily_stream`` table as a new version named by the batch id.
+    dropped). The table at ``<out>/fx_daily_stream`` is partitioned by day, and
+    each micro-batch rewrites only the days it touched: the changed keys are
+    merged with the stored rows of those days, the result is checkpointed (the
+    write replaces what it read), and written with dynamic partition overwrite.
+    A replayed batch recomputes the same rows, so a restart repeats nothing.
     """
     quotes = quotes_by_day(table_stream(spark, root, "fx_staging"))
     best = quotes.groupBy(*DAILY_KEYS).agg(
@@ -60,11 +63,14 @@ def daily_rate_stream(spark: SparkSession, root: str, out: str, continuous: bool
     def merge(changed: DataFrame, batch_id: int) -> None:
         s = changed.sparkSession
         rows = changed.select(*DAILY_KEYS, F.col("best.rate").alias("rate"), F.col("best.id").alias("id"))
-        live = current_version(s, table_dir)
-        if live is not None:
-            kept = s.read.parquet(live).join(rows.select(*DAILY_KEYS), DAILY_KEYS, "left_anti")
-            rows = kept.unionByName(rows)
-        publish(rows, table_dir, version=f"batch-{batch_id:09d}")
+        if storage.exists(s, table_dir):
+            # the touched days of one micro-batch: a short list, bounded by the batch's time span
+            days = [r[0] for r in rows.select("effective_date").distinct().collect()]
+            stored = s.read.parquet(table_dir).where(F.col("effective_date").isin(days))
+            kept = stored.join(rows.select(*DAILY_KEYS), DAILY_KEYS, "left_anti")
+            rows = kept.unionByName(rows.select(*kept.columns)).checkpoint(eager=True)
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("effective_date").parquet(table_dir))
 
     writer = (best.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", f"{out}/_checkpoints/fx_daily"))
@@ -75,4 +81,4 @@ def daily_rate_stream(spark: SparkSession, root: str, out: str, continuous: bool
 
 
 def daily_stream_table(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(current_version(spark, f"{out}/fx_daily_stream"))
+    return spark.read.parquet(f"{out}/fx_daily_stream")

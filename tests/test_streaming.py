@@ -41,3 +41,31 @@ def test_run_health_stream_totals(spark, sf001):
     runs = spark.read.parquet(os.path.join(sf001, "pipeline_runs.parquet"))
     want = {(r.dag_id, r.state): r["count"] for r in runs.groupBy("dag_id", "state").count().collect()}
     assert got == want
+
+
+def test_streams_over_several_micro_batches(spark, sf001):
+    """Land each table as several files so every stream merges across micro-batches."""
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    for name in ("fx_staging", "pipeline_runs", "api_responses"):
+        table = spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
+        table.repartitionByRange(4, table.columns[0]).write.parquet(os.path.join(root, f"{name}.parquet"))
+    out = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+
+    srates.daily_rate_stream(spark, root, out)
+    got = srates.daily_stream_table(spark, out).select(
+        "base_currency", "target_currency", "effective_date", "rate", "id")
+    want = rates.rate_history(spark, sf001)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+
+    sruns.run_health_stream(spark, root, out)
+    got_runs = {(r.dag_id, r.state): r.run_count for r in sruns.run_health_table(spark, out).collect()}
+    runs = spark.read.parquet(os.path.join(sf001, "pipeline_runs.parquet"))
+    assert got_runs == {(r.dag_id, r.state): r["count"] for r in runs.groupBy("dag_id", "state").count().collect()}
+
+    srates.ingest_rate_stream(spark, root, out, DEFAULT_AS_OF)
+    staged = srates.staged_stream_rows(spark, out)
+    batch = ingest.ingest_rates(spark, sf001)
+    assert staged.exceptAll(batch).count() == 0 and batch.exceptAll(staged).count() == 0
