@@ -131,13 +131,18 @@ def indicator_records(spark: SparkSession, responses: DataFrame) -> DataFrame:
 def indicator_batch(spark: SparkSession, responses: DataFrame, materialize: bool = False) -> IndicatorBatch:
     """Split indicator pages into failed pages, pending pages, violations, rejected and staged rows.
 
-    With ``materialize`` the flattened records are checkpointed to the shared
-    folder, so the five outputs decode every page once.
+    With ``materialize`` the decoded pages and the flattened records are
+    checkpointed to the shared folder, so every page is parsed once for all outputs.
     """
     pages_all = responses.where(F.col("source") == P.INDICATOR_SOURCE)
     good, failed = P.scan_payloads(pages_all)
-    pending = P.pending_pages(P.decode_pages(spark, pages_all))
-    records = indicator_records(spark, responses)
+    pages = P.decode_pages(spark, pages_all).select(
+        "response_id", "batch_id", "request_key", "page", "http_status", "meta", "records")
+    if materialize:
+        pages = pages.checkpoint(eager=True)
+    pending = P.pending_pages(pages)
+    records = P.flatten_records(pages.where(~P.failed())).withColumn(
+        "value", F.col("value_wide").try_cast("decimal(20,4)"))
     if materialize:
         records = records.checkpoint(eager=True)
     rules = indicator_record_rules()

@@ -39,23 +39,28 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_text_atomically(spark: SparkSession, path: str, content: str) -> None:
-    """Replace a one-line file so that readers see either the old or the new line."""
+def write_new_text(spark: SparkSession, path: str, content: str) -> None:
+    """Create a one-line file that readers see whole or not at all.
+
+    The text goes to a temporary name first and is renamed to ``path``, which
+    must not exist yet; nothing is overwritten or deleted.
+    """
     fs, p = _fs(spark, path)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(content.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, p):
+        raise RuntimeError(f"could not publish {path}")
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created (never a caller-supplied path)."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Names of the entries of ``folder`` starting with ``prefix`` (empty if the folder is missing)."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return [str(st.getPath().getName()) for st in fs.listStatus(p)
+            if str(st.getPath().getName()).startswith(prefix) and not str(st.getPath().getName()).endswith(".tmp")]

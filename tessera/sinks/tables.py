@@ -1,9 +1,10 @@
 """Versioned publication of warehouse tables, write modes and counted appends.
 
-A published table is a folder holding one sub-folder per version and a
-``_CURRENT`` pointer naming the live one. A new version is written completely
-before the pointer moves, so a write that dies half-way leaves the previous
-version readable; readers never see a half-written table. Production tables
+A published table is a folder holding one sub-folder per version and small
+pointer files ``_CURRENT-<time>-<id>``, each naming a version; the newest
+pointer names the live one. A new version is written completely before its
+pointer is created, so a write that dies half-way leaves the previous version
+readable, and nothing is ever deleted to publish. Production tables
 are bounded by their keys (currency pairs x days, countries x years), so a
 copy-on-write version per refresh stays cheap while staging grows without
 limit and is appended to instead.
@@ -11,6 +12,7 @@ limit and is appended to instead.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,12 +20,15 @@ from pyspark.sql import functions as F
 
 from tessera.sinks import storage
 
-POINTER = "_CURRENT"
+POINTER = "_CURRENT-"
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """Path of the live version of a published table, or None if never published."""
-    name = storage.read_text(spark, f"{table_dir}/{POINTER}")
+    pointers = storage.list_names(spark, table_dir, POINTER)
+    if not pointers:
+        return None
+    name = storage.read_text(spark, f"{table_dir}/{max(pointers)}")
     return None if name is None else f"{table_dir}/{name.strip()}"
 
 
@@ -41,7 +46,8 @@ def publish(df: DataFrame, table_dir: str, version: str | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    storage.write_text_atomically(spark, f"{table_dir}/{POINTER}", name)
+    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    storage.write_new_text(spark, f"{table_dir}/{POINTER}{stamp}", name)
     return path
 
 
