@@ -69,8 +69,10 @@ def daily_rate_stream(spark: SparkSession, root: str, out: str, continuous: bool
             stored = s.read.parquet(table_dir).where(F.col("effective_date").isin(days))
             kept = stored.join(rows.select(*DAILY_KEYS), DAILY_KEYS, "left_anti")
             rows = kept.unionByName(rows.select(*kept.columns)).checkpoint(eager=True)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("effective_date").parquet(table_dir))
+        # one day holds one row per currency pair, so clustering by day before the
+        # write gives one file per touched day instead of one per day and task
+        (rows.repartition("effective_date").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("effective_date").parquet(table_dir))
 
     writer = (best.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", f"{out}/_checkpoints/fx_daily"))
