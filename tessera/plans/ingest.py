@@ -99,6 +99,8 @@ def ingest_rates(spark: SparkSession, wh: Warehouse, as_of: datetime,
     staged = batch.accepted.select(
         F.monotonically_increasing_id().alias("id"), *FX_ROW_COLUMNS,
         F.lit(source_label).alias("source"), ts_literal(as_of).alias("loaded_at"))
+    # the staged rows keep response_id for lineage; readers of rate staging see
+    # the declared columns (see Warehouse.read)
     write_partition(staged, wh.table_dir("fx_staging_batches"), key)
     write_partition(responses.where(F.col("source") == P.FX_SOURCE).select("response_id"),
                     wh.table_dir("fx_ingest_log"), key)
@@ -170,7 +172,8 @@ def ingest_indicators(spark: SparkSession, wh: Warehouse, as_of: datetime,
     write_partition(batch.rejected, wh.table_dir("rejected_observations"), key)
     staged = batch.accepted.select(
         F.monotonically_increasing_id().alias("id"), *INDICATOR_ROW_COLUMNS,
-        F.lit(source_label).alias("source"), ts_literal(as_of).alias("loaded_at"))
+        ts_literal(as_of).alias("extraction_timestamp"), F.lit(source_label).alias("source"),
+        ts_literal(as_of).alias("loaded_at"))
     write_partition(staged, wh.table_dir("indicator_staging_batches"), key)
     write_partition(responses.where(F.col("source") == P.INDICATOR_SOURCE).select("response_id"),
                     wh.table_dir("indicator_ingest_log"), key)

@@ -9,12 +9,21 @@ preference to the original.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera import schemas
 from tessera.sinks import storage
 from tessera.sinks.tables import current_version, publish
 
 
+# Staging tables and the table their ingest jobs append batches to (one
+# partition per run); reading a staging table includes its appended batches.
+APPENDED_BATCHES = {
+    "fx_staging": "fx_staging_batches",
+    "indicator_staging": "indicator_staging_batches",
+}
+
+
 class Warehouse:
     """Table access for one warehouse root, with an optional output root for new versions."""
 
@@ -40,12 +49,26 @@ class Warehouse:
         return storage.exists(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        """Read a table with its declared schema (no inference)."""
+        """Read a table with its declared schema (no inference).
+
+        A staging table also yields the rows its ingest jobs appended under the
+        output root, so a refresh in the same warehouse sees them.
+        """
         schema = schemas.TABLES.get(name)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        table = reader.parquet(self.path(name)) if storage.exists(self.spark, self.path(name)) else None
+        batches = APPENDED_BATCHES.get(name)
+        if self.out and batches and storage.exists(self.spark, self.table_dir(batches)):
+            appended = self.spark.read.parquet(self.table_dir(batches))
+            appended = appended.select(*[
+                (appended[f.name] if f.name in appended.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in schema.fields])
+            table = appended if table is None else table.unionByName(appended)
+        if table is None:
+            raise FileNotFoundError(f"table {name} not found under {self.root}")
+        return table
 
     def writable_path(self, name: str) -> str:
         """A folder rows of ``name`` can be appended to.

@@ -254,3 +254,25 @@ def test_unkeyed_metrics_append_every_run(spark):
     assert (first["rows_after"], second["rows_after"]) == (1, 2)
     keyed = refresh.refresh_metrics(wh, AS_OF, "v3", keyed=True)
     assert (keyed["rows_inserted"], keyed["rows_after"]) == (0, 2)
+
+
+def test_ingested_quotes_reach_the_refresh(spark):
+    """Quotes staged by the ingest are read by the refresh of the same warehouse."""
+    import tempfile
+
+    from tessera.plans import ingest, refresh
+    from tessera.sources.tables import Warehouse
+
+    root = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
+    body = json.dumps({"result": "success", "base_code": "USD", "time_last_update_utc": "Sat, 28 Feb 2026 12:02:31 +0000",
+                       "rates": {f"C{i:02d}": 1 + i for i in range(12)}})   # made-up payload
+    responses(spark, [body]).write.parquet(f"{root}/api_responses.parquet")
+    spark.createDataFrame([], schemas.FX_STAGING).write.parquet(f"{root}/fx_staging.parquet")
+    spark.createDataFrame([], schemas.INDICATOR_STAGING).write.parquet(f"{root}/indicator_staging.parquet")
+    spark.createDataFrame([], schemas.FX_DAILY).write.parquet(f"{root}/fx_daily.parquet")
+    wh = Warehouse(spark, root, f"{root}/out")
+    assert ingest.ingest_rates(spark, wh, AS_OF).count() == 12
+    result = refresh.refresh_rates(wh, AS_OF, "v1")
+    assert (result["rows_inserted"], result["rows_after"]) == (12, 12)
+    daily = spark.read.parquet(wh.path("fx_daily"))
+    assert {r.effective_date.isoformat() for r in daily.collect()} == {"2026-02-28"}
