@@ -78,3 +78,12 @@ def test_distinct_targets_within_bounds(spark, sf001):
     errors = [abs(got[k] - len(v)) / len(v) for k, v in exact.items()]
     assert max(errors) <= 0.10
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_parameterised_query(spark, sf001):
+    import datetime as dt
+
+    got = catalog.query_tables(spark, sf001, args={"base": "EUR", "since": dt.date(2026, 2, 20)})
+    daily = pd.read_parquet(os.path.join(sf001, "fx_daily.parquet"))
+    want = daily[(daily.base_currency == "EUR") & (daily.effective_date >= dt.date(2026, 2, 20))]
+    assert got.count() == len(want)
