@@ -11,6 +11,7 @@ is harmless because every step is idempotent for a fixed ``as_of``.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -128,8 +129,10 @@ def warehouse_refresh(spark: SparkSession, wh: Warehouse, as_of: datetime,
     """Refresh production from staging and return one result row per production table run.
 
     ``steps`` limits the run to some of 'fx_daily', 'country_indicators' and
-    'derived_metrics' (in that order). The statistics snapshot of staging and
-    production is taken even when a step fails.
+    'derived_metrics'. The rate and indicator branches are independent, so
+    their Spark jobs run concurrently; derived metrics follow the indicator
+    upsert they read. The statistics snapshot of staging and production is
+    taken even when a step fails.
     """
     key = batch_key(as_of)
     version = f"asof-{key}"
@@ -137,23 +140,33 @@ def warehouse_refresh(spark: SparkSession, wh: Warehouse, as_of: datetime,
     done = {}
     if storage.exists(spark, log_dir):
         for row in spark.read.parquet(log_dir).where(F.col("ingest_batch") == key).collect():
-            done[row["table_name"]] = row.asDict()
+            done[row["table_name"]] = {k: row[k] for k in ("table_name", "rows_source", "rows_inserted",
+                                                           "rows_updated", "rows_after")}
     freshness_warnings(wh, as_of)
-    results = []
+    selected = [name for name in STEPS if steps is None or name in steps]
+    results = {name: done[name] for name in selected if name in done}
+    pending = [name for name in selected if name not in done]
+
+    def run(name: str) -> dict:
+        return STEPS[name](wh, as_of, version)
+
+    def record(name: str, result: dict) -> None:
+        # one writer at a time: concurrent appends to one folder would share its _temporary
+        spark.createDataFrame([result], RESULT_SCHEMA).withColumn("ingest_batch", F.lit(key)) \
+            .write.mode("append").partitionBy("ingest_batch").parquet(log_dir)
+        results[name] = result
+
     try:
-        for name, step in STEPS.items():
-            if steps is not None and name not in steps:
-                continue
-            if name in done:
-                results.append({k: done[name][k] for k in ("table_name", "rows_source", "rows_inserted",
-                                                             "rows_updated", "rows_after")})
-                continue
-            result = step(wh, as_of, version)
-            spark.createDataFrame([result], RESULT_SCHEMA).withColumn("ingest_batch", F.lit(key)) \
-                .write.mode("append").partitionBy("ingest_batch").parquet(log_dir)
-            results.append(result)
+        branches = [name for name in pending if name != "derived_metrics"]
+        if branches:
+            with ThreadPoolExecutor(max_workers=len(branches)) as pool:
+                futures = {name: pool.submit(run, name) for name in branches}
+                for name in branches:
+                    record(name, futures[name].result())
+        if "derived_metrics" in pending:
+            record("derived_metrics", run("derived_metrics"))
     finally:
         tables = [("staging", t, wh.path(t)) for t in ("fx_staging", "indicator_staging")]
         tables += [("production", t, wh.path(t)) for t in STEPS]
         snapshot_tables(spark, tables, wh, as_of)
-    return spark.createDataFrame(results, RESULT_SCHEMA)
+    return spark.createDataFrame([results[name] for name in selected if name in results], RESULT_SCHEMA)
