@@ -7,7 +7,6 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera import schemas
 from tessera.jobs import DEFAULT_AS_OF, open_warehouse
 from tessera.operators import filters, latest, reports, upsert, validate
 from tessera.plans import refresh, replay

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pandas as pd
-import pytest
-
 from tessera import schemas
 from tessera.jobs import catalog, ingest, rates, reports
 

@@ -5,8 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from tessera.jobs import DEFAULT_AS_OF, ingest, rates
 from tessera.streaming import rates as srates
 from tessera.streaming import runs as sruns
@@ -45,8 +43,6 @@ def test_run_health_stream_totals(spark, sf001):
 
 def test_streams_over_several_micro_batches(spark, sf001):
     """Land each table as several files so every stream merges across micro-batches."""
-    import tempfile
-
     root = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
     for name in ("fx_staging", "pipeline_runs", "api_responses"):
         table = spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
