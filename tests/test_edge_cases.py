@@ -276,3 +276,20 @@ def test_ingested_quotes_reach_the_refresh(spark):
     assert (result["rows_inserted"], result["rows_after"]) == (12, 12)
     daily = spark.read.parquet(wh.path("fx_daily"))
     assert {r.effective_date.isoformat() for r in daily.collect()} == {"2026-02-28"}
+
+
+def test_pending_page_between_landed_pages(spark):
+    meta = json.dumps([{"page": 1, "pages": 3}, []])
+    rows = [(1, 7, "worldbank_indicators", "SP.POP.TOTL", 1, 200, meta, AS_OF),
+            (2, 7, "worldbank_indicators", "SP.POP.TOTL", 3, 200, meta, AS_OF),
+            (3, 7, "worldbank_indicators", "SP.POP.TOTL", 2, 503, None, AS_OF),    # failed fetch of page 2
+            (4, 8, "worldbank_indicators", "SP.POP.TOTL", 1, 200, '[{"pages": 0}, null]', AS_OF)]
+    pages = P.decode_pages(spark, spark.createDataFrame(rows, schemas.API_RESPONSES))
+    assert [tuple(r) for r in P.pending_pages(pages).collect()] == [(7, "SP.POP.TOTL", 2)]
+
+
+def test_staging_gate_is_strict(spark):
+    df = spark.createDataFrame([(AS_OF - dt.timedelta(hours=48),), (AS_OF + dt.timedelta(days=1),), (None,)],
+                               "extraction_timestamp timestamp")
+    got = validate.recent_row_count(df, "extraction_timestamp", AS_OF, dt.timedelta(hours=48)).first()
+    assert got.recent_rows == 1
