@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import simhash
+from tessera.llm import quality_rules, simhash
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -16,3 +16,10 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SimHash over three-word shingles and its group at two or fewer differing bits."""
     groups = simhash.near_duplicates(table(spark, root, "documents"), shingle=3, distance=2)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text statistics and whether the quality rules keep it."""
+    verdicts = quality_rules.judge(table(spark, root, "documents"))
+    return verdicts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                           "base_failed", "kept", "boilerplate_words")

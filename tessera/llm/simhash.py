@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.text import map_rows, materialise, text_key, words_of
+from tessera.llm.text import join_verdicts, map_rows, materialise, text_key, words_of
 
 WORD_BITS = 23
 RADIUS = 3
@@ -213,9 +213,8 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, distance: int = 2) ->
     exactly stays once. All columns of ``docs`` are kept as they are.
     """
     groups = near_duplicates(docs, shingle, distance)
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "fingerprint")
-    kept = groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("lone")).agg(
-        F.min(order).alias("k")).select(F.col("k.doc_id").alias("__id"), F.col("k.text_key").alias("__key"))
-    joined = docs.withColumn("__text_key", text_key(docs["text"])).join(
-        kept, F.col("doc_id").cast("bigint").eqNullSafe(F.col("__id")) & (F.col("__text_key") == F.col("__key")))
-    return joined.dropDuplicates(["__id", "__key"]).select(*[docs[c] for c in docs.columns])
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    lone = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
+    kept = groups.groupBy("component_id", lone.alias("lone")).agg(F.min(order).alias("first")).select("first.*")
+    once = join_verdicts(docs, text_key(docs["text"]), kept, "inner").dropDuplicates(["doc_id_", "text_key_"])
+    return once.select("doc.*")

@@ -64,6 +64,25 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_key(text: Column) -> Column:
-    """A 64-bit key of a text, telling apart rows that share an id."""
-    return F.xxhash64(text)
+def text_key(*columns: Column) -> Column:
+    """A 64-bit key of a text (and what else a verdict depends on), telling apart rows that share an id."""
+    return F.xxhash64(*columns)
+
+
+def join_verdicts(docs: DataFrame, key: Column, verdicts: DataFrame, how: str = "left") -> DataFrame:
+    """``doc`` (the whole row as a struct) beside the verdict on its ``doc_id`` and ``text_key``.
+
+    ``verdicts`` holds each pair of them once. Columns of ``docs`` cannot clash with
+    those of ``verdicts``, and null ids match each other.
+    """
+    rows = docs.select(F.struct("*").alias("doc"), docs["doc_id"].alias("doc_id_"), key.alias("text_key_"))
+    return rows.join(verdicts, rows["doc_id_"].eqNullSafe(verdicts["doc_id"])
+                     & (rows["text_key_"] == verdicts["text_key"]), how)
+
+
+def with_text(rows: DataFrame, docs: DataFrame, changed: Column, text: Column) -> DataFrame:
+    """The columns of ``docs`` from ``rows.doc``, with ``text`` and its length put in where ``changed``."""
+    new = {"text": text, "n_chars": F.length(text)}
+    return rows.select(*[
+        (F.when(changed, new[f.name]).otherwise(F.col("doc")[f.name]).cast(f.dataType) if f.name in new
+         else F.col("doc")[f.name]).alias(f.name) for f in docs.schema.fields])
