@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import quality_rules, simhash
+from tessera.llm import html_text, packing, quality_rules, sentencepiece_codec, simhash
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SimHash over three-word shingles and its group at two or fewer differing bits."""
     groups = simhash.near_duplicates(table(spark, root, "documents"), shingle=3, distance=2)
@@ -23,3 +30,19 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     verdicts = quality_rules.judge(table(spark, root, "documents"))
     return verdicts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                            "base_failed", "kept", "boilerplate_words")
+
+
+def sentencepiece_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to."""
+    return sentencepiece_codec.token_digests(table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = html_text.extract(table(spark, root, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in training sequences of 4,096 tokens."""
+    return packing.pack(packing.token_pieces(table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json")))
