@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import html_text, packing, quality_rules, sentencepiece_codec, simhash
+from tessera.llm import ball_tree, html_text, packing, paragraphs, quality_rules, sentencepiece_codec, simhash, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -46,3 +46,21 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's place in training sequences of 4,096 tokens."""
     return packing.pack(packing.token_pieces(table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json")))
+
+
+def repeated_paragraphs(spark: SparkSession, root: str) -> DataFrame:
+    """Every paragraph that an earlier document or place has already, beside that first occurrence."""
+    found = paragraphs.repeats(table(spark, root, "documents"))
+    return found.select("doc_id", "kept_doc_id", "paragraph", "kept_paragraph", "start", "end", "n_words", "cluster")
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity verdict and category probabilities."""
+    docs = table(spark, root, "documents")
+    return toxicity.score(docs, toxicity.fit(docs, table(spark, root, "labels"))).drop("text_key")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 vectors with the largest inner product with every twentieth one."""
+    vectors = ball_tree.whole_vectors(table(spark, root, "embeddings"), "embedding")
+    return ball_tree.top_k(vectors, F.col("vec_id") % 20 == 0)
