@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.text import join_verdicts, map_rows, text_key
+from tessera.llm.text import join_verdicts, map_rows, materialise, text_key
 
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Lengths of word beginnings that count as features beside whole words: stems of inflected languages.
@@ -71,28 +71,9 @@ class Chain:
         return x[:, len(self.features):]
 
 
-def fit_chain(texts: list[np.ndarray], labels: np.ndarray, size: int = 300, folds: int = 4) -> Chain:
-    """Fit to the feature hashes of each text and its 0/1 labels, a column per category in order.
-
-    Uses the ``size`` features that differ most between texts with and without the
-    last label.
-    """
-    flat = np.concatenate([*texts, np.empty(0, np.int64)])
-    of = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
-    names, codes = np.unique(flat, return_inverse=True)
-    last = labels[:, -1].astype(float)
-    with_label = np.bincount(codes, last[of], len(names))
-    everywhere = np.bincount(codes, minlength=len(names))
-    share = last.mean() if len(last) else 0
-    unusual = (with_label - share * everywhere) ** 2 / (everywhere + 1)
-    chosen = np.sort(np.argsort(-unusual, kind="stable")[:size])
-    place = np.full(len(names), -1)
-    place[chosen] = np.arange(len(chosen))
-    x = np.zeros((len(texts), len(chosen)))
-    used = place[codes] >= 0
-    x[of[used], place[codes[used]]] = 1
-
-    fold = np.arange(len(texts)) % folds
+def fit_chain(features: np.ndarray, x: np.ndarray, labels: np.ndarray, folds: int = 4) -> Chain:
+    """Fit to rows of 0/1 ``features`` and their 0/1 labels, a column per category in order."""
+    fold = np.arange(len(x)) % folds
     weights = []
     for y in labels.T.astype(float):
         unseen = np.zeros(len(y))
@@ -102,7 +83,7 @@ def fit_chain(texts: list[np.ndarray], labels: np.ndarray, size: int = 300, fold
                 unseen[fold == k] = sigmoid(x[fold == k] @ own[:-1] + own[-1])
         weights.append(fit_logistic(x, y))
         x = np.hstack([x, unseen[:, None]])
-    return Chain(names[chosen], weights, best_threshold(x[:, -1], last) if len(last) else 1.0)
+    return Chain(features, weights, best_threshold(x[:, -1], labels[:, -1]))
 
 
 def best_threshold(scores: np.ndarray, truth: np.ndarray) -> float:
@@ -118,11 +99,13 @@ def best_threshold(scores: np.ndarray, truth: np.ndarray) -> float:
     return float((scores[best] + (scores[best + 1] if best + 1 < len(scores) else 0)) / 2)
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = 12_000, seeds: dict[str, list[str]] = SEEDS) -> Chain:
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 12_000, size: int = 300,
+        seeds: dict[str, list[str]] = SEEDS) -> Chain:
     """Fit the chain to at most ``sample`` labelled documents, chosen by a hash of their ids.
 
-    ``labels`` holds ``doc_id`` and ``toxic`` (0/1; rows with a null are left out). Only
-    the sample's features and labels reach the driver.
+    ``labels`` holds ``doc_id`` and ``toxic`` (0/1; rows with a null are left out). The
+    ``size`` features are used that differ most between toxic and other texts; only
+    these and the labels of the sample reach the driver.
     """
     chosen = (labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
@@ -140,12 +123,20 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 12_000, seeds: dict[st
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int64())), pa.array(marks, pa.list_(pa.int32()))],
                                              names=["features", "labels"])
 
-    rows = map_rows(texts, {"text": F.col("text"), "toxic": F.col("toxic")},
-                    "features array<bigint>, labels array<int>", run).toArrow()
-    lists = rows.column("features").combine_chunks()
-    flat, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy()).astype(int)
-    marks = np.array(rows.column("labels").to_pylist(), int).reshape(-1, len(seeds) + 1)
-    return fit_chain(np.split(flat, ends[:-1]) if len(ends) else [], marks)
+    rows = materialise(map_rows(texts, {"text": F.col("text"), "toxic": F.col("toxic")},
+                                "features array<bigint>, labels array<int>", run), "labelled")
+    toxic = F.element_at("labels", -1)
+    share = rows.agg(F.coalesce(F.avg(toxic), F.lit(0.0))).first()[0]
+    unusual = F.pow(F.sum("toxic") - share * F.count("*"), F.lit(2)) / (F.count("*") + 1)
+    top = (rows.select(F.explode("features").alias("feature"), toxic.alias("toxic")).groupBy("feature")
+           .agg(unusual.alias("unusual")).orderBy(F.desc("unusual"), "feature").limit(size).collect())
+    features = np.array(sorted(row["feature"] for row in top), np.int64)
+    own = F.array_intersect("features", F.array(*map(F.lit, features.tolist())).cast("array<bigint>"))
+    found = rows.select(own.alias("features"), "labels").collect()
+    x = np.zeros((len(found), len(features)))
+    for line, row in zip(x, found):
+        line[np.searchsorted(features, np.array(row["features"], np.int64))] = 1
+    return fit_chain(features, x, np.array([row["labels"] for row in found], int).reshape(-1, len(seeds) + 1))
 
 
 class TokenFeatures(dict):
