@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import ball_tree, html_text, packing, paragraphs, quality_rules, sentencepiece_codec, simhash, toxicity
+from tessera.llm import (ball_tree, html_text, lm_scoring, packing, paragraphs, quality_rules, sentencepiece_codec,
+                         simhash, toxicity)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -64,3 +65,10 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 vectors with the largest inner product with every twentieth one."""
     vectors = ball_tree.whole_vectors(table(spark, root, "embeddings"), "embedding")
     return ball_tree.top_k(vectors, F.col("vec_id") % 20 == 0)
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log probability by a language model that a seventh of the documents is kept out of."""
+    docs = table(spark, root, "documents")
+    held_out = F.crc32(docs["doc_id"].cast("string")) % 7 == 2
+    return lm_scoring.score_texts(docs, held_out, tokenizer_file("byte_bpe_50k.tiktoken"))
