@@ -36,13 +36,14 @@ def publish(df: DataFrame, table_dir: str, version: str | None = None,
             partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of the table at ``table_dir`` and make it live.
 
-    Returns the path of the new version. ``version`` names the version folder;
-    writing the same name again replaces it (used to make reruns idempotent).
+    Returns the path of the new version. Its folder is always a new one, so that a
+    repeated step never writes over the version it reads; ``version`` is a label that
+    starts the folder's name.
     """
     spark = df.sparkSession
-    name = version or f"v-{uuid.uuid4().hex[:12]}"
+    name = f"{version or 'v'}-{uuid.uuid4().hex[:12]}"
     path = f"{table_dir}/{name}"
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -32,10 +32,14 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.out = out.rstrip("/") if out else None
 
+    def bases(self) -> list[str]:
+        """Where published versions and appended batches may lie: the output root, then the root itself."""
+        return list(dict.fromkeys(base for base in (self.out, self.root) if base))
+
     def path(self, name: str) -> str:
         """Where the live data of a table is read from."""
-        if self.out:
-            published = current_version(self.spark, self.table_dir(name))
+        for base in self.bases():
+            published = current_version(self.spark, f"{base}/{name}")
             if published:
                 return published
         return f"{self.root}/{name}.parquet"
@@ -51,8 +55,8 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """Read a table with its declared schema (no inference).
 
-        A staging table also yields the rows its ingest jobs appended under the
-        output root, so a refresh in the same warehouse sees them.
+        A staging table also yields the rows its ingest jobs appended under either
+        root, so later jobs on the same warehouse see them.
         """
         schema = schemas.TABLES.get(name)
         reader = self.spark.read
@@ -60,8 +64,10 @@ class Warehouse:
             reader = reader.schema(schema)
         table = reader.parquet(self.path(name)) if storage.exists(self.spark, self.path(name)) else None
         batches = APPENDED_BATCHES.get(name)
-        if self.out and batches and storage.exists(self.spark, self.table_dir(batches)):
-            appended = self.spark.read.parquet(self.table_dir(batches))
+        for folder in (f"{base}/{batches}" for base in self.bases() if batches):
+            if not storage.exists(self.spark, folder):
+                continue
+            appended = self.spark.read.parquet(folder)
             appended = appended.select(*[
                 (appended[f.name] if f.name in appended.columns else F.lit(None)).cast(f.dataType).alias(f.name)
                 for f in schema.fields])

@@ -9,11 +9,12 @@ from tessera import schemas
 from tessera.sinks import storage
 
 
-def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream the files of a warehouse table as they land, with the table's fixed schema.
 
     A table stored as a folder is streamed directly; a single-file table is
-    picked out of the root folder by name.
+    picked out of the root folder by name. A micro-batch takes up to
+    ``files_per_batch`` files.
     """
     reader = spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     path = f"{root.rstrip('/')}/{name}.parquet"
