@@ -5,6 +5,10 @@ their hash. Different paragraphs that share a band of MinHash values are candida
 each is compared with one paragraph of the band, then whatever the links found so far
 have not joined is compared directly. Linked paragraphs form clusters, of which the
 first occurrence stays.
+
+A passage set into other text has no line of its own. So pieces of ``PIECE`` words,
+chosen by content alone, take part as well, by their hash: any run of ``RUN`` words
+that two documents share holds a piece that both have.
 """
 
 from __future__ import annotations
@@ -12,15 +16,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
 from tessera.llm.text import (WordHashes, join_verdicts, map_rows, materialise, text_key, window_hashes,
                               with_text)
 
+PIECE, RUN = 25, 50
 SHINGLE = 5
 SIMILARITY = 0.8
 #: 8 bands of 3 values find 99.7 % of pairs at a similarity of 0.8, and 99.99 % at 0.88.
@@ -43,40 +49,84 @@ def bands_of(shingles: list[np.ndarray]) -> np.ndarray:
     return (keys + np.arange(BANDS, dtype=np.uint64)[:, None]).T
 
 
+def word_extents(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end in characters, and the line, of every word of a UTF-8 text."""
+    text = np.frombuffer(data, np.uint8)
+    inside = np.zeros(len(text) + 2, bool)
+    inside[1:-1] = (text != 32) & ((text < 9) | (text > 13))
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    lines = np.searchsorted(np.flatnonzero(text == 10), edges[::2])
+    if not data.isascii():
+        edges = edges - np.searchsorted(np.flatnonzero((text & 0xC0) == 0x80), edges)
+    return edges[::2], edges[1::2], lines
+
+
+def pieces(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and key of the chosen pieces: the smallest key of every run of ``RUN`` words.
+
+    Of neighbours with equal keys, as in one word said over and over, the first is taken.
+    """
+    keys = window_hashes(hashes, PIECE)
+    width = RUN - PIECE + 1
+    if len(keys) < width:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    smallest = np.lib.stride_tricks.sliding_window_view(keys, width).argmin(axis=1)
+    at = np.unique(smallest + np.arange(len(smallest)))
+    at = at[np.concatenate(([True], keys[at][1:] != keys[at][:-1]))]
+    return at, keys[at]
+
+
 def paragraphs(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """Every paragraph with its place, extent in characters, key, shingle hashes and band keys.
 
-    Words are compared in lower case (A-Z) and without regard to white space.
+    Pieces of running text follow with ``whole`` false and no shingles or bands; their
+    ``paragraph`` is the line they start in. Words are compared in lower case (A-Z) and
+    without regard to white space.
     """
-    names = ["doc_id", "text_key", "paragraph", "start", "end", "n_words", "key", "shingles", "bands"]
+    names = ["doc_id", "text_key", "paragraph", "word", "start", "end", "n_words", "key", "whole", "shingles", "bands"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
-                rows, shingles = [], []
+                places, keys, shingles = [], [], []
+                inner, inner_keys = [], []
                 for k, text in enumerate(part.column(2).to_pylist()):
-                    start = 0
-                    for place, line in enumerate((text or "").split("\n")):
-                        words = line.encode().lower().split()
-                        if len(words) >= max(min_words, 1):
-                            rows.append((k, place, start, start + len(line), len(words),
-                                         xxhash.xxh64_intdigest(b" ".join(words)) - 2**63))
-                            own = window_hashes(hashes.of(words), min(SHINGLE, len(words)))
+                    data = (text or "").encode().lower()
+                    words = data.split()
+                    if not words:
+                        continue
+                    of_words = hashes.of(words)
+                    starts, ends, lines = word_extents(data)
+                    firsts = np.flatnonzero(np.concatenate(([True], lines[1:] != lines[:-1])))
+                    for a, b in zip(firsts.tolist(), [*firsts[1:].tolist(), len(words)]):
+                        if b - a >= min_words:
+                            places.append((k, lines[a], a, starts[a], ends[b - 1], b - a))
+                            keys.append(xxhash.xxh64_intdigest(b" ".join(words[a:b])))
+                            own = window_hashes(of_words[a:b], min(SHINGLE, b - a))
                             shingles.append(np.unique(own >> np.uint64(32)))
-                        start += len(line) + 1
-                if rows:
-                    of, place, *rest = (pa.array(x, pa.int64()) for x in zip(*rows))
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column(0).take(of), part.column(1).take(of), place.cast(pa.int32()), *rest,
-                         pa.array([x.astype("<u4").tobytes() for x in shingles], pa.binary()),
-                         pa.array(list(bands_of(shingles).view(np.int64)), pa.list_(pa.int64()))], names=names)
+                    chosen, chosen_keys = pieces(of_words)
+                    inner.append(np.stack([np.full(len(chosen), k), lines[chosen], chosen, starts[chosen],
+                                           ends[chosen + PIECE - 1], np.full(len(chosen), PIECE)], axis=1))
+                    inner_keys.append(chosen_keys)
+                if not inner:
+                    continue
+                n_pieces = sum(map(len, inner_keys))
+                of, line, *rest = np.concatenate([np.array(places, np.int64).reshape(-1, 6), *inner]).T
+                key = np.concatenate([np.array(keys, np.uint64), *inner_keys]).view(np.int64)
+                bands = list(bands_of(shingles).view(np.int64)) if shingles else []
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(of)), part.column(1).take(pa.array(of)),
+                     pa.array(line.astype(np.int32)), *[pa.array(np.ascontiguousarray(x)) for x in rest], pa.array(key),
+                     pa.array(np.arange(len(key)) < len(keys)),
+                     pa.array([x.astype("<u4").tobytes() for x in shingles] + [None] * n_pieces, pa.binary()),
+                     pa.array(bands + [None] * n_pieces, pa.list_(pa.int64()))], names=names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return map_rows(docs, {"doc_id": docs["doc_id"], "text_key": text_key(docs["text"]), "text": docs["text"]},
-                    f"doc_id {kind}, text_key bigint, paragraph int, start bigint, end bigint, n_words bigint, "
-                    "key bigint, shingles binary, bands array<bigint>", run)
+                    f"doc_id {kind}, text_key bigint, paragraph int, word bigint, start bigint, end bigint, "
+                    "n_words bigint, key bigint, whole boolean, shingles binary, bands array<bigint>", run)
 
 
 def similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
@@ -122,32 +172,68 @@ def clusters(found: DataFrame) -> DataFrame:
 
 
 def repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
-    """Every paragraph to remove, beside the first occurrence of its cluster, which stays.
+    """Every passage to remove, beside the first occurrence of its cluster, which stays.
 
     Returns ``doc_id, text_key, paragraph, start, end, n_words, cluster, kept_doc_id,
     kept_paragraph``; places count from 0, ``start`` and ``end`` are characters. First
-    is the smallest ``doc_id`` (null ids last), then the earliest place. Repeats within
-    a document count too. Null and empty texts have no paragraphs, and rows repeated
-    exactly count as one document.
+    is the smallest ``doc_id`` (null ids last), then the earliest place. Repeated
+    paragraphs within a document count too; pieces of running text count if another
+    document has them first. Passages that overlap are one row. Null and empty texts
+    have none, and rows repeated exactly count as one document.
     """
     found = materialise(paragraphs(docs, min_words), "paragraphs")
-    places = found.drop("shingles", "bands").join(clusters(found), "key", "left").withColumn(
+    places = found.drop("shingles", "bands").join(clusters(found.where("whole")), "key", "left").withColumn(
         "cluster", F.coalesce("cluster", "key"))
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "paragraph")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "start", "paragraph")
     first = places.groupBy("cluster").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
         ~F.col("first").eqNullSafe(F.col("last"))).select("cluster", "first")
-    return places.join(first, "cluster").where(~place.eqNullSafe(F.col("first"))).select(
-        "doc_id", "text_key", "paragraph", "start", "end", "n_words", "cluster",
-        F.col("first.doc_id").alias("kept_doc_id"), F.col("first.paragraph").alias("kept_paragraph"))
+    elsewhere = ~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key")))
+    cut = places.join(first, "cluster").where(elsewhere | (F.col("whole") & (F.col("start") != F.col("first.start"))))
+
+    in_text = Window.partitionBy("doc_id", "text_key").orderBy("start", "end")
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    apart = cut.withColumn("apart", F.when(F.col("start") < reached, 0).otherwise(1)).withColumn(
+        "passage", F.sum("apart").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+    chief = F.min(F.struct(~F.col("whole"), "start", "cluster", "first"))
+    return apart.groupBy("doc_id", "text_key", "passage").agg(
+        F.min("paragraph").alias("paragraph"), F.min("start").alias("start"), F.max("end").alias("end"),
+        (F.max(F.col("word") + F.col("n_words")) - F.min("word")).alias("n_words"), chief.alias("chief")).select(
+        "doc_id", "text_key", "paragraph", "start", "end", "n_words", "chief.cluster",
+        F.col("chief.first.doc_id").alias("kept_doc_id"), F.col("chief.first.paragraph").alias("kept_paragraph"))
+
+
+def cut_out(text: str, passages: list[tuple[int, int]]) -> str:
+    """``text`` without the given extents, and without lines that this leaves blank."""
+    left, start, todo = [], 0, sorted(passages, reverse=True)
+    for line in text.split("\n"):
+        end, at, kept = start + len(line), start, []
+        touched = False
+        while todo and todo[-1][0] < end:
+            a, b = todo[-1]
+            kept.append(text[at:max(a, at)])
+            at, touched = min(b, end), True
+            if b > end:
+                break
+            todo.pop()
+        kept = "".join([*kept, text[at:end]])
+        if not touched or kept.encode().strip():
+            left.append(kept)
+        start = end + 1
+    return "\n".join(left)
 
 
 def without_repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
-    """``docs`` with repeated paragraphs cut out; documents of which no word is left go.
+    """``docs`` with repeated passages cut out; documents of which no word is left go.
 
     All columns are kept; ``n_chars``, if there, follows the text.
     """
-    cut = repeats(docs, min_words).groupBy("doc_id", "text_key").agg(F.collect_set("paragraph").alias("cut"))
+
+    @F.pandas_udf("string")
+    def remaining(texts: pd.Series, passages: pd.Series) -> pd.Series:
+        return pd.Series([text if cut is None else cut_out(text, [(p["start"], p["end"]) for p in cut])
+                          for text, cut in zip(texts, passages)], dtype=object)
+
+    cut = repeats(docs, min_words).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("cut"))
     rows = join_verdicts(docs, text_key(docs["text"]), cut)
-    lines = F.filter(F.split("doc.text", "\n", -1), lambda _, k: ~F.array_contains("cut", k))
-    rows = rows.select("doc", "cut", F.array_join(lines, "\n").alias("left"))
+    rows = rows.select("doc", "cut", remaining("doc.text", "cut").alias("left"))
     return with_text(rows.where(r"cut is null or left rlike '[^\\x20\\x09-\\x0D]'"), docs, F.col("cut").isNotNull(), F.col("left"))
