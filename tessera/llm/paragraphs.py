@@ -148,9 +148,10 @@ def similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
 
 def clusters(found: DataFrame) -> DataFrame:
     """``key, cluster`` for the paragraphs that are similar to a different one."""
-    members = found.select(F.explode("bands").alias("band"), "key").distinct()
-    turn = F.struct(F.xxhash64("band", "key"), "key")
-    shared = members.groupBy("band").agg(F.min(turn)["key"].alias("centre"), F.count("*").alias("n")).where("n > 1")
+    members = found.select("key", "bands").dropDuplicates(["key"]).select(F.explode("bands").alias("band"), "key")
+    # The centre is the smallest key after mixing in the band, so that it differs from band to band.
+    mixed = F.min(F.col("key").bitwiseXOR(F.col("band")))
+    shared = members.groupBy("band").agg(mixed.bitwiseXOR(F.col("band")).alias("centre"), F.count("*").alias("n")).where("n > 1")
     shared = materialise(members.join(shared.select("band", "centre"), "band"), "bands")
     pair = lambda x, y: [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
     pairs = shared.where("key <> centre").select(*pair("key", "centre")).distinct()
@@ -182,8 +183,15 @@ def repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
     have none, and rows repeated exactly count as one document.
     """
     found = materialise(paragraphs(docs, min_words), "paragraphs")
-    places = found.drop("shingles", "bands").join(clusters(found.where("whole")), "key", "left").withColumn(
+    places = found.drop("shingles", "bands")
+    whole = places.where("whole").join(clusters(found.where("whole")), "key", "left").withColumn(
         "cluster", F.coalesce("cluster", "key"))
+    # Most pieces stand in one text only; they go before their places are shuffled.
+    text = F.xxhash64("doc_id", "text_key")
+    common = materialise(places.where("not whole").groupBy("key").agg(F.min(text).alias("low"), F.max(text).alias("high"))
+                         .where("low <> high").select("key"), "common-pieces")
+    inner = places.where("not whole").join(common, "key", "left_semi").withColumn("cluster", F.col("key"))
+    places = whole.unionByName(inner)
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "start", "paragraph")
     first = places.groupBy("cluster").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
         ~F.col("first").eqNullSafe(F.col("last"))).select("cluster", "first")
