@@ -32,7 +32,7 @@ def size_bytes(spark: SparkSession, root: str, tables: list[str] | None = None)
     """Total byte length of each warehouse table's data files."""
     wh = open_warehouse(spark, root)
     names = _readable(wh, tables or list(schemas.WAREHOUSE_LAYERS))
-    return union_all([stored_bytes(spark, wh.path(t), t) for t in names])
+    return union_all([stored_bytes(spark, wh.paths(t), t) for t in names])
 
 
 def size_report(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +43,7 @@ def size_report(spark: SparkSession, root: str) -> DataFrame:
 def catalog_snapshot(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Record one statistics row per warehouse table (unreadable tables skipped) in one append."""
     wh = open_warehouse(spark, root, writes="catalog_snapshot")
-    tables = [(layer, t, wh.path(t)) for t, layer in schemas.WAREHOUSE_LAYERS.items()]
+    tables = [(layer, t) for t, layer in schemas.WAREHOUSE_LAYERS.items()]
     snapshot_tables(spark, tables, wh, as_of)
     return spark.read.parquet(wh.table_dir("table_stats_log"))
 
@@ -57,8 +57,7 @@ def stats_snapshot(spark: SparkSession, root: str, tables: list[tuple[str, str]]
                    as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Append a statistics snapshot for caller-listed tables, skipping those that do not exist."""
     wh = open_warehouse(spark, root, writes="table_stats_snapshot")
-    listed = [(s, t, wh.path(t)) for s, t in (tables or SNAPSHOT_LIST)]
-    snapshot_tables(spark, listed, wh, as_of)
+    snapshot_tables(spark, tables or SNAPSHOT_LIST, wh, as_of)
     return spark.read.parquet(wh.table_dir("table_stats_log"))
 
 

@@ -96,19 +96,17 @@ def pending_indicator_pages(spark: SparkSession, root: str) -> DataFrame:
     """Pages announced by indicator page metadata that have not landed successfully."""
     wh = open_warehouse(spark, root)
     responses = wh.read("api_responses").where(F.col("source") == P.INDICATOR_SOURCE)
-    return P.pending_pages(P.decode_pages(spark, responses))
+    return P.pending_pages(P.landed_pages(P.decode_pages(spark, responses)))
 
 
 def catalog_countries(spark: SparkSession, root: str) -> DataFrame:
     """Distinct country codes offered by the landed country catalogue."""
-    wh = open_warehouse(spark, root)
-    return P.catalog_codes(P.decode_pages(spark, P.usable(wh.read("api_responses"), P.CATALOG_SOURCE)))
+    return ingest.catalog_countries(spark, open_warehouse(spark, root))
 
 
 def missing_countries(spark: SparkSession, root: str, requested: list[str] | None = None) -> DataFrame:
     """Requested country codes the catalogue does not offer (a warning list)."""
-    wanted = spark.createDataFrame([(c,) for c in (requested or schemas.COUNTRIES)], "country_code string")
-    return wanted.join(catalog_countries(spark, root), "country_code", "left_anti")
+    return ingest.missing_countries(spark, open_warehouse(spark, root), requested or schemas.COUNTRIES)
 
 
 def flatten_users(spark: SparkSession, root: str) -> DataFrame:

@@ -25,9 +25,9 @@ def row_count(df: DataFrame, table: str) -> DataFrame:
         F.lit(table).alias("table_name"), "row_count")
 
 
-def stored_bytes(spark: SparkSession, path: str, table: str) -> DataFrame:
+def stored_bytes(spark: SparkSession, paths: list[str], table: str) -> DataFrame:
     """One row: table_name and the summed byte length of the table's data files."""
-    files = spark.read.format("binaryFile").load(path).select("length")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).select("length")
     return files.agg(F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("size_bytes")).select(
         F.lit(table).alias("table_name"), "size_bytes")
 

@@ -81,7 +81,7 @@ def freshness(rows: DataFrame, group: str, ts: str, as_of: datetime, max_age: ti
 def recent_row_count(rows: DataFrame, ts: str, as_of: datetime, max_age: timedelta) -> DataFrame:
     """One row: rows strictly newer than ``as_of - max_age`` (future rows count, NULL times do not)."""
     boundary = instant(as_of) - max_age
-    return rows.agg(F.count_if(F.col(ts) > F.lit(boundary)).alias("recent_rows"))
+    return rows.where(F.col(ts) > F.lit(boundary)).agg(F.count(F.lit(1)).alias("recent_rows"))
 
 
 def rule_counts(rows: DataFrame, table: str, rules: list[tuple[str, Column]]) -> DataFrame:

@@ -5,15 +5,19 @@ aside in quarantine tables with their reasons; accepted rows are appended to
 staging. Appends go to a partition named after the run (``ingest_batch``) and
 overwrite only that partition, so rerunning a stopped run replaces its own
 rows instead of adding them twice; responses recorded in the ingest log of an
-earlier run are skipped.
+earlier run are skipped. Staging is written after the quarantine tables and before
+the log, so a run that stopped between the two is completed in the log by the next one.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tessera import schemas
@@ -26,6 +30,8 @@ from tessera.sinks import storage
 from tessera.sources import payloads as P
 from tessera.sources.tables import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def batch_key(as_of: datetime) -> str:
     return instant(as_of).strftime("%Y%m%dT%H%M%SZ")
@@ -37,15 +43,39 @@ def write_partition(df: DataFrame, path: str, key: str) -> None:
        .option("partitionOverwriteMode", "dynamic").partitionBy("ingest_batch").parquet(path))
 
 
-def unseen(spark: SparkSession, wh: Warehouse, responses: DataFrame, log: str, key: str) -> DataFrame:
+def read_batch(like: DataFrame, path: str, key: str) -> DataFrame:
+    """The rows of partition ``ingest_batch=<key>``, with the schema of ``like`` even if there are none."""
+    columns = like.sparkSession.read.schema(f"{like.schema.toDDL()}, ingest_batch string")
+    return columns.parquet(path).where(F.col("ingest_batch") == key)
+
+
+def complete_log(spark: SparkSession, wh: Warehouse, ingest_log: str, staged: str, set_aside: list[str],
+                 key: str) -> None:
+    """Log the responses of earlier runs that stopped after staging their rows but before logging them."""
+    found = {name: set(storage.list_names(spark, wh.table_dir(name), "ingest_batch="))
+             for name in (ingest_log, staged, *set_aside)}
+    for batch in found[staged] - found[ingest_log] - {f"ingest_batch={key}"}:
+        ids = union_all([spark.read.parquet(f"{wh.table_dir(name)}/{batch}").select("response_id")
+                         for name in (staged, *set_aside) if batch in found[name]])
+        write_partition(ids.distinct(), wh.table_dir(ingest_log), batch.removeprefix("ingest_batch="))
+
+
+def unseen(spark: SparkSession, wh: Warehouse, responses: DataFrame, ingest_log: str, key: str) -> DataFrame:
     """Responses not recorded in the ingest log by another run."""
-    path = wh.table_dir(log)
+    path = wh.table_dir(ingest_log)
     if not storage.exists(spark, path):
         return responses
-    done = spark.read.parquet(path).where(F.col("ingest_batch") != key).select("response_id")
+    done = (spark.read.schema("response_id bigint, ingest_batch string").parquet(path)
+            .where(F.col("ingest_batch") != key).select("response_id"))
     return responses.join(done, "response_id", "left_anti")
 
 
+def new_ids(wh: Warehouse, table: str):
+    """Ids above every one the table holds (unique, not consecutive)."""
+    top = wh.read(table).agg(F.max("id")).first()[0] if wh.exists(table) else None
+    return F.monotonically_increasing_id() + F.lit((top or 0) + 1)
+
+
 @dataclass
 class RateBatch:
     failed: DataFrame
@@ -91,29 +121,29 @@ def ingest_rates(spark: SparkSession, wh: Warehouse, as_of: datetime,
                  source_label: str = schemas.FX_SOURCE_LABEL) -> DataFrame:
     """Run the rate ingest and return the rows it staged (read back from staging)."""
     key = batch_key(as_of)
+    complete_log(spark, wh, "fx_ingest_log", "fx_staging_batches",
+                 ["failed_fetches", "invalid_payloads", "rejected_quotes"], key)
     responses = unseen(spark, wh, wh.read("api_responses"), "fx_ingest_log", key)
     batch = rate_batch(spark, responses, as_of, materialize=True)
     write_partition(batch.failed, wh.table_dir("failed_fetches"), key)
     write_partition(batch.invalid, wh.table_dir("invalid_payloads"), key)
     write_partition(batch.rejected, wh.table_dir("rejected_quotes"), key)
     staged = batch.accepted.select(
-        F.monotonically_increasing_id().alias("id"), *FX_ROW_COLUMNS,
+        new_ids(wh, "fx_staging").alias("id"), *FX_ROW_COLUMNS,
         F.lit(source_label).alias("source"), ts_literal(as_of).alias("loaded_at"))
     # the staged rows keep response_id for lineage; readers of rate staging see
     # the declared columns (see Warehouse.read)
     write_partition(staged, wh.table_dir("fx_staging_batches"), key)
     write_partition(responses.where(F.col("source") == P.FX_SOURCE).select("response_id"),
                     wh.table_dir("fx_ingest_log"), key)
-    out = spark.read.parquet(wh.table_dir("fx_staging_batches")).where(F.col("ingest_batch") == key)
-    snapshot_tables(spark, [("staging", "fx_staging_batches", wh.table_dir("fx_staging_batches"))],
-                    wh, as_of)
-    return out.select(*FX_ROW_COLUMNS)
+    snapshot_tables(spark, [("staging", "fx_staging")], wh, as_of)
+    return read_batch(staged, wh.table_dir("fx_staging_batches"), key).select(*FX_ROW_COLUMNS)
 
 
 @dataclass
 class IndicatorBatch:
     failed: DataFrame
-    pending: DataFrame
+    landed: DataFrame
     violations: DataFrame
     verdict: DataFrame
     rejected: DataFrame
@@ -131,7 +161,7 @@ def indicator_records(spark: SparkSession, responses: DataFrame) -> DataFrame:
 
 
 def indicator_batch(spark: SparkSession, responses: DataFrame, materialize: bool = False) -> IndicatorBatch:
-    """Split indicator pages into failed pages, pending pages, violations, rejected and staged rows.
+    """Split indicator pages into failed pages, landed pages, violations, rejected and staged rows.
 
     With ``materialize`` the decoded pages and the flattened records are
     checkpointed to the shared folder, so every page is parsed once for all outputs.
@@ -142,7 +172,6 @@ def indicator_batch(spark: SparkSession, responses: DataFrame, materialize: bool
         "response_id", "batch_id", "request_key", "page", "http_status", "meta", "records")
     if materialize:
         pages = pages.checkpoint(eager=True)
-    pending = P.pending_pages(pages)
     records = P.flatten_records(pages.where(~P.failed())).withColumn(
         "value", F.col("value_wide").try_cast("decimal(20,4)"))
     if materialize:
@@ -154,7 +183,7 @@ def indicator_batch(spark: SparkSession, responses: DataFrame, materialize: bool
     accepted, rejected = conform.split(kept)
     return IndicatorBatch(
         failed=failed.select("response_id", "batch_id", "request_key", "page", "http_status"),
-        pending=pending, violations=violations, verdict=verdict,
+        landed=P.landed_pages(pages), violations=violations, verdict=verdict,
         rejected=rejected.select("response_id", "record_index", "reasons"),
         accepted=accepted.select(*INDICATOR_ROW_COLUMNS))
 
@@ -163,24 +192,40 @@ def ingest_indicators(spark: SparkSession, wh: Warehouse, as_of: datetime,
                       source_label: str = schemas.INDICATOR_SOURCE_LABEL) -> DataFrame:
     """Run the indicator ingest and return the rows it staged."""
     key = batch_key(as_of)
+    absent = [row[0] for row in missing_countries(spark, wh, schemas.COUNTRIES).collect()]
+    if absent:
+        log.warning("requested countries missing from the catalogue: %s", ", ".join(sorted(absent)))
+    complete_log(spark, wh, "indicator_ingest_log", "indicator_staging_batches",
+                 ["failed_pages", "indicator_violations", "rejected_observations"], key)
     responses = unseen(spark, wh, wh.read("api_responses"), "indicator_ingest_log", key)
     batch = indicator_batch(spark, responses, materialize=True)
     write_partition(batch.failed, wh.table_dir("failed_pages"), key)
-    write_partition(batch.pending, wh.table_dir("pending_pages"), key)
+    write_partition(batch.landed, wh.table_dir("landed_pages"), key)
+    landed = spark.read.schema(batch.landed.schema).parquet(wh.table_dir("landed_pages"))
+    write_partition(P.pending_pages(landed), wh.table_dir("pending_pages"), key)
     write_partition(batch.violations, wh.table_dir("indicator_violations"), key)
     write_partition(batch.verdict, wh.table_dir("indicator_batch_verdicts"), key)
     write_partition(batch.rejected, wh.table_dir("rejected_observations"), key)
     staged = batch.accepted.select(
-        F.monotonically_increasing_id().alias("id"), *INDICATOR_ROW_COLUMNS,
+        new_ids(wh, "indicator_staging").alias("id"), *INDICATOR_ROW_COLUMNS,
         ts_literal(as_of).alias("extraction_timestamp"), F.lit(source_label).alias("source"),
         ts_literal(as_of).alias("loaded_at"))
     write_partition(staged, wh.table_dir("indicator_staging_batches"), key)
     write_partition(responses.where(F.col("source") == P.INDICATOR_SOURCE).select("response_id"),
                     wh.table_dir("indicator_ingest_log"), key)
-    snapshot_tables(spark, [("staging", "indicator_staging_batches",
-                             wh.table_dir("indicator_staging_batches"))], wh, as_of)
-    out = spark.read.parquet(wh.table_dir("indicator_staging_batches")).where(F.col("ingest_batch") == key)
-    return out.select(*INDICATOR_ROW_COLUMNS)
+    snapshot_tables(spark, [("staging", "indicator_staging")], wh, as_of)
+    return read_batch(staged, wh.table_dir("indicator_staging_batches"), key).select(*INDICATOR_ROW_COLUMNS)
+
+
+def catalog_countries(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Distinct country codes offered by the landed country catalogue."""
+    return P.catalog_codes(P.decode_pages(spark, P.usable(wh.read("api_responses"), P.CATALOG_SOURCE)))
+
+
+def missing_countries(spark: SparkSession, wh: Warehouse, requested: list[str]) -> DataFrame:
+    """Requested country codes the catalogue does not offer."""
+    wanted = spark.createDataFrame([(c,) for c in requested], "country_code string")
+    return wanted.join(catalog_countries(spark, wh), "country_code", "left_anti")
 
 
 USER_COLUMNS = ["response_id", "user_id", "username", "email", "phone", "company_name"]
@@ -195,25 +240,40 @@ def user_rows(spark: SparkSession, responses: DataFrame) -> DataFrame:
 def ingest_users(spark: SparkSession, wh: Warehouse, as_of: datetime) -> DataFrame:
     """Run the user ingest and return the rows it staged."""
     key = batch_key(as_of)
-    rows = user_rows(spark, wh.read("api_responses"))
+    complete_log(spark, wh, "users_ingest_log", "users_staging", ["rejected_users"], key)
+    responses = unseen(spark, wh, wh.read("api_responses"), "users_ingest_log", key)
+    rows = user_rows(spark, responses)
     accepted, rejected = conform.split(rows)
     write_partition(rejected.select("response_id", "element_index", "raw_json", "reasons"),
                     wh.table_dir("rejected_users"), key)
-    staged = accepted.select(*USER_COLUMNS, F.col("raw_json").alias("raw_response"),
+    staged = accepted.select(new_ids(wh, "users_staging").alias("id"), *USER_COLUMNS, F.col("raw_json").alias("raw_response"),
                              ts_literal(as_of).alias("extraction_timestamp"))
     write_partition(staged, wh.table_dir("users_staging"), key)
-    out = spark.read.parquet(wh.table_dir("users_staging")).where(F.col("ingest_batch") == key)
-    return out.select(*USER_COLUMNS)
-
-
-def snapshot_tables(spark: SparkSession, tables: list[tuple[str, str, str]], wh: Warehouse,
-                    as_of: datetime) -> DataFrame:
-    """Append one statistics row per (schema, table, path) to the statistics log; missing tables are skipped."""
-    present = [(s, t, p) for s, t, p in tables if storage.exists(spark, p)]
-    if not present:
-        return spark.createDataFrame([], schemas.TABLE_STATS).drop("id")
-    counts = union_all([row_count(spark.read.parquet(p), t) for _, t, p in present])
-    sizes = union_all([stored_bytes(spark, p, t) for _, t, p in present])
-    rows = snapshot_rows(counts, sizes, {t: s for s, t, _ in present}, as_of)
+    write_partition(responses.where(F.col("source") == P.USERS_SOURCE).select("response_id"),
+                    wh.table_dir("users_ingest_log"), key)
+    return read_batch(staged, wh.table_dir("users_staging"), key).select(*USER_COLUMNS)
+
+
+def measure(spark: SparkSession, tables: dict[str, str], wh: Warehouse, as_of: datetime) -> list[Row]:
+    """Row count and stored bytes of each table (name to layer); one that cannot be read is left out."""
+    try:
+        counts = union_all([row_count(wh.read(t), t) for t in tables])
+        sizes = union_all([stored_bytes(spark, wh.paths(t), t) for t in tables])
+        return snapshot_rows(counts, sizes, tables, as_of).collect()
+    except (Py4JJavaError, PySparkException) as error:
+        if len(tables) > 1:
+            return [row for t, layer in tables.items() for row in measure(spark, {t: layer}, wh, as_of)]
+        log.warning("no statistics of %s, which cannot be read: %s", *tables, str(error).split("\n")[0])
+        return []
+
+
+def snapshot_tables(spark: SparkSession, tables: list[tuple[str, str]], wh: Warehouse, as_of: datetime) -> DataFrame:
+    """Append one statistics row per (layer, table) to the statistics log.
+
+    Tables that are missing or cannot be read are skipped.
+    """
+    present = {t: layer for layer, t in tables if wh.exists(t)}
+    columns = "schema_name string, table_name string, row_count bigint, table_size_bytes bigint, recorded_at timestamp"
+    rows = spark.createDataFrame(measure(spark, present, wh, as_of) if present else [], columns)
     rows.write.mode("append").parquet(wh.table_dir("table_stats_log"))
     return rows

@@ -3,9 +3,10 @@
 Each step computes its source from staging, merges it into the live version
 of its production table and publishes the result as version ``asof-<time>``.
 The counts of each step are observed during its write and logged. Rerunning
-with the same ``as_of`` resumes: a step whose result is already logged is
-skipped, and a step that published but did not log is simply redone, which
-is harmless because every step is idempotent for a fixed ``as_of``.
+with the same ``as_of`` and steps resumes a run that stopped: a step whose result
+is already logged is skipped, and a step that published but did not log is simply
+redone, which is harmless because every step is idempotent for a fixed ``as_of``.
+After a finished run the same call starts a new one, which inserts nothing.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ FX_COLUMNS = ["base_currency", "target_currency", "effective_date", "rate", "loa
 INDICATOR_COLUMNS = ["country_code", "year", "country_name", *U.INDICATOR_MEASURES, "loaded_at"]
 METRIC_COLUMNS = ["metric_name", "metric_value", "calculated_at", "source_tables"]
 RESULT_SCHEMA = "table_name string, rows_source bigint, rows_inserted bigint, rows_updated bigint, rows_after bigint"
+RESULT_COLUMNS = ["table_name", "rows_source", "rows_inserted", "rows_updated", "rows_after"]
+LOG_SCHEMA = f"{RESULT_SCHEMA}, steps string, run_number int, ingest_batch string"
 
 
 def publish_counted(merged: DataFrame, table_dir: str, version: str, table: str,
@@ -106,9 +109,16 @@ STEPS = {"fx_daily": refresh_rates, "country_indicators": refresh_indicators,
          "derived_metrics": refresh_metrics}
 
 
-def freshness_warnings(wh: Warehouse, as_of: datetime) -> list[str]:
-    """Warn, never stop, when a staging table has no recent row (both tables counted in one job)."""
-    limits = (("fx_staging", schemas.FX_MAX_AGE_HOURS), ("indicator_staging", schemas.INDICATOR_MAX_AGE_HOURS))
+#: The staging table each step reads and its age limit in hours.
+STEP_STAGING = {"fx_daily": ("fx_staging", schemas.FX_MAX_AGE_HOURS),
+                "country_indicators": ("indicator_staging", schemas.INDICATOR_MAX_AGE_HOURS)}
+
+
+def freshness_warnings(wh: Warehouse, as_of: datetime, steps: list[str]) -> list[str]:
+    """Warn, never stop, when a staging table the steps read has no recent row (counted in one job)."""
+    limits = [STEP_STAGING[name] for name in steps if name in STEP_STAGING]
+    if not limits:
+        return []
     counted = None
     for table, hours in limits:
         part = recent_row_count(wh.read(table), "extraction_timestamp", as_of, timedelta(hours=hours)) \
@@ -137,36 +147,43 @@ def warehouse_refresh(spark: SparkSession, wh: Warehouse, as_of: datetime,
     key = batch_key(as_of)
     version = f"asof-{key}"
     log_dir = wh.table_dir("refresh_log")
-    done = {}
-    if storage.exists(spark, log_dir):
-        for row in spark.read.parquet(log_dir).where(F.col("ingest_batch") == key).collect():
-            done[row["table_name"]] = {k: row[k] for k in ("table_name", "rows_source", "rows_inserted",
-                                                           "rows_updated", "rows_after")}
-    freshness_warnings(wh, as_of)
     selected = [name for name in STEPS if steps is None or name in steps]
-    results = {name: done[name] for name in selected if name in done}
-    pending = [name for name in selected if name not in done]
+    logged = []
+    if storage.exists(spark, log_dir):
+        logged = (spark.read.schema(LOG_SCHEMA).parquet(log_dir)
+                  .where((F.col("ingest_batch") == key) & (F.col("steps") == ",".join(selected))).collect())
+    # The latest run is finished once it has logged every step; then this is the next one.
+    run_number = max((row["run_number"] for row in logged), default=1)
+    results = {row["table_name"]: {k: row[k] for k in RESULT_COLUMNS} for row in logged
+               if row["run_number"] == run_number}
+    if len(results) == len(selected):
+        run_number, results = run_number + 1, {}
+    pending = [name for name in selected if name not in results]
 
     def run(name: str) -> dict:
         return STEPS[name](wh, as_of, version)
 
     def record(name: str, result: dict) -> None:
         # one writer at a time: concurrent appends to one folder would share its _temporary
-        spark.createDataFrame([result], RESULT_SCHEMA).withColumn("ingest_batch", F.lit(key)) \
-            .write.mode("append").partitionBy("ingest_batch").parquet(log_dir)
+        row = {**result, "steps": ",".join(selected), "run_number": run_number, "ingest_batch": key}
+        spark.createDataFrame([row], LOG_SCHEMA).write.mode("append").partitionBy("ingest_batch").parquet(log_dir)
         results[name] = result
 
     try:
+        freshness_warnings(wh, as_of, selected)
         branches = [name for name in pending if name != "derived_metrics"]
         if branches:
             with ThreadPoolExecutor(max_workers=len(branches)) as pool:
                 futures = {name: pool.submit(run, name) for name in branches}
-                for name in branches:
+            # a finished branch is recorded even if the other one failed
+            for name in branches:
+                if futures[name].exception() is None:
                     record(name, futures[name].result())
+            for name in branches:
+                futures[name].result()
         if "derived_metrics" in pending:
             record("derived_metrics", run("derived_metrics"))
     finally:
-        tables = [("staging", t, wh.path(t)) for t in ("fx_staging", "indicator_staging")]
-        tables += [("production", t, wh.path(t)) for t in STEPS]
+        tables = [("staging", t) for t in ("fx_staging", "indicator_staging")] + [("production", t) for t in STEPS]
         snapshot_tables(spark, tables, wh, as_of)
     return spark.createDataFrame([results[name] for name in selected if name in results], RESULT_SCHEMA)

@@ -225,17 +225,22 @@ def flatten_records(pages: DataFrame) -> DataFrame:
     )
 
 
-def pending_pages(pages: DataFrame) -> DataFrame:
-    """Pages announced by the page metadata that have not landed successfully.
+def landed_pages(pages: DataFrame) -> DataFrame:
+    """Pages that landed, with the number of pages their metadata announces (1 where missing).
 
-    A landed page has a good status and a body that is an array with an object
-    first. Per (batch_id, request_key) with a landed page, ``pages`` is the
-    largest announced count (1 where missing); page numbers 1..pages without a
-    landed page are listed.
+    A landed page has a good status and a body that is an array with an object first.
     """
-    landed = pages.where(~failed() & J.is_object(F.col("meta"))).select(
+    return pages.where(~failed() & J.is_object(F.col("meta"))).select(
         "batch_id", "request_key", "page",
         F.coalesce(J.get(F.col("meta"), "$.pages", "int"), F.lit(1)).alias("pages"))
+
+
+def pending_pages(landed: DataFrame) -> DataFrame:
+    """Pages announced by the metadata of landed ones that have not landed themselves.
+
+    Per (batch_id, request_key) with a landed page, the largest announced count
+    holds; page numbers from 1 to it without a landed page are listed.
+    """
     announced = (landed.groupBy("batch_id", "request_key").agg(F.max("pages").alias("pages"))
                  .where(F.col("pages") >= 1)
                  .select("batch_id", "request_key",

@@ -9,7 +9,6 @@ preference to the original.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera import schemas
 from tessera.sinks import storage
@@ -21,6 +20,7 @@ from tessera.sinks.tables import current_version, publish
 APPENDED_BATCHES = {
     "fx_staging": "fx_staging_batches",
     "indicator_staging": "indicator_staging_batches",
+    "users_staging": "users_staging",
 }
 
 
@@ -49,8 +49,14 @@ class Warehouse:
             raise RuntimeError("this warehouse has no output root")
         return f"{self.out}/{name}"
 
+    def paths(self, name: str) -> list[str]:
+        """Every folder or file that holds rows of a table: its live data, then appended batches."""
+        batches = APPENDED_BATCHES.get(name)
+        places = [self.path(name), *(f"{base}/{batches}" for base in self.bases() if batches)]
+        return [place for place in places if storage.exists(self.spark, place)]
+
     def exists(self, name: str) -> bool:
-        return storage.exists(self.spark, self.path(name))
+        return bool(self.paths(name))
 
     def read(self, name: str) -> DataFrame:
         """Read a table with its declared schema (no inference).
@@ -67,10 +73,7 @@ class Warehouse:
         for folder in (f"{base}/{batches}" for base in self.bases() if batches):
             if not storage.exists(self.spark, folder):
                 continue
-            appended = self.spark.read.parquet(folder)
-            appended = appended.select(*[
-                (appended[f.name] if f.name in appended.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-                for f in schema.fields])
+            appended = self.spark.read.schema(schema).parquet(folder).select(*schema.names)
             table = appended if table is None else table.unionByName(appended)
         if table is None:
             raise FileNotFoundError(f"table {name} not found under {self.root}")

@@ -285,7 +285,7 @@ def test_pending_page_between_landed_pages(spark):
             (3, 7, "worldbank_indicators", "SP.POP.TOTL", 2, 503, None, AS_OF),    # failed fetch of page 2
             (4, 8, "worldbank_indicators", "SP.POP.TOTL", 1, 200, '[{"pages": 0}, null]', AS_OF)]
     pages = P.decode_pages(spark, spark.createDataFrame(rows, schemas.API_RESPONSES))
-    assert [tuple(r) for r in P.pending_pages(pages).collect()] == [(7, "SP.POP.TOTL", 2)]
+    assert [tuple(r) for r in P.pending_pages(P.landed_pages(pages)).collect()] == [(7, "SP.POP.TOTL", 2)]
 
 
 def test_staging_gate_is_strict(spark):
