@@ -15,12 +15,13 @@ from tessera.sinks import storage
 from tessera.sinks.tables import current_version, publish
 
 
-# Staging tables and the table their ingest jobs append batches to (one
-# partition per run); reading a staging table includes its appended batches.
+# Tables and the folder that jobs append new rows of them to: staged batches (one
+# partition per run) and statistics. Reading a table includes them.
 APPENDED_BATCHES = {
     "fx_staging": "fx_staging_batches",
     "indicator_staging": "indicator_staging_batches",
     "users_staging": "users_staging",
+    "table_stats": "table_stats_log",
 }
 
 
@@ -61,8 +62,8 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """Read a table with its declared schema (no inference).
 
-        A staging table also yields the rows its ingest jobs appended under either
-        root, so later jobs on the same warehouse see them.
+        A table also yields the rows that jobs appended under either root, so later
+        jobs on the same warehouse see them.
         """
         schema = schemas.TABLES.get(name)
         reader = self.spark.read

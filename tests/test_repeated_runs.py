@@ -78,6 +78,7 @@ def test_first_ingest_without_accepted_rows_and_snapshot_of_all_staging(spark, l
     ingest.ingest_rates(spark, wh, NEXT)
     stats = spark.read.parquet(wh.table_dir("table_stats_log")).where("table_name = 'fx_staging'")
     assert sorted(r.row_count for r in stats.collect()) == [0, 12]
+    assert wh.read("table_stats").count() == 2
 
 
 def test_unreadable_table_is_left_out_of_the_snapshot(spark, land, tmp_path):
