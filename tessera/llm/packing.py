@@ -33,25 +33,48 @@ PLACE_BITS = 33
 class WordIds:
     """Token ids of a tokenizer that drops white space, looked up by word.
 
-    ``size`` bounds the words remembered between texts.
+    ``size`` bounds the words remembered between texts; beyond it only those met again stay.
     """
 
+    #: Written between words to encode many at once; a token of its own in the result.
+    BREAK = "\0"
+
     def __init__(self, definition: str, size: int = 150_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.size = size
         self.ids: dict[bytes, bytes] = {}
+        self.again: set[bytes] = set()
+        self.broken = self.raw_ids([self.BREAK])[0]
+
+    def raw_ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode new words, all as one text unless a word holds the break itself."""
+        ids = self.raw_ids([f" {self.BREAK} ".join(word.decode() for word in words)])[0]
+        breaks = np.flatnonzero(ids == self.broken[0]) if len(self.broken) == 1 else []
+        if len(breaks) == len(words) - 1:
+            data = ids.tobytes()
+            starts, ends = [0, *(4 * breaks + 4).tolist()], [*(4 * breaks).tolist(), len(data)]
+            self.ids.update((word, data[start:end]) for word, start, end in zip(words, starts, ends))
+        else:
+            found = self.raw_ids([word.decode() for word in words])
+            self.ids.update((word, x.tobytes()) for word, x in zip(words, found))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Per text its ids as little-endian unsigned 32-bit numbers, closed by the end id."""
         # Upper case is folded first to meet fewer different words, unless it may be part of a special token.
         cut = [data.split() if b"<|" in data else data.lower().split() for data in (text.encode() for text in texts)]
         if len(self.ids) > self.size:
-            self.ids.clear()
-        new = [word for word in set().union(*cut) if word not in self.ids]
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        self.ids.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(new, found))
+            self.ids = {word: self.ids[word] for word in self.again}
+            self.again = set()
+        words = set().union(*cut)
+        known = words & self.ids.keys()
+        self.again |= known
+        if len(known) < len(words):
+            self.learn(list(words - known))
         end = np.array([END], "<u4").tobytes()
         for words in cut:
             yield b"".join([*map(self.ids.__getitem__, words), end])
