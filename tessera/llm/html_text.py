@@ -127,7 +127,7 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
 
 
 def main_text(html: str | None) -> str:
-    """The blocks of the main text, joined by line breaks; empty for null, empty or contentless pages."""
+    """The blocks of the main text, a blank line between them; empty for null, empty or contentless pages."""
     found = blocks(html or "")
     if not found:
         return ""
@@ -145,9 +145,9 @@ def main_text(html: str | None) -> str:
     smooth = [(a + 2 * b + c) / 4 for a, b, c in zip(padded, padded[1:], padded[2:])]
     largest = max(total for total, _ in by_section.values())
     best = max(smooth)
-    return "\n".join(block for (_, block), section, score in zip(found, sections, smooth)
-                     if max(score / best * by_section[section][0] / largest, by_section[section][0] / largest / 2)
-                     >= THRESHOLD)
+    return "\n\n".join(block for (_, block), section, score in zip(found, sections, smooth)
+                       if max(score / best * by_section[section][0] / largest, by_section[section][0] / largest / 2)
+                       >= THRESHOLD)
 
 
 def extract(pages: DataFrame) -> DataFrame:
