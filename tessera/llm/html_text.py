@@ -5,7 +5,8 @@ say themselves that they are not content (menus, forms, adverts, comments and th
 like) are left out. For the rest, text length and punctuation are added up per tag
 path, smoothed over neighbouring blocks in page order, and fused with the same
 figures of the section that holds the block; blocks of paths that reach a share of
-the page's best are the main text.
+the page's best are the main text. An article or main element is one section with
+all that it holds, so short sections and small tables in a long article stay.
 """
 
 from __future__ import annotations
@@ -126,6 +127,14 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     return found
 
 
+def section_of(path: tuple[str, ...]) -> tuple[str, ...]:
+    """Path of the outermost article or main element, or else of the innermost section."""
+    whole = next((k for k, tag in enumerate(path) if tag in ("article", "main")), None)
+    if whole is None:
+        whole = max((k for k, tag in enumerate(path) if tag in SECTIONS), default=-1)
+    return path[:whole + 1]
+
+
 def main_text(html: str | None) -> str:
     """The blocks of the main text, a blank line between them; empty for null, empty or contentless pages."""
     found = blocks(html or "")
@@ -134,8 +143,7 @@ def main_text(html: str | None) -> str:
     by_path, by_section = defaultdict(lambda: [0, 0]), defaultdict(lambda: [0, 0])
     sections = []
     for path, block in found:
-        depth = max((k for k, tag in enumerate(path) if tag in SECTIONS), default=-1)
-        sections.append(path[:depth + 1])
+        sections.append(section_of(path))
         weight = len(block) + 10 * len(PUNCTUATION.findall(block))
         for total in (by_path[path], by_section[sections[-1]]):
             total[0] += weight
