@@ -5,8 +5,8 @@ taken out, and a document of which too little is left is rejected, as are
 documents that fail the rules on their own text (too few words, too much of the
 text repeated).
 
-Copies of one document are not evidence of boilerplate. Documents are therefore
-counted by a min-hash over their eight-word windows, which copies share.
+Copies of one document are not evidence of boilerplate. Documents with the same words
+in the same order, apart from case (A-Z) and white space, therefore count once.
 """
 
 from __future__ import annotations
@@ -61,12 +61,11 @@ def repeated_words(windows: np.ndarray, width: int = WINDOW) -> int:
 
 
 def measure(text: str | None, host: str | None, hashes: WordHashes) -> tuple:
-    """Statistics of one text, and per non-blank line its place, key within the host and words."""
+    """Statistics of one text, a hash of all its words, and per non-blank line its place, key within the host and words."""
     text = text or ""
     data = text.encode()
     words = data.split()
-    codes = hashes.of(words)
-    windows = window_hashes(codes, WINDOW)
+    windows = window_hashes(hashes.of(words), WINDOW)
     site = b"-" if host is None else b"+" + host.encode()
     seen, repeats, places, keys, sizes = set(), 0, [], [], []
     for place, line in enumerate(data.split(b"\n")):
@@ -77,9 +76,9 @@ def measure(text: str | None, host: str | None, hashes: WordHashes) -> tuple:
             places.append(place)
             keys.append(xxhash.xxh64_intdigest(b" ".join([site, *own])))
             sizes.append(len(own))
-    smallest = windows.min() if len(windows) else codes.min() if len(codes) else 0
+    whole = xxhash.xxh64_intdigest(b" ".join(data.lower().split()))
     return (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)), repeats,
-            repeated_words(windows), int(smallest), places, keys, sizes)
+            repeated_words(windows), whole, places, keys, sizes)
 
 
 def _measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +93,7 @@ def _measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([signed(x) for x in columns[7]], pa.list_(pa.int64())),
              pa.array(columns[8], pa.list_(pa.int32()))],
             names=["doc_id", "text_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                   "signature", "places", "lines", "sizes"])
+                   "content", "places", "lines", "sizes"])
 
 
 def judge(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -104,17 +103,17 @@ def judge(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     n_repeat_words, base_failed, kept, boilerplate_words, boilerplate_lines``; the
     last holds the places of the lines to take out, counted from 0. Null and empty
     texts have no words and are rejected. Documents without a source form a host of
-    their own. Rows repeated exactly count as one document.
+    their own. Copies count as one document.
     """
     measured = materialise(
         map_rows(docs, {"doc_id": docs["doc_id"], "text_key": text_key(docs["text"], docs["source"]), "text": docs["text"],
                         "source": docs["source"].cast("string")},
                  f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key bigint, n_words bigint, "
-                 "word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, signature bigint, "
+                 "word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, content bigint, "
                  "places array<int>, lines array<bigint>, sizes array<int>", _measure_all)
         .withColumn("row", F.monotonically_increasing_id()), "quality")
-    lines = measured.select("row", "signature", F.inline(F.arrays_zip("places", "lines", "sizes")))
-    frequent = (lines.select("lines", "signature").distinct().groupBy("lines").count()
+    lines = measured.select("row", "content", F.inline(F.arrays_zip("places", "lines", "sizes")))
+    frequent = (lines.select("lines", "content").distinct().groupBy("lines").count()
                 .where(F.col("count") > rules.max_documents).select("lines"))
     found = lines.join(frequent, "lines").groupBy("row").agg(
         F.sum("sizes").alias("boilerplate_words"), F.collect_list("places").alias("boilerplate_lines"))
