@@ -8,7 +8,9 @@ first occurrence stays.
 
 A passage set into other text has no line of its own. So pieces of ``PIECE`` words,
 chosen by content alone, take part as well, by their hash: any run of ``RUN`` words
-that two documents share holds a piece that both have.
+that two documents share holds a piece that both have. Each piece is then extended word
+by word as far as its surroundings equal those of its first occurrence. The ends of a
+shared run lie within ``RUN - PIECE`` words of a piece, so that many are compared.
 """
 
 from __future__ import annotations
@@ -172,6 +174,71 @@ def clusters(found: DataFrame) -> DataFrame:
     return connected_components(links.union(more)).select(F.col("node").alias("key"), F.col("component").alias("cluster"))
 
 
+def surroundings(docs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The given pieces (``doc_id, text_key, word, key``) with the words around them.
+
+    ``left`` and ``right`` are hashes of the words before and after, nearest first;
+    ``starts``, ``lines`` and ``ends`` are the extents for 0, 1, 2 and so on of these added.
+    """
+    names = ["doc_id", "text_key", "word", "key", "left", "right", "starts", "lines", "ends"]
+    reach = RUN - PIECE
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            of, rows = [], []
+            for k, (text, own) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
+                data = text.encode().lower()
+                codes = (hashes.of(data.split()) >> np.uint64(32)).astype("<u4")
+                starts, ends, lines = word_extents(data)
+                for piece in own:
+                    a, b = piece["word"], piece["word"] + PIECE
+                    low = max(a - reach, 0)
+                    of.append(k)
+                    rows.append((a, piece["key"], codes[low:a][::-1].tobytes(), codes[b:b + reach].tobytes(),
+                                 starts[low:a + 1][::-1], lines[low:a + 1][::-1], ends[b - 1:b + reach]))
+            if rows:
+                kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), *[pa.list_(pa.int64())] * 3]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(of)), batch.column(1).take(pa.array(of)),
+                     *[pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)]], names=names)
+
+    marks = pieces.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("word", "key")).alias("pieces"))
+    rows = join_verdicts(docs, text_key(docs["text"]), marks, "inner")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return map_rows(rows, {"doc_id": F.col("doc_id_"), "text_key": F.col("text_key_"), "text": F.col("doc.text"),
+                           "pieces": F.col("pieces")},
+                    f"doc_id {kind}, text_key bigint, word bigint, key bigint, left binary, right binary, "
+                    "starts array<bigint>, lines array<bigint>, ends array<bigint>", run)
+
+
+def extended(docs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Pieces that another document has first, with all words around them that both have."""
+
+    @F.pandas_udf("int")
+    def shared(own: pd.Series, other: pd.Series) -> pd.Series:
+        found = []
+        for x, y in zip(own, other):
+            n = min(len(x), len(y)) // 4
+            unlike = np.flatnonzero(np.frombuffer(x, "<u4", n) != np.frombuffer(y, "<u4", n)) if n else []
+            found.append(int(unlike[0]) if len(unlike) else n)
+        return pd.Series(found, dtype="int32")
+
+    around = materialise(surroundings(docs, pieces), "surroundings")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", F.col("starts")[0].alias("start"),
+                     "lines", "left", "right")
+    grown = around.join(around.groupBy("key").agg(F.min(place).alias("first")), "key").where(
+        ~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key")))).withColumn(
+        "before", shared("left", "first.left")).withColumn("after", shared("right", "first.right"))
+    return grown.select(
+        "doc_id", "text_key", F.col("lines")[F.col("before")].cast("int").alias("paragraph"),
+        (F.col("word") - F.col("before")).alias("word"), F.col("starts")[F.col("before")].alias("start"),
+        F.col("ends")[F.col("after")].alias("end"), (F.col("before") + F.col("after") + PIECE).cast("bigint").alias("n_words"),
+        F.lit(False).alias("whole"), F.col("key").alias("cluster"),
+        F.struct("first.unnamed", "first.doc_id", "first.text_key", "first.start",
+                 F.col("first.lines")[F.col("before")].cast("int").alias("paragraph")).alias("first"))
+
+
 def repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """Every passage to remove, beside the first occurrence of its cluster, which stays.
 
@@ -190,13 +257,12 @@ def repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
     text = F.xxhash64("doc_id", "text_key")
     common = materialise(places.where("not whole").groupBy("key").agg(F.min(text).alias("low"), F.max(text).alias("high"))
                          .where("low <> high").select("key"), "common-pieces")
-    inner = places.where("not whole").join(common, "key", "left_semi").withColumn("cluster", F.col("key"))
-    places = whole.unionByName(inner)
+    inner = extended(docs, places.where("not whole").join(common, "key", "left_semi"))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "start", "paragraph")
-    first = places.groupBy("cluster").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
+    first = whole.groupBy("cluster").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
         ~F.col("first").eqNullSafe(F.col("last"))).select("cluster", "first")
     elsewhere = ~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key")))
-    cut = places.join(first, "cluster").where(elsewhere | (F.col("whole") & (F.col("start") != F.col("first.start"))))
+    cut = whole.join(first, "cluster").where(elsewhere | (F.col("start") != F.col("first.start"))).drop("key").unionByName(inner)
 
     in_text = Window.partitionBy("doc_id", "text_key").orderBy("start", "end")
     reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
