@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (ball_tree, html_text, lm_scoring, packing, paragraphs, quality_rules, sentencepiece_codec,
-                         simhash, toxicity)
+from tessera.llm import (ball_tree, collocations, decontamination, html_text, lm_scoring, packing, paragraphs,
+                         quality_rules, sentencepiece_codec, simhash, source_divergence, toxicity)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -72,3 +72,21 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     held_out = F.crc32(docs["doc_id"].cast("string")) % 7 == 2
     return lm_scoring.score_texts(docs, held_out, tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def source_divergences(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source's word use departs from its language's other sources, and by which terms."""
+    return source_divergence.divergences(table(spark, root, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best."""
+    return collocations.collocations(table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the number of its words inside benchmark passages and a digest of the items."""
+    found = decontamination.leaked_passages(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["last_word"] - s["first_word"] + 1)
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
