@@ -10,6 +10,7 @@ counts exactly the phrases whose hash survived.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -28,7 +29,8 @@ BREAK = b"."
 
 HELD_BYTES = 12_000_000
 HELD_COUNTERS = 4_000_000
-#: The survivors' hashes are spread as one bit each over a table of fixed size (16 MB).
+HELD_PHRASES = 500_000
+#: The survivors' hashes are kept in a Bloom filter of fixed size (16 MB).
 FILTER_BITS = 27
 
 
@@ -107,6 +109,12 @@ def count_hashes(bits: int):
     return count
 
 
+def filter_bits(keys: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """The three places, of 2^``width``, that a 32-bit key has in its partition's slice of the filter."""
+    for factor in (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D):
+        yield keys * np.uint32(factor) >> np.uint32(32 - width)
+
+
 class Summary:
     """A mergeable Misra-Gries summary: every key occurs at most ``lost`` times more than its counter says."""
 
@@ -157,29 +165,52 @@ def summarise(least: int, bits: int):
                     summary = summary or Summary(mass // least + 1)
                     summary.add(*unpack(packed))
             marks = np.zeros(1 << width, np.uint8)
-            marks[summary.reaching(least) >> np.uint32(32 - width)] = 1
+            for places in filter_bits(summary.reaching(least), width):
+                marks[places] = 1
             if marks.any():
                 yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "marks": [np.packbits(marks).tobytes()]})
     return reduce
 
 
-def count_phrases(marks):
-    """Exact counts of the phrases whose hash is marked; a null phrase counts all words."""
+def survivors(found: np.ndarray, table: np.ndarray, bits: int) -> np.ndarray:
+    """Positions of the hashes that the filter holds."""
+    kept = np.arange(len(found))
+    width = FILTER_BITS - bits
+    first = (found >> np.uint64(64 - bits) << np.uint64(width)).astype(np.int64)
+    keys = (found >> np.uint64(32 - bits)).astype(np.uint32)
+    for places in filter_bits(keys, width):
+        place = first[kept] + places[kept]
+        kept = kept[table[place >> 3] << (place & 7).astype(np.uint8) & 0x80 > 0]
+    return kept
+
+
+def count_phrases(marks, bits: int):
+    """Exact counts of the phrases whose hash is in the filter, added up over a task; a null phrase counts all words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, hashes = np.frombuffer(marks.value, np.uint8), WordHashes()
+        totals: dict[str, Counter] = defaultdict(Counter)
         for lang, words in texts_by_language(batches):
-            phrases, counts = [None], [len(words) - words.count(BREAK)]
+            total = totals[lang]
+            total[None] += len(words) - words.count(BREAK)
             for length, starts, found in phrase_hashes(lang, words, hashes):
-                bit = found >> np.uint64(64 - FILTER_BITS)
-                marked = (table[bit >> np.uint64(3)] << (bit & np.uint64(7)).astype(np.uint8)) & 0x80 > 0
-                _, first, n = np.unique(found[marked], return_index=True, return_counts=True)
-                phrases += [b" ".join(words[at:at + length]).decode() for at in starts[marked][first].tolist()]
-                counts += n.tolist()
-            yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(counts), pa.string()),
-                                              "phrase": pa.array(phrases, pa.string()), "n": counts})
+                kept = survivors(found, table, bits)
+                _, first, n = np.unique(found[kept], return_index=True, return_counts=True)
+                for at, times in zip(starts[kept[first]].tolist(), n.tolist()):
+                    total[b" ".join(words[at:at + length])] += times
+            if sum(map(len, totals.values())) >= HELD_PHRASES:
+                yield from phrase_rows(totals)
+                totals.clear()
+        yield from phrase_rows(totals)
     return count
 
 
+def phrase_rows(totals: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+    for lang, total in totals.items():
+        yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(total), pa.string()),
+                                          "phrase": pa.array(list(total), pa.binary()).cast(pa.string()),
+                                          "n": list(total.values())})
+
+
 def frequent_phrases(docs: DataFrame, least: int = 100) -> DataFrame:
     """Exact counts of all phrases of 1 to 5 words found ``least`` times in their language or more.
 
@@ -200,7 +231,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100) -> DataFrame:
     for part, marked in slices.collect():
         marks[part * size:(part + 1) * size] = marked
     shared = spark.sparkContext.broadcast(bytes(marks))
-    counts = (map_rows(docs, columns, "lang string, phrase string, n bigint", count_phrases(shared))
+    counts = (map_rows(docs, columns, "lang string, phrase string, n bigint", count_phrases(shared, bits))
               .groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
               .where(F.col("phrase").isNull() | (F.col("n") >= least)))
     counts = materialise(counts, "phrases")
