@@ -12,9 +12,11 @@ from tessera.jobs import DEFAULT_AS_OF, open_warehouse
 from tessera.operators import catalog as cat
 from tessera.operators.catalog import row_count, stored_bytes, union_all
 from tessera.plans.ingest import snapshot_tables
+from tessera.session import new_run_dir
 from tessera.sinks.tables import write_with_mode
 from tessera.sources.csv_rows import read_csv_rows
 from tessera.sources.query import table_query
+from tessera.sources.tables import Warehouse
 
 
 def _readable(wh, tables: list[str]) -> list[str]:
@@ -44,8 +46,7 @@ def catalog_snapshot(spark: SparkSession, root: str, as_of: datetime = DEFAULT_A
     """Record one statistics row per warehouse table (unreadable tables skipped) in one append."""
     wh = open_warehouse(spark, root, writes="catalog_snapshot")
     tables = [(layer, t) for t, layer in schemas.WAREHOUSE_LAYERS.items()]
-    snapshot_tables(spark, tables, wh, as_of)
-    return spark.read.parquet(wh.table_dir("table_stats_log"))
+    return snapshot_tables(spark, tables, wh, as_of)
 
 
 # Tables the refresh and ingest jobs snapshot, plus a name that does not exist to show it is skipped.
@@ -57,8 +58,7 @@ def stats_snapshot(spark: SparkSession, root: str, tables: list[tuple[str, str]]
                    as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Append a statistics snapshot for caller-listed tables, skipping those that do not exist."""
     wh = open_warehouse(spark, root, writes="table_stats_snapshot")
-    snapshot_tables(spark, tables or SNAPSHOT_LIST, wh, as_of)
-    return spark.read.parquet(wh.table_dir("table_stats_log"))
+    return snapshot_tables(spark, tables or SNAPSHOT_LIST, wh, as_of)
 
 
 # A parameterised SELECT over the warehouse: rates of one base currency on or after a day.
@@ -76,13 +76,16 @@ def query_tables(spark: SparkSession, root: str, query: str = RATES_SINCE_QUERY,
 
 
 def ingest_csv(spark: SparkSession, path: str, source: str, as_of: datetime = DEFAULT_AS_OF,
-               staging_root: str | None = None) -> DataFrame:
-    """Stage every row of the CSV files under ``path``; appended to CSV staging when a root is given."""
-    rows = read_csv_rows(spark, path, source, as_of)
-    if staging_root:
-        rows.write.mode("append").parquet(f"{staging_root.rstrip('/')}/csv_staging")
-        return spark.read.parquet(f"{staging_root.rstrip('/')}/csv_staging")
-    return rows
+               root: str | None = None) -> DataFrame:
+    """Append every row of the CSV files under ``path`` to the CSV staging of a warehouse; return these rows.
+
+    Without a warehouse ``root`` the staging table lies in a fresh run folder.
+    """
+    root = root or new_run_dir(spark, "csv_ingest")
+    wh = Warehouse(spark, root, root)
+    folder = wh.write("csv_staging", read_csv_rows(spark, path, source, as_of))
+    wh.commit({"csv_staging": folder})
+    return wh.read_folders("csv_staging", [folder])
 
 
 def write_frame(spark: SparkSession, frame: DataFrame, table_path: str, mode: str) -> DataFrame:

@@ -46,15 +46,15 @@ def gdp_per_capita(spark: SparkSession, root: str) -> DataFrame:
 def upsert_indicators(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Upsert the pivot into production indicators and return the published table."""
     wh = open_warehouse(spark, root, writes="indicator_upsert")
-    refresh.refresh_indicators(wh, as_of, version="asof")
-    return spark.read.parquet(wh.path("country_indicators")).select(*refresh.INDICATOR_COLUMNS)
+    refresh.refresh_indicators(wh, as_of)
+    return wh.read("country_indicators").select(*refresh.INDICATOR_COLUMNS)
 
 
 def insert_new_metrics(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Insert GDP-per-capita metrics whose names are not stored yet; return the published table."""
     wh = open_warehouse(spark, root, writes="metrics_insert_ignore")
-    refresh.refresh_metrics(wh, as_of, version="asof")
-    return spark.read.parquet(wh.path("derived_metrics")).select(*refresh.METRIC_COLUMNS)
+    refresh.refresh_metrics(wh, as_of)
+    return wh.read("derived_metrics").select(*refresh.METRIC_COLUMNS)
 
 
 def refresh_indicators(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

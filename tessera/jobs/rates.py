@@ -61,8 +61,8 @@ def distinct_targets(spark: SparkSession, root: str) -> DataFrame:
 def upsert_rates(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Upsert the latest daily quotes into production rates and return the published table."""
     wh = open_warehouse(spark, root, writes="fx_upsert")
-    refresh.refresh_rates(wh, as_of, version=f"asof-{as_of:%Y%m%dT%H%M%SZ}")
-    return spark.read.parquet(wh.path("fx_daily")).select(*refresh.FX_COLUMNS)
+    refresh.refresh_rates(wh, as_of)
+    return wh.read("fx_daily").select(*refresh.FX_COLUMNS)
 
 
 def refresh_rates(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

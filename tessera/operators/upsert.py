@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.time import ts_literal
@@ -55,36 +55,41 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str], update: dict[s
     return joined.select(*out, action.alias("_action"))
 
 
-def fx_upsert(target: DataFrame, source: DataFrame, as_of: datetime) -> DataFrame:
-    """Rates on (base, target, effective_date): matches take the new rate and load time."""
+def fx_upsert(target: DataFrame, source: DataFrame, as_of: datetime, new_id: Column | None = None) -> DataFrame:
+    """Rates on (base, target, effective_date): matches take the new rate and load time.
+
+    With ``new_id`` the table has ids: stored rows keep theirs, inserted ones take a new one.
+    """
     now = ts_literal(as_of)
     keys = ["base_currency", "target_currency", "effective_date"]
     return upsert(target, source, keys,
                   update={"rate": F.col("`s.rate`"), "loaded_at": now},
-                  insert={"rate": F.col("`s.rate`"), "loaded_at": now,
+                  insert={"id": new_id, "rate": F.col("`s.rate`"), "loaded_at": now,
                           **{k: F.col(f"`s.{k}`") for k in keys}},
-                  columns=[*keys, "rate", "loaded_at"])
+                  columns=[*(["id"] if new_id is not None else []), *keys, "rate", "loaded_at"])
 
 
 INDICATOR_MEASURES = ["gdp_usd", "population_total", "inflation_rate", "unemployment_rate"]
 
 
-def indicator_upsert(target: DataFrame, source: DataFrame, as_of: datetime) -> DataFrame:
+def indicator_upsert(target: DataFrame, source: DataFrame, as_of: datetime,
+                     new_id: Column | None = None) -> DataFrame:
     """Indicators on (country_code, year).
 
     A match overwrites all four measures, even with NULL, and keeps the stored
     country name (even NULL); a new key is inserted with the source's name.
     ``source`` may carry its own ``loaded_at`` per row (used by replays);
-    otherwise ``as_of`` is stamped.
+    otherwise ``as_of`` is stamped. ``new_id`` is as for :func:`fx_upsert`.
     """
     now = F.col("`s.loaded_at`") if "loaded_at" in source.columns else ts_literal(as_of)
     keys = ["country_code", "year"]
     update = {m: F.col(f"`s.{m}`") for m in INDICATOR_MEASURES}
     update.update({"country_name": F.col("`t.country_name`"), "loaded_at": now})
     insert = {c: F.col(f"`s.{c}`") for c in [*keys, "country_name", *INDICATOR_MEASURES]}
-    insert["loaded_at"] = now
+    insert.update({"id": new_id, "loaded_at": now})
     return upsert(target, source, keys, update, insert,
-                  columns=[*keys, "country_name", *INDICATOR_MEASURES, "loaded_at"])
+                  columns=[*(["id"] if new_id is not None else []), *keys, "country_name", *INDICATOR_MEASURES,
+                           "loaded_at"])
 
 
 def insert_ignore(target: DataFrame, source: DataFrame, key: str, stamp: dict[str, object],

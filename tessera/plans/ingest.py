@@ -2,11 +2,9 @@
 
 Failed fetches, invalid payloads and rows that break the staging rules are set
 aside in quarantine tables with their reasons; accepted rows are appended to
-staging. Appends go to a partition named after the run (``ingest_batch``) and
-overwrite only that partition, so rerunning a stopped run replaces its own
-rows instead of adding them twice; responses recorded in the ingest log of an
-earlier run are skipped. Staging is written after the quarantine tables and before
-the log, so a run that stopped between the two is completed in the log by the next one.
+staging, and the responses they came from are logged. One commit makes all of
+these visible together, so a run that stops before it has changed nothing, and the
+next run takes exactly the responses that no commit has logged.
 """
 
 from __future__ import annotations
@@ -21,59 +19,35 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tessera import schemas
-from tessera.functions.time import instant, ts_literal
+from tessera.functions.time import ts_literal
 from tessera.operators import conform
 from tessera.operators.catalog import row_count, snapshot_rows, stored_bytes, union_all
 from tessera.operators.filters import drop_null_observations
 from tessera.operators.validate import batch_verdict, indicator_record_rules, record_violations
-from tessera.sinks import storage
+from tessera.plans.runs import INDICATOR_INGEST, RATE_INGEST, logged_run
 from tessera.sources import payloads as P
 from tessera.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def batch_key(as_of: datetime) -> str:
-    return instant(as_of).strftime("%Y%m%dT%H%M%SZ")
+def unseen(wh: Warehouse, responses: DataFrame, source: str, ingest_log: str) -> DataFrame:
+    """Responses of one source that no ingest has logged, dealt over the cluster for parsing.
 
-
-def write_partition(df: DataFrame, path: str, key: str) -> None:
-    """Write rows into partition ``ingest_batch=<key>`` of ``path``, replacing only that partition."""
-    (df.withColumn("ingest_batch", F.lit(key)).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy("ingest_batch").parquet(path))
-
-
-def read_batch(like: DataFrame, path: str, key: str) -> DataFrame:
-    """The rows of partition ``ingest_batch=<key>``, with the schema of ``like`` even if there are none."""
-    columns = like.sparkSession.read.schema(f"{like.schema.toDDL()}, ingest_batch string")
-    return columns.parquet(path).where(F.col("ingest_batch") == key)
-
-
-def complete_log(spark: SparkSession, wh: Warehouse, ingest_log: str, staged: str, set_aside: list[str],
-                 key: str) -> None:
-    """Log the responses of earlier runs that stopped after staging their rows but before logging them."""
-    found = {name: set(storage.list_names(spark, wh.table_dir(name), "ingest_batch="))
-             for name in (ingest_log, staged, *set_aside)}
-    for batch in found[staged] - found[ingest_log] - {f"ingest_batch={key}"}:
-        ids = union_all([spark.read.parquet(f"{wh.table_dir(name)}/{batch}").select("response_id")
-                         for name in (staged, *set_aside) if batch in found[name]])
-        write_partition(ids.distinct(), wh.table_dir(ingest_log), batch.removeprefix("ingest_batch="))
-
-
-def unseen(spark: SparkSession, wh: Warehouse, responses: DataFrame, ingest_log: str, key: str) -> DataFrame:
-    """Responses not recorded in the ingest log by another run."""
-    path = wh.table_dir(ingest_log)
-    if not storage.exists(spark, path):
-        return responses
-    done = (spark.read.schema("response_id bigint, ingest_batch string").parquet(path)
-            .where(F.col("ingest_batch") != key).select("response_id"))
-    return responses.join(done, "response_id", "left_anti")
+    Only ids are compared with the log. Ids follow the order of landing, so the range of
+    new ones, pushed down to the scan, leaves out the bodies of earlier days.
+    """
+    found = responses.where(F.col("source") == source)
+    if wh.exists(ingest_log):
+        new = found.select("response_id").join(wh.read(ingest_log), "response_id", "left_anti")
+        first, last = new.agg(F.min("response_id"), F.max("response_id")).first()
+        found = (found.where(F.col("response_id").between(first, last)).join(new, "response_id", "left_semi")
+                 if first is not None else found.where(F.lit(False)))
+    return found.repartition(int(wh.spark.conf.get("spark.sql.shuffle.partitions")), "response_id")
 
 
-def new_ids(wh: Warehouse, table: str):
-    """Ids above every one the table holds (unique, not consecutive)."""
-    top = wh.read(table).agg(F.max("id")).first()[0] if wh.exists(table) else None
-    return F.monotonically_increasing_id() + F.lit((top or 0) + 1)
+def write_all(wh: Warehouse, tables: dict[str, DataFrame]) -> dict[str, str]:
+    return {name: wh.write(name, rows) for name, rows in tables.items()}
 
 
 @dataclass
@@ -97,14 +71,15 @@ def rate_batch(spark: SparkSession, responses: DataFrame, as_of: datetime,
     """
     rates = responses.where(F.col("source") == P.FX_SOURCE)
     good, failed = P.scan_payloads(rates)
-    decoded = P.decode_fx(spark, good)
-    decoded = decoded.select("response_id", "request_key", "v", "rates_v", "rates",
+    decoded = P.decode_fx(spark, good, is_spread=materialize)
+    decoded = decoded.select("response_id", "fetched_at", "request_key", "v", "rates_v", "rates",
                              P.fx_violations(decoded).alias("violations"))
     if materialize:
         decoded = decoded.checkpoint(eager=True)
-    invalid = decoded.where(F.size("violations") > 0).select("response_id", "request_key", "violations")
+    invalid = decoded.where(F.size("violations") > 0).select(
+        "response_id", "fetched_at", "request_key", "violations")
     valid = decoded.where(F.size("violations") == 0)
-    rows = conform.with_reasons(P.explode_rates(valid, as_of), conform.fx_quote_rules())
+    rows = conform.with_reasons(P.explode_rates(valid, as_of, keep=("fetched_at",)), conform.fx_quote_rules())
     rows = rows.withColumn("rate", F.col("rate_wide").try_cast("decimal(20,8)")).drop("rate_wide")
     if materialize:
         rows = rows.checkpoint(eager=True)
@@ -112,32 +87,35 @@ def rate_batch(spark: SparkSession, responses: DataFrame, as_of: datetime,
     return RateBatch(
         failed=failed.select("response_id", "request_key", "http_status", "fetched_at"),
         invalid=invalid,
-        rejected=rejected.select("response_id", "base_currency", "target_currency", "rate", "reasons"),
+        rejected=rejected.select("response_id", "fetched_at", "base_currency", "target_currency", "rate", "reasons"),
         accepted=accepted.select(*FX_ROW_COLUMNS),
     )
 
 
-def ingest_rates(spark: SparkSession, wh: Warehouse, as_of: datetime,
-                 source_label: str = schemas.FX_SOURCE_LABEL) -> DataFrame:
-    """Run the rate ingest and return the rows it staged (read back from staging)."""
-    key = batch_key(as_of)
-    complete_log(spark, wh, "fx_ingest_log", "fx_staging_batches",
-                 ["failed_fetches", "invalid_payloads", "rejected_quotes"], key)
-    responses = unseen(spark, wh, wh.read("api_responses"), "fx_ingest_log", key)
-    batch = rate_batch(spark, responses, as_of, materialize=True)
-    write_partition(batch.failed, wh.table_dir("failed_fetches"), key)
-    write_partition(batch.invalid, wh.table_dir("invalid_payloads"), key)
-    write_partition(batch.rejected, wh.table_dir("rejected_quotes"), key)
-    staged = batch.accepted.select(
-        new_ids(wh, "fx_staging").alias("id"), *FX_ROW_COLUMNS,
-        F.lit(source_label).alias("source"), ts_literal(as_of).alias("loaded_at"))
-    # the staged rows keep response_id for lineage; readers of rate staging see
-    # the declared columns (see Warehouse.read)
-    write_partition(staged, wh.table_dir("fx_staging_batches"), key)
-    write_partition(responses.where(F.col("source") == P.FX_SOURCE).select("response_id"),
-                    wh.table_dir("fx_ingest_log"), key)
-    snapshot_tables(spark, [("staging", "fx_staging")], wh, as_of)
-    return read_batch(staged, wh.table_dir("fx_staging_batches"), key).select(*FX_ROW_COLUMNS)
+def rate_outputs(wh: Warehouse, responses: DataFrame, batch: RateBatch, as_of: datetime,
+                 source_label: str) -> dict[str, DataFrame]:
+    """The rows one rate ingest adds, by table.
+
+    Staged rows keep ``response_id`` for lineage; readers of rate staging see its declared columns.
+    """
+    return {
+        "failed_fetches": batch.failed, "invalid_payloads": batch.invalid, "rejected_quotes": batch.rejected,
+        "fx_staging": batch.accepted.select(wh.new_ids("fx_staging").alias("id"), *FX_ROW_COLUMNS,
+                                            F.lit(source_label).alias("source"), ts_literal(as_of).alias("loaded_at")),
+        "fx_ingest_log": responses.select("response_id")}
+
+
+def ingest_rates(spark: SparkSession, wh: Warehouse, as_of: datetime, source_label: str = schemas.FX_SOURCE_LABEL,
+                 landings: tuple[str, ...] = ("api_responses",)) -> DataFrame:
+    """Run the rate ingest over the tables of landed responses and return the rows it staged."""
+    with logged_run(wh, RATE_INGEST, as_of):
+        landed = union_all([wh.read(name) for name in landings])
+        responses = unseen(wh, landed, P.FX_SOURCE, "fx_ingest_log")
+        batch = rate_batch(spark, responses, as_of, materialize=True)
+        folders = write_all(wh, rate_outputs(wh, responses, batch, as_of, source_label))
+        wh.commit(folders)
+        snapshot_tables(spark, [("staging", "fx_staging")], wh, as_of)
+    return spark.read.schema(batch.accepted.schema).parquet(folders["fx_staging"]).select(*FX_ROW_COLUMNS)
 
 
 @dataclass
@@ -168,7 +146,7 @@ def indicator_batch(spark: SparkSession, responses: DataFrame, materialize: bool
     """
     pages_all = responses.where(F.col("source") == P.INDICATOR_SOURCE)
     good, failed = P.scan_payloads(pages_all)
-    pages = P.decode_pages(spark, pages_all).select(
+    pages = P.decode_pages(spark, pages_all, is_spread=materialize).select(
         "response_id", "batch_id", "request_key", "page", "http_status", "meta", "records")
     if materialize:
         pages = pages.checkpoint(eager=True)
@@ -191,30 +169,27 @@ def indicator_batch(spark: SparkSession, responses: DataFrame, materialize: bool
 def ingest_indicators(spark: SparkSession, wh: Warehouse, as_of: datetime,
                       source_label: str = schemas.INDICATOR_SOURCE_LABEL) -> DataFrame:
     """Run the indicator ingest and return the rows it staged."""
-    key = batch_key(as_of)
-    absent = [row[0] for row in missing_countries(spark, wh, schemas.COUNTRIES).collect()]
-    if absent:
-        log.warning("requested countries missing from the catalogue: %s", ", ".join(sorted(absent)))
-    complete_log(spark, wh, "indicator_ingest_log", "indicator_staging_batches",
-                 ["failed_pages", "indicator_violations", "rejected_observations"], key)
-    responses = unseen(spark, wh, wh.read("api_responses"), "indicator_ingest_log", key)
-    batch = indicator_batch(spark, responses, materialize=True)
-    write_partition(batch.failed, wh.table_dir("failed_pages"), key)
-    write_partition(batch.landed, wh.table_dir("landed_pages"), key)
-    landed = spark.read.schema(batch.landed.schema).parquet(wh.table_dir("landed_pages"))
-    write_partition(P.pending_pages(landed), wh.table_dir("pending_pages"), key)
-    write_partition(batch.violations, wh.table_dir("indicator_violations"), key)
-    write_partition(batch.verdict, wh.table_dir("indicator_batch_verdicts"), key)
-    write_partition(batch.rejected, wh.table_dir("rejected_observations"), key)
-    staged = batch.accepted.select(
-        new_ids(wh, "indicator_staging").alias("id"), *INDICATOR_ROW_COLUMNS,
-        ts_literal(as_of).alias("extraction_timestamp"), F.lit(source_label).alias("source"),
-        ts_literal(as_of).alias("loaded_at"))
-    write_partition(staged, wh.table_dir("indicator_staging_batches"), key)
-    write_partition(responses.where(F.col("source") == P.INDICATOR_SOURCE).select("response_id"),
-                    wh.table_dir("indicator_ingest_log"), key)
-    snapshot_tables(spark, [("staging", "indicator_staging")], wh, as_of)
-    return read_batch(staged, wh.table_dir("indicator_staging_batches"), key).select(*INDICATOR_ROW_COLUMNS)
+    with logged_run(wh, INDICATOR_INGEST, as_of):
+        absent = [row[0] for row in missing_countries(spark, wh, schemas.COUNTRIES).collect()]
+        if absent:
+            log.warning("requested countries missing from the catalogue: %s", ", ".join(sorted(absent)))
+        responses = unseen(wh, wh.read("api_responses"), P.INDICATOR_SOURCE, "indicator_ingest_log")
+        batch = indicator_batch(spark, responses, materialize=True)
+        landed = wh.read_or_empty("landed_pages").unionByName(batch.landed)
+        pending = wh.paths("pending_pages")
+        folders = write_all(wh, {
+            "failed_pages": batch.failed, "landed_pages": batch.landed, "pending_pages": P.pending_pages(landed),
+            "indicator_violations": batch.violations, "indicator_batch_verdicts": batch.verdict,
+            "rejected_observations": batch.rejected,
+            "indicator_staging": batch.accepted.select(
+                wh.new_ids("indicator_staging").alias("id"), *INDICATOR_ROW_COLUMNS,
+                ts_literal(as_of).alias("extraction_timestamp"), F.lit(source_label).alias("source"),
+                ts_literal(as_of).alias("loaded_at")),
+            "indicator_ingest_log": responses.select("response_id")})
+        wh.commit(folders, replaced={"pending_pages": pending})
+        snapshot_tables(spark, [("staging", "indicator_staging")], wh, as_of)
+    return (spark.read.schema(batch.accepted.schema).parquet(folders["indicator_staging"])
+            .select(*INDICATOR_ROW_COLUMNS))
 
 
 def catalog_countries(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -231,27 +206,22 @@ def missing_countries(spark: SparkSession, wh: Warehouse, requested: list[str])
 USER_COLUMNS = ["response_id", "user_id", "username", "email", "phone", "company_name"]
 
 
-def user_rows(spark: SparkSession, responses: DataFrame) -> DataFrame:
+def user_rows(spark: SparkSession, responses: DataFrame, is_spread: bool = False) -> DataFrame:
     """Flattened user elements conformed to the user-staging rules (``accepted``, ``reasons``)."""
-    users = P.flatten_users(spark, P.usable(responses, P.USERS_SOURCE))
+    users = P.flatten_users(spark, P.usable(responses, P.USERS_SOURCE), is_spread)
     return conform.with_reasons(users, conform.user_rules())
 
 
 def ingest_users(spark: SparkSession, wh: Warehouse, as_of: datetime) -> DataFrame:
     """Run the user ingest and return the rows it staged."""
-    key = batch_key(as_of)
-    complete_log(spark, wh, "users_ingest_log", "users_staging", ["rejected_users"], key)
-    responses = unseen(spark, wh, wh.read("api_responses"), "users_ingest_log", key)
-    rows = user_rows(spark, responses)
-    accepted, rejected = conform.split(rows)
-    write_partition(rejected.select("response_id", "element_index", "raw_json", "reasons"),
-                    wh.table_dir("rejected_users"), key)
-    staged = accepted.select(new_ids(wh, "users_staging").alias("id"), *USER_COLUMNS, F.col("raw_json").alias("raw_response"),
-                             ts_literal(as_of).alias("extraction_timestamp"))
-    write_partition(staged, wh.table_dir("users_staging"), key)
-    write_partition(responses.where(F.col("source") == P.USERS_SOURCE).select("response_id"),
-                    wh.table_dir("users_ingest_log"), key)
-    return read_batch(staged, wh.table_dir("users_staging"), key).select(*USER_COLUMNS)
+    responses = unseen(wh, wh.read("api_responses"), P.USERS_SOURCE, "users_ingest_log")
+    accepted, rejected = conform.split(user_rows(spark, responses, is_spread=True))
+    staged = accepted.select(wh.new_ids("users_staging").alias("id"), *USER_COLUMNS,
+                             F.col("raw_json").alias("raw_response"), ts_literal(as_of).alias("extraction_timestamp"))
+    folders = write_all(wh, {"rejected_users": rejected.select("response_id", "element_index", "raw_json", "reasons"),
+                             "users_staging": staged, "users_ingest_log": responses.select("response_id")})
+    wh.commit(folders)
+    return spark.read.schema(staged.schema).parquet(folders["users_staging"]).select(*USER_COLUMNS)
 
 
 def measure(spark: SparkSession, tables: dict[str, str], wh: Warehouse, as_of: datetime) -> list[Row]:
@@ -268,12 +238,12 @@ def measure(spark: SparkSession, tables: dict[str, str], wh: Warehouse, as_of: d
 
 
 def snapshot_tables(spark: SparkSession, tables: list[tuple[str, str]], wh: Warehouse, as_of: datetime) -> DataFrame:
-    """Append one statistics row per (layer, table) to the statistics log.
+    """Append one statistics row per (layer, table) to the table statistics and return them.
 
     Tables that are missing or cannot be read are skipped.
     """
     present = {t: layer for layer, t in tables if wh.exists(t)}
     columns = "schema_name string, table_name string, row_count bigint, table_size_bytes bigint, recorded_at timestamp"
     rows = spark.createDataFrame(measure(spark, present, wh, as_of) if present else [], columns)
-    rows.write.mode("append").parquet(wh.table_dir("table_stats_log"))
+    wh.append("table_stats", rows)
     return rows

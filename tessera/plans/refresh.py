@@ -1,12 +1,11 @@
 """Staging to production: rates, indicators and derived metrics, then a catalogue snapshot.
 
-Each step computes its source from staging, merges it into the live version
-of its production table and publishes the result as version ``asof-<time>``.
-The counts of each step are observed during its write and logged. Rerunning
-with the same ``as_of`` and steps resumes a run that stopped: a step whose result
-is already logged is skipped, and a step that published but did not log is simply
-redone, which is harmless because every step is idempotent for a fixed ``as_of``.
-After a finished run the same call starts a new one, which inserts nothing.
+Each step computes its source from staging, merges it into its production table and
+replaces the table. Stored records keep their ids; inserted ones get new ids. The
+counts of a step are observed during its write and logged in the same commit as the
+table. Rerunning with the same ``as_of`` and steps resumes a run that stopped: steps
+already logged are skipped. After a finished run the same call starts a new one, which
+inserts nothing.
 """
 
 from __future__ import annotations
@@ -25,9 +24,8 @@ from tessera.operators.latest import latest_quotes_per_day
 from tessera.operators.metrics import gdp_per_capita
 from tessera.operators.pivot import indicator_pivot
 from tessera.operators.validate import recent_row_count
-from tessera.plans.ingest import batch_key, snapshot_tables
-from tessera.sinks import storage
-from tessera.sinks.tables import publish
+from tessera.plans.ingest import snapshot_tables
+from tessera.plans.runs import REFRESH, logged_run
 from tessera.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,15 +35,15 @@ INDICATOR_COLUMNS = ["country_code", "year", "country_name", *U.INDICATOR_MEASUR
 METRIC_COLUMNS = ["metric_name", "metric_value", "calculated_at", "source_tables"]
 RESULT_SCHEMA = "table_name string, rows_source bigint, rows_inserted bigint, rows_updated bigint, rows_after bigint"
 RESULT_COLUMNS = ["table_name", "rows_source", "rows_inserted", "rows_updated", "rows_after"]
-LOG_SCHEMA = f"{RESULT_SCHEMA}, steps string, run_number int, ingest_batch string"
 
 
-def publish_counted(merged: DataFrame, table_dir: str, version: str, table: str,
+def publish_counted(wh: Warehouse, table: str, merged: DataFrame, before: list[str], run: dict | None,
                     source_obs: Observation | None = None) -> dict:
-    """Publish a merged table (with ``_action``) and return its counts, observed during the write.
+    """Replace the folders ``before`` of a table by its merged rows (with ``_action``) and return the counts.
 
-    ``source_obs`` (observing ``rows_source`` on the merge source) is needed when
-    some source rows are ignored rather than inserted or updated.
+    The counts are observed during the write. ``source_obs`` (observing ``rows_source`` on
+    the merge source) is needed when some source rows are ignored rather than inserted or
+    updated. The step is logged under ``run``, if given.
     """
     obs = Observation(f"merge_{table}")
     observed = merged.observe(
@@ -53,13 +51,15 @@ def publish_counted(merged: DataFrame, table_dir: str, version: str, table: str,
         F.count_if(F.col("_action") == "insert").alias("rows_inserted"),
         F.count_if(F.col("_action") == "update").alias("rows_updated"),
         F.count(F.lit(1)).alias("rows_after"))
-    publish(observed.drop("_action"), table_dir, version=version)
-    got = obs.get
-    n_source = (int(source_obs.get["rows_source"]) if source_obs is not None
-                else int(got["rows_inserted"]) + int(got["rows_updated"]))
-    return {"table_name": table, "rows_inserted": int(got["rows_inserted"]),
-            "rows_updated": int(got["rows_updated"]), "rows_after": int(got["rows_after"]),
-            "rows_source": n_source}
+    folders = {table: wh.write(table, observed.drop("_action"))}
+    got = {name: int(n) for name, n in obs.get.items()}
+    n_source = int(source_obs.get["rows_source"]) if source_obs else got["rows_inserted"] + got["rows_updated"]
+    result = {"table_name": table, "rows_source": n_source, **got}
+    if run:
+        folders["refresh_log"] = wh.write("refresh_log", wh.spark.createDataFrame(
+            [{**result, **run}], schemas.REFRESH_LOG))
+    wh.commit(folders, replaced={table: before})
+    return result
 
 
 def staged_source(df: DataFrame, keys: list[str], check_unique: bool = True) -> DataFrame:
@@ -70,22 +70,23 @@ def staged_source(df: DataFrame, keys: list[str], check_unique: bool = True) ->
     return df
 
 
-def refresh_rates(wh: Warehouse, as_of: datetime, version: str) -> dict:
+def refresh_rates(wh: Warehouse, as_of: datetime, run: dict | None = None) -> dict:
     source = staged_source(latest_quotes_per_day(wh.read("fx_staging"), as_of),
                            ["base_currency", "target_currency", "effective_date"])
-    target = wh.read("fx_daily").select(*FX_COLUMNS)
-    merged = U.fx_upsert(target, source, as_of)
-    return publish_counted(merged, wh.table_dir("fx_daily"), version, "fx_daily")
+    before = wh.paths("fx_daily")
+    merged = U.fx_upsert(wh.read_folders("fx_daily", before), source, as_of, wh.new_ids("fx_daily"))
+    return publish_counted(wh, "fx_daily", merged, before, run)
 
 
-def refresh_indicators(wh: Warehouse, as_of: datetime, version: str) -> dict:
+def refresh_indicators(wh: Warehouse, as_of: datetime, run: dict | None = None) -> dict:
     source = staged_source(indicator_pivot(wh.read("indicator_staging")), ["country_code", "year"])
-    target = wh.read("country_indicators").select(*INDICATOR_COLUMNS)
-    merged = U.indicator_upsert(target, source, as_of)
-    return publish_counted(merged, wh.table_dir("country_indicators"), version, "country_indicators")
+    before = wh.paths("country_indicators")
+    merged = U.indicator_upsert(wh.read_folders("country_indicators", before), source, as_of,
+                                wh.new_ids("country_indicators"))
+    return publish_counted(wh, "country_indicators", merged, before, run)
 
 
-def refresh_metrics(wh: Warehouse, as_of: datetime, version: str, keyed: bool = True) -> dict:
+def refresh_metrics(wh: Warehouse, as_of: datetime, run: dict | None = None, keyed: bool = True) -> dict:
     """Derived metrics from the (already upserted) production indicators.
 
     With ``keyed`` a metric whose name is stored already is skipped (insert or
@@ -94,15 +95,15 @@ def refresh_metrics(wh: Warehouse, as_of: datetime, version: str, keyed: bool =
     source_obs = Observation("metrics_source")
     source = gdp_per_capita(wh.read("country_indicators")).observe(
         source_obs, F.count(F.lit(1)).alias("rows_source"))
-    target = wh.read("derived_metrics").select(*METRIC_COLUMNS)
-    stamp = {"calculated_at": ts_literal(as_of)}
+    before = wh.paths("derived_metrics")
+    target, columns = wh.read_folders("derived_metrics", before), ["id", *METRIC_COLUMNS]
+    stamp = {"id": wh.new_ids("derived_metrics"), "calculated_at": ts_literal(as_of)}
     if keyed:
-        merged = U.insert_ignore(target, source, "metric_name", stamp, METRIC_COLUMNS)
+        merged = U.insert_ignore(target, source, "metric_name", stamp, columns)
     else:
         merged = (target.withColumn("_action", F.lit("keep"))
-                  .unionByName(source.withColumn("calculated_at", ts_literal(as_of))
-                               .select(*METRIC_COLUMNS, F.lit("insert").alias("_action"))))
-    return publish_counted(merged, wh.table_dir("derived_metrics"), version, "derived_metrics", source_obs)
+                  .unionByName(source.withColumns(stamp).select(*columns, F.lit("insert").alias("_action"))))
+    return publish_counted(wh, "derived_metrics", merged, before, run, source_obs)
 
 
 STEPS = {"fx_daily": refresh_rates, "country_indicators": refresh_indicators,
@@ -144,46 +145,31 @@ def warehouse_refresh(spark: SparkSession, wh: Warehouse, as_of: datetime,
     upsert they read. The statistics snapshot of staging and production is
     taken even when a step fails.
     """
-    key = batch_key(as_of)
-    version = f"asof-{key}"
-    log_dir = wh.table_dir("refresh_log")
     selected = [name for name in STEPS if steps is None or name in steps]
-    logged = []
-    if storage.exists(spark, log_dir):
-        logged = (spark.read.schema(LOG_SCHEMA).parquet(log_dir)
-                  .where((F.col("ingest_batch") == key) & (F.col("steps") == ",".join(selected))).collect())
+    logged = (wh.read_or_empty("refresh_log")
+              .where((F.col("run_as_of") == ts_literal(as_of)) & (F.col("steps") == ",".join(selected))).collect())
     # The latest run is finished once it has logged every step; then this is the next one.
     run_number = max((row["run_number"] for row in logged), default=1)
     results = {row["table_name"]: {k: row[k] for k in RESULT_COLUMNS} for row in logged
                if row["run_number"] == run_number}
     if len(results) == len(selected):
         run_number, results = run_number + 1, {}
-    pending = [name for name in selected if name not in results]
-
-    def run(name: str) -> dict:
-        return STEPS[name](wh, as_of, version)
-
-    def record(name: str, result: dict) -> None:
-        # one writer at a time: concurrent appends to one folder would share its _temporary
-        row = {**result, "steps": ",".join(selected), "run_number": run_number, "ingest_batch": key}
-        spark.createDataFrame([row], LOG_SCHEMA).write.mode("append").partitionBy("ingest_batch").parquet(log_dir)
-        results[name] = result
-
-    try:
-        freshness_warnings(wh, as_of, selected)
-        branches = [name for name in pending if name != "derived_metrics"]
-        if branches:
-            with ThreadPoolExecutor(max_workers=len(branches)) as pool:
-                futures = {name: pool.submit(run, name) for name in branches}
-            # a finished branch is recorded even if the other one failed
-            for name in branches:
-                if futures[name].exception() is None:
-                    record(name, futures[name].result())
-            for name in branches:
-                futures[name].result()
-        if "derived_metrics" in pending:
-            record("derived_metrics", run("derived_metrics"))
-    finally:
-        tables = [("staging", t) for t in ("fx_staging", "indicator_staging")] + [("production", t) for t in STEPS]
-        snapshot_tables(spark, tables, wh, as_of)
+    run = {"steps": ",".join(selected), "run_number": run_number, "run_as_of": instant(as_of)}
+
+    def step(name: str) -> None:
+        results[name] = STEPS[name](wh, as_of, run)
+
+    with logged_run(wh, REFRESH, as_of):
+        try:
+            freshness_warnings(wh, as_of, selected)
+            branches = [name for name in selected if name not in results and name != "derived_metrics"]
+            if branches:
+                with ThreadPoolExecutor(max_workers=len(branches)) as pool:
+                    for future in [pool.submit(step, name) for name in branches]:
+                        future.result()
+            if "derived_metrics" in selected and "derived_metrics" not in results:
+                step("derived_metrics")
+        finally:
+            tables = [("staging", t) for t in ("fx_staging", "indicator_staging")] + [("production", t) for t in STEPS]
+            snapshot_tables(spark, tables, wh, as_of)
     return spark.createDataFrame([results[name] for name in selected if name in results], RESULT_SCHEMA)

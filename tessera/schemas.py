@@ -42,6 +42,16 @@ COUNTRY_INDICATORS = _schema(("id", L), ("country_code", S), ("country_name", S)
 DERIVED_METRICS = _schema(("id", L), ("metric_name", S), ("metric_value", DecimalType(20, 4)),
                           ("calculated_at", TS), ("source_tables", ArrayType(S)))
 
+# What the rate ingest sets aside, with the time of the fetch it came from.
+FAILED_FETCHES = _schema(("response_id", L), ("request_key", S), ("http_status", I), ("fetched_at", TS))
+INVALID_PAYLOADS = _schema(("response_id", L), ("fetched_at", TS), ("request_key", S), ("violations", ArrayType(S)))
+REJECTED_QUOTES = _schema(("response_id", L), ("fetched_at", TS), ("base_currency", S), ("target_currency", S),
+                          ("rate", DecimalType(20, 8)), ("reasons", ArrayType(S)))
+INGEST_LOG = _schema(("response_id", L))
+LANDED_PAGES = _schema(("batch_id", L), ("request_key", S), ("page", I), ("pages", I))
+REFRESH_LOG = _schema(("table_name", S), ("rows_source", L), ("rows_inserted", L), ("rows_updated", L),
+                      ("rows_after", L), ("steps", S), ("run_number", I), ("run_as_of", TS))
+
 TABLES: dict[str, StructType] = {
     "api_responses": API_RESPONSES,
     "fx_staging": FX_STAGING,
@@ -55,6 +65,15 @@ TABLES: dict[str, StructType] = {
     "table_stats": TABLE_STATS,
     "quality_checks": QUALITY_CHECKS,
     "dag_schedules": DAG_SCHEDULES,
+    "mirror_responses": API_RESPONSES,
+    "failed_fetches": FAILED_FETCHES,
+    "invalid_payloads": INVALID_PAYLOADS,
+    "rejected_quotes": REJECTED_QUOTES,
+    "fx_ingest_log": INGEST_LOG,
+    "indicator_ingest_log": INGEST_LOG,
+    "users_ingest_log": INGEST_LOG,
+    "landed_pages": LANDED_PAGES,
+    "refresh_log": REFRESH_LOG,
 }
 
 # The ten warehouse tables and the layer each belongs to.

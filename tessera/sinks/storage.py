@@ -6,6 +6,8 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -47,13 +49,13 @@ def write_new_text(spark: SparkSession, path: str, content: str) -> None:
     """
     fs, p = _fs(spark, path)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp")
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex[:8]}.tmp")
     out = fs.create(tmp, False)
     try:
         out.write(bytearray(content.encode("utf-8")))
     finally:
         out.close()
-    if not fs.rename(tmp, p):
+    if fs.exists(p) or not fs.rename(tmp, p):
         raise RuntimeError(f"could not publish {path}")
 
 

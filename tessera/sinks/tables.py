@@ -1,13 +1,11 @@
-"""Versioned publication of warehouse tables, write modes and counted appends.
+"""Versioned publication of single tables kept by streams, and write modes.
 
 A published table is a folder holding one sub-folder per version and small
 pointer files ``_CURRENT-<time>-<id>``, each naming a version; the newest
 pointer names the live one. A new version is written completely before its
 pointer is created, so a write that dies half-way leaves the previous version
-readable, and nothing is ever deleted to publish. Production tables
-are bounded by their keys (currency pairs x days, countries x years), so a
-copy-on-write version per refresh stays cheap while staging grows without
-limit and is appended to instead.
+readable, and nothing is ever deleted to publish. Warehouse tables are written through
+:class:`tessera.sources.tables.Warehouse` instead.
 """
 
 from __future__ import annotations
@@ -15,8 +13,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tessera.sinks import storage
 
@@ -63,17 +60,3 @@ def write_with_mode(df: DataFrame, path: str, mode: str) -> None:
     if mode not in modes:
         raise ValueError(f"mode must be one of {sorted(modes)}, not {mode!r}")
     df.write.mode(modes[mode]).parquet(path)
-
-
-def append_counted(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Append rows to a table folder and return how many were written.
-
-    The count is observed during the write itself, so the batch is computed once.
-    """
-    obs = Observation("appended")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return int(obs.get["rows"])

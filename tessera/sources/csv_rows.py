@@ -1,7 +1,7 @@
 """Arbitrary CSV files as staged rows: file name, row number, the row as JSON, source, load time.
 
-Row numbers restart at 1 in every file. Spark may split a large file across
-tasks, and CSV has no row-index metadata column, so each row's position is
+Cells may be quoted in the usual way: a quoted cell may hold commas, doubled quotes and
+line breaks. Row numbers restart at 1 in every file. A task may read several files, and CSV has no row-index metadata column, so each row's position is
 rebuilt from its file block and its id inside the task that read it: the
 rows of one block are contiguous in one task, so ``position in block`` is the
 distance from the block's smallest id, and a per-file running total of block
@@ -39,6 +39,7 @@ def files_by_header(spark: SparkSession, path: str) -> list[str | list[str]]:
 def parse_rows(spark: SparkSession, files: str | list[str]) -> DataFrame:
     """The data lines of files with one header, as JSON, with the file block and place they come from."""
     raw = (spark.read.option("header", True).option("inferSchema", False)
+           .option("quote", '"').option("escape", '"').option("multiLine", True)
            .option("mode", "PERMISSIVE").csv(files))
     row = F.struct(*[F.col(f"`{c}`") for c in raw.columns])
     return raw.select(

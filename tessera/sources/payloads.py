@@ -71,15 +71,16 @@ def usable(responses: DataFrame, source: str) -> DataFrame:
 
 # ---------------------------------------------------------------- exchange rates
 
-def decode_fx(spark: SparkSession, responses: DataFrame) -> DataFrame:
-    """Parse rate payload bodies.
+def decode_fx(spark: SparkSession, responses: DataFrame, is_spread: bool = False) -> DataFrame:
+    """Parse rate payload bodies (``is_spread``: they are dealt over the cluster already).
 
     Adds ``v`` (the body as VARIANT, NULL when malformed), ``parsed`` (the body
     is one complete JSON object), ``rates_v`` (the rates value) and ``rates``
     (the rates object as a map; a key repeated in the object keeps its last value).
     """
     with J.last_key_wins(spark):
-        df = spread(responses).withColumn("v", J.parse(F.col("body")))
+        df = responses if is_spread else spread(responses)
+        df = df.withColumn("v", J.parse(F.col("body")))
         df = df.withColumn("parsed", J.is_object(F.col("v")))
         df = df.withColumn("rates_v", F.when(F.col("parsed"), J.get(F.col("v"), "$.rates")))
         df = df.withColumn(
@@ -147,14 +148,15 @@ def validate_fx(decoded: DataFrame) -> DataFrame:
             .select("response_id", (F.size("violations") == 0).alias("valid"), "violations"))
 
 
-def explode_rates(decoded: DataFrame, as_of: datetime) -> DataFrame:
+def explode_rates(decoded: DataFrame, as_of: datetime, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per entry of each payload's rates object.
 
     The base is the *requested* currency (``request_key``), never the payload's
     ``base_code``. ``rate_wide`` is the value as written rounded half-up to 8
     places (true is 1, false 0, anything else NULL) and ``rate_magnitude`` its
     absolute size as a double for range checks. The timestamp is the provider's
-    update time, ``as_of`` when that key is absent and NULL when it is null.
+    update time, ``as_of`` when that key is absent and NULL when it is null. ``keep``
+    names columns of the response to carry along.
     """
     t = J.get(F.col("v"), "$.time_last_update_utc")
     ts = (F.when(t.isNull(), ts_literal(as_of))
@@ -163,11 +165,11 @@ def explode_rates(decoded: DataFrame, as_of: datetime) -> DataFrame:
     # variant_explode walks the VARIANT object directly (no map is built); a NULL
     # input, used for anything that is not an object, yields no rows
     obj = F.when(J.is_object(F.col("rates_v")), F.col("rates_v"))
-    payloads = decoded.select("response_id", F.col("request_key").alias("base_currency"),
+    payloads = decoded.select("response_id", *keep, F.col("request_key").alias("base_currency"),
                               ts.alias("extraction_timestamp"), obj.alias("_obj"))
     entries = payloads.lateralJoin(
         decoded.sparkSession.tvf.variant_explode(F.col("_obj").outer())).select(
-        "response_id", "base_currency", "extraction_timestamp",
+        "response_id", *keep, "base_currency", "extraction_timestamp",
         F.col("key").alias("target_currency"), "value")
     entries = entries.withColumn("kind", J.scalar_kind(F.col("value")))
     value, number, is_bool = F.col("value"), F.col("kind") == "number", F.col("kind") == "boolean"
@@ -176,21 +178,22 @@ def explode_rates(decoded: DataFrame, as_of: datetime) -> DataFrame:
         .otherwise(J.exact_number(value, 8, number))
     magnitude = F.when(is_bool, F.when(boolean, F.lit(1.0)).otherwise(F.lit(0.0))) \
         .otherwise(F.abs(J.approx_number(value, number)))
-    return entries.select("response_id", "base_currency", "target_currency",
+    return entries.select("response_id", *keep, "base_currency", "target_currency",
                           wide.alias("rate_wide"), magnitude.alias("rate_magnitude"),
                           "extraction_timestamp")
 
 
 # ---------------------------------------------------------------- indicator pages
 
-def decode_pages(spark: SparkSession, responses: DataFrame) -> DataFrame:
-    """Parse indicator or catalogue pages shaped ``[metadata, records]``.
+def decode_pages(spark: SparkSession, responses: DataFrame, is_spread: bool = False) -> DataFrame:
+    """Parse indicator or catalogue pages shaped ``[metadata, records]`` (``is_spread`` as in :func:`decode_fx`).
 
     Adds ``v`` (the body), ``meta`` (first element when the body is an array) and
     ``records`` (the second element as an array of VARIANT, NULL unless it is an array).
     """
     with J.last_key_wins(spark):
-        df = spread(responses).withColumn("v", J.parse(F.col("body")))
+        df = responses if is_spread else spread(responses)
+        df = df.withColumn("v", J.parse(F.col("body")))
         is_arr = J.is_array(F.col("v"))
         second = J.get(F.col("v"), "$[1]")
         df = df.withColumn("meta", F.when(is_arr, J.get(F.col("v"), "$[0]")))
@@ -262,14 +265,14 @@ def catalog_codes(pages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- users
 
-def flatten_users(spark: SparkSession, responses: DataFrame) -> DataFrame:
+def flatten_users(spark: SparkSession, responses: DataFrame, is_spread: bool = False) -> DataFrame:
     """One row per object element of each user-directory array.
 
     ``user_id`` is the id only when it is an integer; contact fields are kept as
     written (NULL when absent or null); ``raw_json`` is the element as JSON text.
     """
     with J.last_key_wins(spark):
-        parsed = spread(responses).withColumn("v", J.parse(F.col("body")))
+        parsed = (responses if is_spread else spread(responses)).withColumn("v", J.parse(F.col("body")))
         arrays = parsed.where(J.is_array(F.col("v"))).select(
             "response_id",
             F.posexplode(J.get(F.col("v"), "$", "array<variant>")).alias("element_index", "e"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera import schemas
 from tessera.sinks import storage
@@ -23,12 +22,6 @@ def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write a micro-batch into partition ``stream_batch=<id>``, replacing only that partition."""
-    (df.withColumn("stream_batch", F.lit(batch_id)).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy("stream_batch").parquet(path))
-
-
 def run_to_completion(query) -> None:
     """Wait for an ``availableNow`` query and surface its failure, if any."""
     query.awaitTermination()

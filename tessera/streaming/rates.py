@@ -8,27 +8,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.latest import quotes_by_day
-from tessera.plans.ingest import FX_ROW_COLUMNS, rate_batch
+from tessera.plans.ingest import rate_batch, rate_outputs
+from tessera.schemas import FX_SOURCE_LABEL
+from tessera.session import use_shared_checkpoints
 from tessera.sinks import storage
-from tessera.streaming.common import run_to_completion, table_stream, write_batch_partition
+from tessera.sources.payloads import FX_SOURCE
+from tessera.sources.tables import Warehouse
+from tessera.streaming.common import run_to_completion, table_stream
+
+STREAM_FOLDER = "stream-"
 
 
 def ingest_rate_stream(spark: SparkSession, root: str, out: str, as_of: datetime,
                        continuous: bool = False):
-    """Ingest landed rate responses as they arrive into ``<out>/fx_staging_stream``.
+    """Append landed rate responses to the rate staging of the warehouse at ``out`` as they arrive.
 
-    Every micro-batch runs the batch ingest logic (validate, explode, conform)
-    and writes its accepted rows and its quarantined payloads under its batch
-    id, so the staged rows equal the batch ingest's whatever the batching.
-    Returns the running query when ``continuous``; otherwise processes all
-    available input and returns None.
+    Every micro-batch runs the batch ingest logic (validate, explode, conform) and commits
+    its accepted rows, what it set aside and its log together, so the staged rows equal the
+    batch ingest's whatever the batching, and a batch that a restart repeats is skipped if
+    it was committed. Returns the running query when ``continuous``; otherwise processes
+    all available input and returns None.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        result = rate_batch(batch.sparkSession, batch, as_of)
-        write_batch_partition(result.invalid, f"{out}/invalid_payloads_stream", batch_id)
-        write_batch_partition(result.rejected, f"{out}/rejected_quotes_stream", batch_id)
-        write_batch_partition(result.accepted, f"{out}/fx_staging_stream", batch_id)
+    wh = Warehouse(spark, root, out)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        label = f"{STREAM_FOLDER}{batch_id:09d}"
+        if any(path.endswith(f"/{label}") for path in wh.paths("fx_ingest_log")):
+            return
+        responses = batch.where(F.col("source") == FX_SOURCE)
+        result = rate_batch(batch.sparkSession, responses, as_of, materialize=True)
+        tables = rate_outputs(wh, responses, result, as_of, FX_SOURCE_LABEL)
+        wh.commit({name: wh.write(name, rows, label) for name, rows in tables.items()})
+
+    use_shared_checkpoints(spark)
     stream = table_stream(spark, root, "api_responses")
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/_checkpoints/fx_ingest")
     if continuous:
@@ -38,7 +50,11 @@ def ingest_rate_stream(spark: SparkSession, root: str, out: str, as_of: datetime
 
 
 def staged_stream_rows(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/fx_staging_stream").select(*FX_ROW_COLUMNS)
+    """The rows that the stream has appended to rate staging, with the responses they came from."""
+    folders = [path for path in Warehouse(spark, out).paths("fx_staging") if f"/{STREAM_FOLDER}" in path]
+    schema = "response_id bigint, base_currency string, target_currency string, rate decimal(20,8), " \
+             "extraction_timestamp timestamp"
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 DAILY_KEYS = ["base_currency", "target_currency", "effective_date"]

@@ -249,10 +249,10 @@ def test_unkeyed_metrics_append_every_run(spark):
                           schemas.COUNTRY_INDICATORS).write.parquet(f"{root}/country_indicators.parquet")
     spark.createDataFrame([], schemas.DERIVED_METRICS).write.parquet(f"{root}/derived_metrics.parquet")
     wh = Warehouse(spark, root, f"{root}/out")
-    first = refresh.refresh_metrics(wh, AS_OF, "v1", keyed=False)
-    second = refresh.refresh_metrics(wh, AS_OF, "v2", keyed=False)
+    first = refresh.refresh_metrics(wh, AS_OF, keyed=False)
+    second = refresh.refresh_metrics(wh, AS_OF, keyed=False)
     assert (first["rows_after"], second["rows_after"]) == (1, 2)
-    keyed = refresh.refresh_metrics(wh, AS_OF, "v3", keyed=True)
+    keyed = refresh.refresh_metrics(wh, AS_OF, keyed=True)
     assert (keyed["rows_inserted"], keyed["rows_after"]) == (0, 2)
 
 
@@ -272,9 +272,9 @@ def test_ingested_quotes_reach_the_refresh(spark):
     spark.createDataFrame([], schemas.FX_DAILY).write.parquet(f"{root}/fx_daily.parquet")
     wh = Warehouse(spark, root, f"{root}/out")
     assert ingest.ingest_rates(spark, wh, AS_OF).count() == 12
-    result = refresh.refresh_rates(wh, AS_OF, "v1")
+    result = refresh.refresh_rates(wh, AS_OF)
     assert (result["rows_inserted"], result["rows_after"]) == (12, 12)
-    daily = spark.read.parquet(wh.path("fx_daily"))
+    daily = wh.read("fx_daily")
     assert {r.effective_date.isoformat() for r in daily.collect()} == {"2026-02-28"}
 
 
@@ -307,5 +307,6 @@ def test_readers_of_a_root_see_versions_published_there(spark, tmp_path):
     rows = spark.createDataFrame([], schemas.TABLES["fx_daily"])
     rows.write.parquet(f"{tmp_path}/fx_daily.parquet")
     one = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields])
-    publish(one, f"{tmp_path}/fx_daily")
+    writer = Warehouse(spark, str(tmp_path), str(tmp_path))
+    writer.commit({"fx_daily": writer.write("fx_daily", one)}, {"fx_daily": writer.paths("fx_daily")})
     assert Warehouse(spark, str(tmp_path)).read("fx_daily").count() == 1

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from decimal import Decimal
 
 import pytest
 
 from tessera import schemas
 from tessera.jobs import refresh
-from tessera.plans import ingest
-from tessera.sources.tables import Warehouse
+from tessera.jobs.ingest import append_rate_batch
+from tessera.plans import ingest, runs
+from tessera.plans import refresh as plans_refresh
+from tessera.sources.tables import ChangedTableError, Warehouse
 
 DAY = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 NEXT = DAY + dt.timedelta(days=1)
@@ -44,31 +47,35 @@ def land(spark, tmp_path):
     (ingest.ingest_rates, rates, "fx_staging", "fx_ingest_log", 12),
     (ingest.ingest_indicators, lambda k: page(k, k), "indicator_staging", "indicator_ingest_log", 1),
     (ingest.ingest_users, users, "users_staging", "users_ingest_log", 1)])
-def test_no_response_is_staged_twice_after_a_stop_before_the_log(spark, land, monkeypatch, run, make, table, log, each):
-    write = ingest.write_partition
+def test_a_stopped_ingest_changes_nothing_and_the_next_one_takes_its_responses(
+        spark, land, monkeypatch, run, make, table, log, each):
+    write = Warehouse.write
 
-    def stop_at_log(df, path, key):
-        if path.endswith(log):
+    def stop_at_log(self, name, *args):
+        if name == log:
             raise RuntimeError("stopped")
-        write(df, path, key)
+        return write(self, name, *args)
 
     wh = land(make(1))
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(ingest, "write_partition", stop_at_log)
+        patch.setattr(Warehouse, "write", stop_at_log)
         run(spark, wh, DAY)
+    assert not wh.exists(table)
     land(make(2))
-    assert [r.response_id for r in run(spark, wh, NEXT).select("response_id").distinct().collect()] == [2]
+    assert {r.response_id for r in run(spark, wh, NEXT).collect()} == {1, 2}
+    land(make(3))
+    assert {r.response_id for r in run(spark, wh, NEXT).collect()} == {3}
     staged = wh.read(table)
-    assert staged.count() == staged.select("id").distinct().count() == 2 * each
+    assert staged.count() == staged.select("id").distinct().count() == 3 * each
 
 
 def test_pending_pages_count_those_landed_on_earlier_days(spark, land):
     wh = land(page(1, 1))
     ingest.ingest_indicators(spark, wh, DAY)
+    assert sorted(r.page for r in wh.read("pending_pages").collect()) == [2, 3]
     land(page(2, 2))
     ingest.ingest_indicators(spark, wh, NEXT)
-    pending = spark.read.parquet(wh.table_dir("pending_pages")).where(f"ingest_batch = '{ingest.batch_key(NEXT)}'")
-    assert [r.page for r in pending.collect()] == [3]
+    assert [r.page for r in wh.read("pending_pages").collect()] == [3]
 
 
 def test_first_ingest_without_accepted_rows_and_snapshot_of_all_staging(spark, land):
@@ -76,9 +83,9 @@ def test_first_ingest_without_accepted_rows_and_snapshot_of_all_staging(spark, l
     assert ingest.ingest_rates(spark, wh, DAY).count() == 0
     land(rates(2))
     ingest.ingest_rates(spark, wh, NEXT)
-    stats = spark.read.parquet(wh.table_dir("table_stats_log")).where("table_name = 'fx_staging'")
-    assert sorted(r.row_count for r in stats.collect()) == [0, 12]
-    assert wh.read("table_stats").count() == 2
+    stats = wh.read("table_stats")
+    assert sorted(r.row_count for r in stats.where("table_name = 'fx_staging'").collect()) == [0, 12]
+    assert stats.count() == stats.select("id").distinct().count() == 2
 
 
 def test_unreadable_table_is_left_out_of_the_snapshot(spark, land, tmp_path):
@@ -100,3 +107,47 @@ def test_second_refresh_inserts_nothing_and_reads_only_its_tables(spark, tmp_pat
     run = lambda: refresh.warehouse_refresh(spark, root, DAY, out=f"{root}/out", steps=["derived_metrics"]).first()
     assert tuple(run()) == ("derived_metrics", 1, 0, 1)
     assert tuple(run()) == ("derived_metrics", 0, 0, 1)
+
+
+def test_appends_add_only_their_rows_after_an_ingest_in_place(spark, land, tmp_path):
+    land(rates(1))
+    root = str(tmp_path)
+    ingest.ingest_rates(spark, Warehouse(spark, root, root), DAY)
+    table = append_rate_batch(spark, root, DAY)
+    assert table.count() == table.select("id").distinct().count() == 24
+    assert Warehouse(spark, root).read("fx_staging").count() == 12
+
+
+def test_stored_records_keep_their_ids(spark, tmp_path):
+    root = str(tmp_path)
+    quotes = [(1, "USD", "EUR", 2.0, DAY), (2, "USD", "JPY", 3.0, DAY)]
+    spark.createDataFrame(quotes, "id long, base_currency string, target_currency string, r double, "
+                          "extraction_timestamp timestamp").selectExpr(
+        "*", "cast(r as decimal(20,8)) rate").drop("r").write.parquet(f"{root}/fx_staging.parquet")
+    stored = [(70, "USD", "EUR", Decimal(1), DAY.date(), DAY), (90, "EUR", "USD", Decimal(1), DAY.date(), DAY)]
+    spark.createDataFrame(stored, schemas.FX_DAILY).write.parquet(f"{root}/fx_daily.parquet")
+    wh = Warehouse(spark, root, root)
+    for _ in range(2):
+        plans_refresh.refresh_rates(wh, DAY + dt.timedelta(hours=1))
+        ids = {(r.base_currency, r.target_currency): r.id for r in wh.read("fx_daily").collect()}
+        assert len(ids) == 3 and ids["USD", "EUR"] == 70 and ids["EUR", "USD"] == 90 and ids["USD", "JPY"] > 90
+
+
+def test_a_second_replacement_of_what_was_read_is_refused(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path), str(tmp_path))
+    wh.commit({"numbers": wh.write("numbers", spark.range(3))})
+    read = wh.paths("numbers")
+    wh.commit({"numbers": wh.write("numbers", spark.range(2))})            # an append meanwhile
+    wh.commit({"numbers": wh.write("numbers", spark.range(1))}, {"numbers": read})
+    assert wh.read("numbers").count() == 3
+    with pytest.raises(ChangedTableError):
+        wh.commit({"numbers": wh.write("numbers", spark.range(1))}, {"numbers": read})
+
+
+def test_runs_are_logged_as_success_or_failed(spark, land):
+    wh = land(rates(1))
+    ingest.ingest_rates(spark, wh, DAY)
+    with pytest.raises(ZeroDivisionError), runs.logged_run(wh, "other_job", NEXT):
+        1 / 0
+    got = [(r.dag_id, r.state, r.recorded_at.day) for r in wh.read("pipeline_runs").orderBy("id").collect()]
+    assert got == [("fx_rates_extract", "success", 1), ("other_job", "failed", 2)]
