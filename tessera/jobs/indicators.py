@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera import schemas
 from tessera.jobs import DEFAULT_AS_OF, open_warehouse
-from tessera.operators import filters, metrics, pivot, reports, upsert, validate
+from tessera.operators import filters, metrics, pivot, reports, series, upsert, validate
 from tessera.plans import refresh, replay
 
 STAGING_COLUMNS = ["id", "country_code", "country_name", "indicator_code", "indicator_name", "year",
@@ -104,6 +104,16 @@ def missing_required_fields(spark: SparkSession, root: str,
     return validate.required_fields(wh.read("indicator_staging"), "id", fields or REQUIRED_FIELDS)
 
 
+def country_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly growth of GDP, population and GDP per capita per country."""
+    return series.country_growth(open_warehouse(spark, root).read("country_indicators"))
+
+
+def value_vintages(spark: SparkSession, root: str) -> DataFrame:
+    """Every revision of each staged indicator value, with the period in which it was current."""
+    return series.value_vintages(open_warehouse(spark, root).read("indicator_staging"))
+
+
 # Span of the weekly replay: 13 runs, 7 days apart, from the first run time.
 WEEKLY_FIRST_RUN = datetime(2025, 12, 8, tzinfo=timezone.utc)
 WEEKLY_RUNS = 13

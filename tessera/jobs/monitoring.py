@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera import schemas
 from tessera.jobs import DEFAULT_AS_OF, open_warehouse
-from tessera.operators import checks, validate
+from tessera.operators import checks, operations, series, validate
 from tessera.operators.catalog import union_all
 from tessera.plans import monitoring
 
@@ -74,6 +74,32 @@ def staging_audit(spark: SparkSession, root: str) -> DataFrame:
     ])
 
 
+def check_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Since when each check has been failing, for how many checks, and when it recovered."""
+    return operations.check_incidents(open_warehouse(spark, root).read("quality_checks"))
+
+
+def missed_runs(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Scheduled jobs with the times in the last seven days at which they were due, and how many they missed."""
+    wh = open_warehouse(spark, root)
+    return operations.missed_runs(wh.read("dag_schedules"), wh.read("pipeline_runs"), as_of)
+
+
+def run_concurrency(spark: SparkSession, root: str) -> DataFrame:
+    """How many runs go on at once, hour by hour."""
+    return operations.run_concurrency(open_warehouse(spark, root).read("pipeline_runs"))
+
+
+def table_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Each table's rows and bytes at the end of every day with a snapshot, and their growth."""
+    return series.table_growth_daily(open_warehouse(spark, root).read("table_stats"))
+
+
+def table_size_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """When each table will reach the size at which monitoring warns."""
+    return series.table_size_forecast(open_warehouse(spark, root).read("table_stats"), schemas.TABLE_SIZE_LIMIT_BYTES)
+
+
 # Reference SQL (DuckDB dialect) over the warehouse tables registered as views.
 
 AS_OF_SQL = "TIMESTAMPTZ '2026-03-01 00:00:00+00'"

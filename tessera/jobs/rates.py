@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.jobs import DEFAULT_AS_OF, open_warehouse
-from tessera.operators import filters, latest, reports, upsert, validate
-from tessera.plans import refresh, replay
+from tessera.operators import filters, latest, reports, series, upsert, validate
+from tessera.plans import ingest, refresh, replay
 from tessera.sinks.tables import publish
 
 RATE_COLUMNS = ["id", "base_currency", "target_currency", "rate", "extraction_timestamp", "source"]
@@ -72,6 +72,33 @@ def refresh_rates(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_O
     return result.select("rows_source", "rows_inserted", "rows_updated", "rows_after")
 
 
+def rate_calendar(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """A production rate for every currency pair and calendar day, carried forward over gaps."""
+    return series.rate_calendar(open_warehouse(spark, root).read("fx_daily"), as_of)
+
+
+def stale_pairs(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, max_age_days: int = 2) -> DataFrame:
+    """Currency pairs whose newest production rate is too old."""
+    return series.stale_pairs(open_warehouse(spark, root).read("fx_daily"), as_of, max_age_days)
+
+
+def merged_feeds(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """One daily rate table from the main feed and its mirror, with how far they are apart in percent.
+
+    Both feeds go through the rate ingest, which sets aside what is invalid in either.
+    """
+    wh = open_warehouse(spark, root, writes="fx_feed_merge")
+    keys = ["base_currency", "target_currency", "effective_date"]
+    feeds = [latest.latest_per_key(latest.quotes_by_day(ingest.ingest_rates(spark, wh, as_of, landings=(landing,))), keys,
+                                   [F.col("extraction_timestamp").desc(), F.col("response_id").desc()])
+             .select(*keys, F.col("rate").alias(name))
+             for landing, name in (("api_responses", "main_rate"), ("mirror_responses", "mirror_rate"))]
+    return feeds[0].join(feeds[1], keys, "full_outer").select(
+        *keys, F.coalesce("main_rate", "mirror_rate").alias("rate"), "main_rate", "mirror_rate",
+        F.try_divide(100 * (F.col("mirror_rate") - F.col("main_rate")).cast("double"), F.col("main_rate").cast("double"))
+        .alias("deviation"))
+
+
 # Span of the daily replay: runs at 00:00 UTC on each day from the first to the last.
 REPLAY_FIRST_DAY = date(2025, 12, 2)
 REPLAY_LAST_DAY = date(2026, 3, 1)

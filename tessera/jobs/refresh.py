@@ -18,9 +18,7 @@ def warehouse_refresh(spark: SparkSession, root: str, as_of: datetime = DEFAULT_
     ``out`` names the output root of an earlier run to resume it (steps already
     logged for this ``as_of`` are skipped); by default a fresh run folder is used.
     """
-    wh = open_warehouse(spark, root, writes=None if out else "warehouse_refresh")
-    if out:
-        wh = Warehouse(spark, root, out)
+    wh = open_warehouse(spark, root, writes="warehouse_refresh", out=out)
     result = refresh.warehouse_refresh(spark, wh, as_of, steps=steps)
     return result.select("table_name", "rows_inserted", "rows_updated", "rows_after")
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tessera import schemas
-from tessera.functions.time import ts_literal
+from tessera.functions.time import ts_literal, utc_date
 from tessera.operators import conform
 from tessera.operators.catalog import row_count, snapshot_rows, stored_bytes, union_all
 from tessera.operators.filters import drop_null_observations
@@ -118,6 +118,15 @@ def ingest_rates(spark: SparkSession, wh: Warehouse, as_of: datetime, source_lab
     return spark.read.schema(batch.accepted.schema).parquet(folders["fx_staging"]).select(*FX_ROW_COLUMNS)
 
 
+def quarantine_counts(wh: Warehouse) -> DataFrame:
+    """Invalid payloads and rejected rate rows in quarantine, per UTC day of fetch and broken rule."""
+    return union_all([
+        wh.read(table).select(utc_date("fetched_at").alias("fetch_date"), F.lit(kind).alias("kind"),
+                              F.explode(F.array_distinct(rules)).alias("rule"))
+        .groupBy("fetch_date", "kind", "rule").agg(F.count(F.lit(1)).alias("quarantined"))
+        for table, kind, rules in (("invalid_payloads", "payload", "violations"), ("rejected_quotes", "row", "reasons"))])
+
+
 @dataclass
 class IndicatorBatch:
     failed: DataFrame
