@@ -10,6 +10,7 @@ next run takes exactly the responses that no commit has logged.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -47,7 +48,10 @@ def unseen(wh: Warehouse, responses: DataFrame, source: str, ingest_log: str) ->
 
 
 def write_all(wh: Warehouse, tables: dict[str, DataFrame]) -> dict[str, str]:
-    return {name: wh.write(name, rows) for name, rows in tables.items()}
+    """Write new rows of several tables side by side; the folders, not yet visible, by table."""
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        writes = {name: pool.submit(wh.write, name, rows) for name, rows in tables.items()}
+    return {name: write.result() for name, write in writes.items()}
 
 
 @dataclass
