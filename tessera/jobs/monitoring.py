@@ -11,7 +11,7 @@ from tessera import schemas
 from tessera.jobs import DEFAULT_AS_OF, open_warehouse
 from tessera.operators import checks, operations, series, validate
 from tessera.operators.catalog import union_all
-from tessera.plans import monitoring
+from tessera.plans import monitoring, runs
 
 
 def run_health(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -90,6 +90,12 @@ def run_concurrency(spark: SparkSession, root: str) -> DataFrame:
     return operations.run_concurrency(open_warehouse(spark, root).read("pipeline_runs"))
 
 
+def refresh_readiness(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the extracts that each warehouse refresh builds on had completed when it started."""
+    return operations.refresh_readiness(open_warehouse(spark, root).read("pipeline_runs"), runs.REFRESH,
+                                        [runs.RATE_INGEST, runs.INDICATOR_INGEST])
+
+
 def table_growth(spark: SparkSession, root: str) -> DataFrame:
     """Each table's rows and bytes at the end of every day with a snapshot, and their growth."""
     return series.table_growth_daily(open_warehouse(spark, root).read("table_stats"))

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.time import instant, ts_literal
+from tessera.functions.time import instant, ts_literal, utc_date
 
 
 def check_incidents(checks: DataFrame) -> DataFrame:
@@ -100,3 +100,30 @@ def run_concurrency(runs: DataFrame) -> DataFrame:
     return moments.groupBy("h").agg(F.sum("entered").alias("runs"), F.max(F.struct("going", -F.unix_micros("at"))).alias("peak")).select(
         F.timestamp_seconds(F.col("h") * 3600).alias("hour"), "runs", F.col("peak.going").alias("peak_runs"),
         F.timestamp_micros(-F.col("peak.col2")).alias("peak_at"))
+
+
+def refresh_readiness(runs: DataFrame, refresh: str, extracts: list[str]) -> DataFrame:
+    """For each start of the ``refresh`` job and each job it builds on: how that job's last run before it went.
+
+    The last run is looked for on the day of the refresh, then among the last runs of earlier
+    days, so that no job's whole history is sorted in one task.
+    """
+    started = runs.where(F.col("start_time").isNotNull())
+    run = F.struct("start_time", "end_time", "state")
+    extracted = (started.where(F.col("dag_id").isin(extracts)).groupBy(F.col("dag_id").alias("job"), F.col("start_time").alias("at"))
+                 .agg(F.max_by(run, "id").alias("run")))
+    refreshed = (started.where(F.col("dag_id") == refresh).select(F.col("start_time").alias("at")).distinct()
+                 .select(F.explode(F.array(*[F.lit(name) for name in extracts])).alias("job"), "at",
+                         F.lit(None).cast(extracted.schema["run"].dataType).alias("run"), F.lit(1).alias("is_refresh")))
+    events = extracted.withColumn("is_refresh", F.lit(0)).unionByName(refreshed).withColumn("day", utc_date("at"))
+    so_far = Window.partitionBy("job", "day").orderBy("at", "is_refresh").rowsBetween(Window.unboundedPreceding, 0)
+    days_before = Window.partitionBy("job").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("job", "day").agg(F.max_by("run", F.when(F.col("is_refresh") == 0, F.col("at"))).alias("last"))
+    days = days.select("job", "day", F.last("last", ignorenulls=True).over(days_before).alias("earlier"))
+    found = (events.withColumn("today", F.last("run", ignorenulls=True).over(so_far)).where("is_refresh = 1")
+             .join(days, ["job", "day"]).select("job", "at", F.coalesce("today", "earlier").alias("run")))
+    unfinished = F.col("run.end_time").isNull() | (F.col("run.end_time") > F.col("at"))
+    outcome = (F.when(F.col("run").isNull(), F.lit("none")).when(unfinished, F.lit("unfinished"))
+               .when(F.col("run.state") == "success", F.lit("succeeded")).otherwise(F.lit("failed")))
+    return found.select(F.col("at").alias("refresh_start"), F.col("job").alias("extract_job"),
+                        F.col("run.start_time").alias("extract_start"), outcome.alias("outcome"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections import defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
 import pyarrow.parquet as pq
@@ -221,6 +222,53 @@ def test_run_concurrency(spark, folder):
     same(monitoring.run_concurrency(spark, folder), expected)
 
 
+def test_refresh_readiness(spark, folder):
+    started = sorted((r for r in table(folder, "pipeline_runs") if r["start_time"]), key=lambda r: (r["start_time"], r["id"]))
+    expected = []
+    for at in {r["start_time"] for r in started if r["dag_id"] == "warehouse_refresh"}:
+        for job in ("fx_rates_extract", "indicators_extract"):
+            run = next((r for r in reversed(started) if r["dag_id"] == job and r["start_time"] <= at), None)
+            outcome = ("none" if run is None else "unfinished" if run["end_time"] is None or run["end_time"] > at
+                       else "succeeded" if run["state"] == "success" else "failed")
+            expected.append((at, job, run and run["start_time"], outcome))
+    assert len({row[3] for row in expected}) > 1
+    same(monitoring.refresh_readiness(spark, folder), expected)
+
+
+def rounded(value, places):
+    if value is None:
+        return None
+    value = value.quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)
+    return value if places else int(value)
+
+
+def pivoted(folder):
+    """(country, year) to the greatest name and the greatest value of each measure, as production stores them."""
+    measures = {"NY.GDP.MKTP.CD": 2, "SP.POP.TOTL": 0, "FP.CPI.TOTL.ZG": 4, "SL.UEM.TOTL.ZS": 4}
+    names, values = defaultdict(list), defaultdict(lambda: defaultdict(list))
+    for r in table(folder, "indicator_staging"):
+        if r["indicator_code"] in measures and r["year"] is not None:
+            key = (r["country_code"], r["year"])
+            names[key] += [] if r["country_name"] is None else [r["country_name"]]
+            values[key][r["indicator_code"]] += [] if r["value"] is None else [r["value"]]
+    return {key: (max(names[key], key=str.encode, default=None),
+                  *[rounded(max(found[code], default=None), places) for code, places in measures.items()])
+            for key, found in values.items()}
+
+
+def test_pivot_upsert_and_refresh_counts(spark, folder):
+    source = pivoted(folder)
+    same(indicators.pivot_indicators(spark, folder), [(*key, *row) for key, row in source.items()])
+    stored = {(r["country_code"], r["year"]): r for r in table(folder, "country_indicators")}
+    expected = [(*key, stored[key]["country_name"] if key in stored else name, *measures, AS_OF)
+                for key, (name, *measures) in source.items()]
+    expected += [(*key, *[r[c] for c in ("country_name", "gdp_usd", "population_total", "inflation_rate", "unemployment_rate",
+                                         "loaded_at")]) for key, r in stored.items() if key not in source]
+    same(indicators.upsert_indicators(spark, folder), expected)
+    new = len(set(source) - set(stored))
+    same(indicators.refresh_indicators(spark, folder), [(len(source), new, len(source) - new, len(stored) + new)])
+
+
 def test_reconcile(spark, folder):
     quotes = {}
     for r in table(folder, "fx_staging", ["id", "base_currency", "target_currency", "rate", "extraction_timestamp"]):
@@ -229,7 +277,7 @@ def test_reconcile(spark, folder):
             quotes[key] = max(quotes.get(key, (dt.datetime.min.replace(tzinfo=UTC), 0, 0)),
                               (r["extraction_timestamp"], r["id"], r["rate"]))
     measures = ["gdp_usd", "population_total", "inflation_rate", "unemployment_rate"]
-    pivot = {(r.country_code, r.year): tuple(r[m] for m in measures) for r in indicators.pivot_indicators(spark, folder).collect()}
+    pivot = {key: row[1:] for key, row in pivoted(folder).items()}
     metrics = {(r.metric_name,): (r.metric_value,) for r in indicators.gdp_per_capita(spark, folder).collect()}
     expected = []
     for name, want, keys, values in (
