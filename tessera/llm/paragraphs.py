@@ -174,11 +174,13 @@ def clusters(found: DataFrame) -> DataFrame:
     return connected_components(links.union(more)).select(F.col("node").alias("key"), F.col("component").alias("cluster"))
 
 
-def surroundings(docs: DataFrame, pieces: DataFrame) -> DataFrame:
+def surroundings(docs: DataFrame, pieces: DataFrame, removed: DataFrame) -> DataFrame:
     """The given pieces (``doc_id, text_key, word, key``) with the words around them.
 
     ``left`` and ``right`` are hashes of the words before and after, nearest first;
     ``starts``, ``lines`` and ``ends`` are the extents for 0, 1, 2 and so on of these added.
+    Pieces that touch a ``removed`` paragraph are left out, and surroundings end at its
+    borders: text that goes itself is no reason to cut its copy elsewhere.
     """
     names = ["doc_id", "text_key", "word", "key", "left", "right", "starts", "lines", "ends"]
     reach = RUN - PIECE
@@ -187,33 +189,43 @@ def surroundings(docs: DataFrame, pieces: DataFrame) -> DataFrame:
         hashes = WordHashes()
         for batch in batches:
             of, rows = [], []
-            for k, (text, own) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
+            for k, (text, own, gone) in enumerate(zip(*(batch.column(c).to_pylist() for c in (2, 3, 4)))):
                 data = text.encode().lower()
                 codes = (hashes.of(data.split()) >> np.uint64(32)).astype("<u4")
-                starts, ends, lines = word_extents(data)
+                starts, ends, lines = (x.astype(np.int32) for x in word_extents(data))
+                gone = sorted((g["word"], g["word"] + g["n_words"]) for g in gone)
+                borders = np.array([0, *(border for extent in gone for border in extent), len(codes)])
                 for piece in own:
                     a, b = piece["word"], piece["word"] + PIECE
-                    low = max(a - reach, 0)
+                    # borders 0 to 1, 2 to 3 and so on enclose text that stays
+                    stretch = int(np.searchsorted(borders, a, "right")) - 1
+                    if stretch % 2 or b > borders[stretch + 1]:
+                        continue
+                    low, high = max(a - reach, borders[stretch]), min(b + reach, borders[stretch + 1])
                     of.append(k)
-                    rows.append((a, piece["key"], codes[low:a][::-1].tobytes(), codes[b:b + reach].tobytes(),
-                                 starts[low:a + 1][::-1], lines[low:a + 1][::-1], ends[b - 1:b + reach]))
+                    rows.append((a, piece["key"], codes[low:a][::-1].tobytes(), codes[b:high].tobytes(),
+                                 starts[low:a + 1][::-1], lines[low:a + 1][::-1], ends[b - 1:high]))
             if rows:
-                kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), *[pa.list_(pa.int64())] * 3]
+                kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), *[pa.list_(pa.int32())] * 3]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(of)), batch.column(1).take(pa.array(of)),
                      *[pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)]], names=names)
 
+    gone = removed.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("word", "n_words")).alias("gone"))
     marks = pieces.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("word", "key")).alias("pieces"))
+    same = marks["doc_id"].eqNullSafe(gone["doc_id"]) & (marks["text_key"] == gone["text_key"])
+    marks = marks.join(gone, same, "left").select(marks["doc_id"], marks["text_key"], "pieces",
+                                                  F.coalesce("gone", F.array()).alias("gone"))
     rows = join_verdicts(docs, text_key(docs["text"]), marks, "inner")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return map_rows(rows, {"doc_id": F.col("doc_id_"), "text_key": F.col("text_key_"), "text": F.col("doc.text"),
-                           "pieces": F.col("pieces")},
+                           "pieces": F.col("pieces"), "gone": F.col("gone")},
                     f"doc_id {kind}, text_key bigint, word bigint, key bigint, left binary, right binary, "
-                    "starts array<bigint>, lines array<bigint>, ends array<bigint>", run)
+                    "starts array<int>, lines array<int>, ends array<int>", run)
 
 
-def extended(docs: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Pieces that another document has first, with all words around them that both have."""
+def extended(docs: DataFrame, pieces: DataFrame, removed: DataFrame) -> DataFrame:
+    """Pieces that another document has first and keeps, with all words around them that both have."""
 
     @F.pandas_udf("int")
     def shared(own: pd.Series, other: pd.Series) -> pd.Series:
@@ -224,16 +236,16 @@ def extended(docs: DataFrame, pieces: DataFrame) -> DataFrame:
             found.append(int(unlike[0]) if len(unlike) else n)
         return pd.Series(found, dtype="int32")
 
-    around = materialise(surroundings(docs, pieces), "surroundings")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", F.col("starts")[0].alias("start"),
+    around = materialise(surroundings(docs, pieces, removed), "surroundings")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", F.col("starts")[0].cast("bigint").alias("start"),
                      "lines", "left", "right")
     grown = around.join(around.groupBy("key").agg(F.min(place).alias("first")), "key").where(
         ~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key")))).withColumn(
         "before", shared("left", "first.left")).withColumn("after", shared("right", "first.right"))
     return grown.select(
         "doc_id", "text_key", F.col("lines")[F.col("before")].cast("int").alias("paragraph"),
-        (F.col("word") - F.col("before")).alias("word"), F.col("starts")[F.col("before")].alias("start"),
-        F.col("ends")[F.col("after")].alias("end"), (F.col("before") + F.col("after") + PIECE).cast("bigint").alias("n_words"),
+        (F.col("word") - F.col("before")).alias("word"),
+        F.col("starts")[F.col("before")].cast("bigint").alias("start"), F.col("ends")[F.col("after")].cast("bigint").alias("end"), (F.col("before") + F.col("after") + PIECE).cast("bigint").alias("n_words"),
         F.lit(False).alias("whole"), F.col("key").alias("cluster"),
         F.struct("first.unnamed", "first.doc_id", "first.text_key", "first.start",
                  F.col("first.lines")[F.col("before")].cast("int").alias("paragraph")).alias("first"))
@@ -246,7 +258,7 @@ def repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
     kept_paragraph``; places count from 0, ``start`` and ``end`` are characters. First
     is the smallest ``doc_id`` (null ids last), then the earliest place. Repeated
     paragraphs within a document count too; pieces of running text count if another
-    document has them first. Passages that overlap are one row. Null and empty texts
+    document has them first outside paragraphs that go. Passages that overlap are one row. Null and empty texts
     have none, and rows repeated exactly count as one document.
     """
     found = materialise(paragraphs(docs, min_words), "paragraphs")
@@ -257,12 +269,14 @@ def repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
     text = F.xxhash64("doc_id", "text_key")
     common = materialise(places.where("not whole").groupBy("key").agg(F.min(text).alias("low"), F.max(text).alias("high"))
                          .where("low <> high").select("key"), "common-pieces")
-    inner = extended(docs, places.where("not whole").join(common, "key", "left_semi"))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "start", "paragraph")
     first = whole.groupBy("cluster").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
         ~F.col("first").eqNullSafe(F.col("last"))).select("cluster", "first")
     elsewhere = ~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key")))
-    cut = whole.join(first, "cluster").where(elsewhere | (F.col("start") != F.col("first.start"))).drop("key").unionByName(inner)
+    paragraphs_cut = materialise(whole.join(first, "cluster").where(elsewhere | (F.col("start") != F.col("first.start")))
+                                 .drop("key"), "paragraphs-cut")
+    inner = extended(docs, places.where("not whole").join(common, "key", "left_semi"), paragraphs_cut)
+    cut = paragraphs_cut.unionByName(inner)
 
     in_text = Window.partitionBy("doc_id", "text_key").orderBy("start", "end")
     reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
