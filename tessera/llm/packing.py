@@ -16,14 +16,13 @@ import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.text import map_rows, materialise
+from tessera.llm.text import map_rows, materialise, worker_table
 
 END = 1
 #: Bits that monotonically_increasing_id() leaves for the place within a partition.
@@ -80,12 +79,6 @@ class WordIds:
             yield b"".join([*map(self.ids.__getitem__, words), end])
 
 
-@cache
-def word_ids(definition: str) -> WordIds:
-    """One table for all tasks that run in this process."""
-    return WordIds(definition)
-
-
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096) -> DataFrame:
     """Tokenise ``docs.text`` and cut what is longer than ``capacity``.
 
@@ -98,7 +91,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096) -> DataF
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = word_ids(definition.value)
+        table = worker_table(WordIds, definition.value)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)

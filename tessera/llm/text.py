@@ -48,10 +48,38 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return out ^ (out >> np.uint64(32))
 
 
+_tables: dict[str, dict] = {}
+
+
+def worker_table(make: Callable, *arguments):
+    """What ``make`` returns, made once per worker process and kept until the worker turns to another function."""
+    kept = next(iter(_tables.values()), {})
+    if arguments not in kept:
+        kept[arguments] = make(*arguments)
+    return kept[arguments]
+
+
+def begin(function: str) -> None:
+    """Forget the tables of the function that this worker process ran before, unless it is the same."""
+    if function not in _tables:
+        _tables.clear()
+        _tables[function] = {}
+
+
 def map_rows(df: DataFrame, columns: dict[str, Column], schema: str,
              function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]) -> DataFrame:
-    """Run ``function`` over Arrow batches of just the given columns, named as given."""
-    return df.select(*[column.alias(name) for name, column in columns.items()]).mapInArrow(function, schema)
+    """Run ``function`` over Arrow batches of just the given columns, named as given.
+
+    Worker processes outlive a stage, so they give back what it needed before the next one.
+    """
+    owner = f"{function.__module__}.{function.__qualname__}"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin(owner)
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return df.select(*[column.alias(name) for name, column in columns.items()]).mapInArrow(run, schema)
 
 
 def materialise(df: DataFrame, label: str) -> DataFrame:
