@@ -265,10 +265,8 @@ def repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
     places = found.drop("shingles", "bands")
     whole = places.where("whole").join(clusters(found.where("whole")), "key", "left").withColumn(
         "cluster", F.coalesce("cluster", "key"))
-    # Most pieces stand in one text only; they go before their places are shuffled.
-    text = F.xxhash64("doc_id", "text_key")
-    common = materialise(places.where("not whole").groupBy("key").agg(F.min(text).alias("low"), F.max(text).alias("high"))
-                         .where("low <> high").select("key"), "common-pieces")
+    # Most pieces occur once; they go before their places are shuffled.
+    common = materialise(places.where("not whole").groupBy("key").count().where("count > 1").select("key"), "common-pieces")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "start", "paragraph")
     first = whole.groupBy("cluster").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
         ~F.col("first").eqNullSafe(F.col("last"))).select("cluster", "first")
