@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera import schemas
 from tessera.jobs import DEFAULT_AS_OF, open_warehouse

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera import schemas
 from tessera.jobs import DEFAULT_AS_OF, open_warehouse
-from tessera.operators import filters, metrics, pivot, reports, series, upsert, validate
+from tessera.operators import filters, metrics, pivot, reports, series, validate
 from tessera.plans import refresh, replay
 
 STAGING_COLUMNS = ["id", "country_code", "country_name", "indicator_code", "indicator_name", "year",

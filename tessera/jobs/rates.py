@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.jobs import DEFAULT_AS_OF, open_warehouse
-from tessera.operators import filters, latest, reports, series, upsert, validate
+from tessera.operators import filters, latest, reports, series, validate
 from tessera.plans import ingest, refresh, replay
-from tessera.sinks.tables import publish
 
 RATE_COLUMNS = ["id", "base_currency", "target_currency", "rate", "extraction_timestamp", "source"]
 
