@@ -12,10 +12,14 @@ from its rank in the distributed sort.
 
 from __future__ import annotations
 
+import json
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import compress
+from operator import add
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -30,53 +34,104 @@ PLACE_BITS = 33
 
 
 class WordIds:
-    """Token ids of a tokenizer that drops white space, looked up by word.
+    """Token ids of a tokenizer that ignores case and white space, looked up by word.
 
-    ``size`` bounds the words remembered between texts; beyond it only those met again stay.
+    ``size`` bounds the words remembered between texts; beyond it only those met again
+    stay. Most new words are a run of letters, perhaps with signs behind it. Their parts
+    are encoded by the vocabulary alone, each distinct part once.
     """
 
     #: Written between words to encode many at once; a token of its own in the result.
     BREAK = "\0"
+    #: Signs that may end a plain word; an apostrophe is none, since it may begin a contraction.
+    SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+    #: A tokenizer is taken only if it cuts this into the same tokens as its parts.
+    PROBE = "\tIt's  Über\n\ngut!?* ok."
+    PROBE_PARTS = ("it's", "über", "gut", "!?*", "ok", ".")
 
     def __init__(self, definition: str, size: int = 150_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.size = size
-        self.ids: dict[bytes, bytes] = {}
-        self.again: set[bytes] = set()
+        self.recent: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        whole, *parts = self.raw_ids([self.PROBE, *self.PROBE_PARTS])
+        if whole.tolist() != np.concatenate(parts).tolist():
+            raise ValueError("the tokenizer must ignore case and white space and part letters from signs")
         self.broken = self.raw_ids([self.BREAK])[0]
+        rules = json.loads(definition)
+        suffix = rules["model"].get("end_of_word_suffix")
+        self.bare = None
+        if suffix:
+            spaces, last = {"type": "WhitespaceSplit"}, rules["pre_tokenizer"]["pretokenizers"][-1]
+            self.bare = Tokenizer.from_str(json.dumps(rules | {
+                "normalizer": None, "added_tokens": [],
+                "pre_tokenizer": {"type": "Sequence", "pretokenizers": [spaces, last]}}))
+            vocabulary = rules["model"]["vocab"]
+            self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.closes[[k for token, k in vocabulary.items() if token.endswith(suffix)]] = True
 
     def raw_ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, words: list[bytes]) -> None:
-        """Encode new words, all as one text unless a word holds the break itself."""
+        """Encode new words, the plain ones by their parts."""
+        whole = [word.decode() for word in words]
+        letters = [word.rstrip(self.SIGNS) for word in whole]
+        plain = [self.bare is not None and part.isalpha() and (
+            part.isascii() and part.islower() or is_folded(part)) for part in letters]
+        if not all(plain):
+            self.learn_odd([word for word, known in zip(words, plain) if not known])
+            words, whole, letters = (list(compress(x, plain)) for x in (words, whole, letters))
+        signs = [word[len(part):] for word, part in zip(whole, letters)]
+        parts = set(letters).union(signs)
+        if len(self.parts) > self.size:
+            self.parts = {part: self.parts[part] for part in parts & self.parts.keys()}
+        self.parts[""] = b""
+        new = list(parts.difference(self.parts))
+        if new:
+            ids = np.array(self.bare.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u4")
+            self.parts.update(zip(new, cut_ids(ids, np.flatnonzero(self.closes[ids]) + 1)))
+        of = self.parts.__getitem__
+        self.recent.update(zip(words, map(add, map(of, letters), map(of, signs))))
+
+    def learn_odd(self, words: list[bytes]) -> None:
+        """Encode words by the whole tokenizer, all as one text unless a word holds the break itself."""
         ids = self.raw_ids([f" {self.BREAK} ".join(word.decode() for word in words)])[0]
         breaks = np.flatnonzero(ids == self.broken[0]) if len(self.broken) == 1 else []
         if len(breaks) == len(words) - 1:
-            data = ids.tobytes()
-            starts, ends = [0, *(4 * breaks + 4).tolist()], [*(4 * breaks).tolist(), len(data)]
-            self.ids.update((word, data[start:end]) for word, start, end in zip(words, starts, ends))
+            found = [part[:-4] for part in cut_ids(np.append(ids, self.broken), np.append(breaks, len(ids)) + 1)]
         else:
-            found = self.raw_ids([word.decode() for word in words])
-            self.ids.update((word, x.tobytes()) for word, x in zip(words, found))
+            found = [x.tobytes() for x in self.raw_ids([word.decode() for word in words])]
+        self.recent.update(zip(words, found))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Per text its ids as little-endian unsigned 32-bit numbers, closed by the end id."""
         # Upper case is folded first to meet fewer different words, unless it may be part of a special token.
         cut = [data.split() if b"<|" in data else data.lower().split() for data in (text.encode() for text in texts)]
-        if len(self.ids) > self.size:
-            self.ids = {word: self.ids[word] for word in self.again}
-            self.again = set()
-        words = set().union(*cut)
-        known = words & self.ids.keys()
-        self.again |= known
-        if len(known) < len(words):
-            self.learn(list(words - known))
+        if len(self.recent) > self.size:
+            self.recent, self.older = {}, self.recent
+        new = set().union(*cut).difference(self.recent)
+        again = new & self.older.keys()
+        self.recent.update((word, self.older[word]) for word in again)
+        if len(again) < len(new):
+            self.learn(list(new - again))
         end = np.array([END], "<u4").tobytes()
         for words in cut:
-            yield b"".join([*map(self.ids.__getitem__, words), end])
+            yield b"".join([*map(self.recent.__getitem__, words), end])
+
+
+def is_folded(word: str) -> bool:
+    """Whether a tokenizer that lower-cases and composes characters leaves the word as it is."""
+    return word == word.lower() and is_normalized("NFC", word)
+
+
+def cut_ids(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """The bytes of 32-bit ids, cut after each of the places ``ends``."""
+    data, ends = ids.tobytes(), (4 * ends).tolist()
+    return [data[start:end] for start, end in zip([0, *ends], ends)]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096) -> DataFrame:
