@@ -21,6 +21,8 @@ FX_SOURCE = "exchange_rates"
 INDICATOR_SOURCE = "worldbank_indicators"
 CATALOG_SOURCE = "worldbank_countries"
 USERS_SOURCE = "users"
+#: Most page numbers, and most blocks of them, expanded at once.
+PAGE_BLOCK = 50_000
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
@@ -242,12 +244,15 @@ def pending_pages(landed: DataFrame) -> DataFrame:
     """Pages announced by the metadata of landed ones that have not landed themselves.
 
     Per (batch_id, request_key) with a landed page, the largest announced count
-    holds; page numbers from 1 to it without a landed page are listed.
+    holds; page numbers from 1 to it without a landed page are listed. The count comes
+    from the provider, so it is expanded in blocks: however large it is, no task holds
+    more than ``PAGE_BLOCK`` numbers, or blocks, at once.
     """
-    announced = (landed.groupBy("batch_id", "request_key").agg(F.max("pages").alias("pages"))
-                 .where(F.col("pages") >= 1)
-                 .select("batch_id", "request_key",
-                         F.explode(F.sequence(F.lit(1), F.col("pages"))).alias("page")))
+    largest = (landed.groupBy("batch_id", "request_key").agg(F.max("pages").alias("pages"))
+               .where(F.col("pages") >= 1))
+    blocks = largest.select("*", F.explode(F.sequence(F.lit(1), F.col("pages"), F.lit(PAGE_BLOCK))).alias("first"))
+    last = F.least(F.col("pages"), (F.col("first").cast("bigint") + PAGE_BLOCK - 1)).cast("int")
+    announced = blocks.select("batch_id", "request_key", F.explode(F.sequence("first", last)).alias("page"))
     return announced.join(landed.select("batch_id", "request_key", "page"),
                           ["batch_id", "request_key", "page"], "left_anti")
 

@@ -288,6 +288,15 @@ def test_pending_page_between_landed_pages(spark):
     assert [tuple(r) for r in P.pending_pages(P.landed_pages(pages)).collect()] == [(7, "SP.POP.TOTL", 2)]
 
 
+def test_implausible_page_count_is_expanded_in_blocks(spark):
+    landed = spark.createDataFrame([(7, "X", 2, 20_000_000), (7, "X", 50_001, 1), (8, "X", 1, 50_000), (9, "X", 1, 1)],
+                                   "batch_id bigint, request_key string, page int, pages int")
+    found = P.pending_pages(landed).groupBy("batch_id").agg(F.count("page"), F.min("page"), F.max("page"), F.sum("page"))
+    total = 20_000_000 * 20_000_001 // 2 - 2 - 50_001
+    assert {tuple(row) for row in found.collect()} == {
+        (7, 19_999_998, 1, 20_000_000, total), (8, 49_999, 2, 50_000, 50_000 * 50_001 // 2 - 1)}
+
+
 def test_staging_gate_is_strict(spark):
     df = spark.createDataFrame([(AS_OF - dt.timedelta(hours=48),), (AS_OF + dt.timedelta(days=1),), (None,)],
                                "extraction_timestamp timestamp")
