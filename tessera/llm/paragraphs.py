@@ -3,8 +3,9 @@
 Paragraphs are lines of at least ``min_words`` words. Exact copies fall together by
 their hash. Different paragraphs that share a band of MinHash values are candidates;
 each is compared with one paragraph of the band, then whatever the links found so far
-have not joined is compared directly. Linked paragraphs form clusters, of which the
-first occurrence stays.
+have not joined is compared directly; in large bands only where both differ from that
+one paragraph in the same way, as similar ones must. Linked paragraphs form clusters, of
+which the first occurrence stays.
 
 A passage set into other text has no line of its own. So pieces of ``PIECE`` words,
 chosen by content alone, take part as well, by their hash: any run of ``RUN`` words
@@ -33,6 +34,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: 8 bands of 3 values find 99.7 % of pairs at a similarity of 0.8, and 99.99 % at 0.88.
 BANDS, ROWS = 8, 3
+#: Bands of up to so many paragraphs are compared pair by pair.
+SMALL_BAND = 32
 SEEDS = np.random.default_rng(7).integers(1, 2**63, (BANDS * ROWS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -148,6 +151,52 @@ def similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(run, "a bigint, b bigint")
 
 
+def alike(members: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Pairs (``key, key_b``) of ``members`` of a band that may be similar; no similar one is missing.
+
+    ``members`` (``band, centre, key, cluster``) have been compared with their band's centre.
+    Let a set's excess be 9 times its number of differences from the centre, less its size.
+    Two sets are similar exactly if their excesses add up to at most 18 times the number of
+    differences they share, and a set is similar to the centre if its excess is at most the
+    centre's size. So similar sets of different clusters share differences, and how many they
+    must share bounds where in a common order the first of these can stand.
+    """
+
+    names = ["band", "key", "cluster", "excess", "size", "reach", "unlike"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for x, centre in zip(batch.column(3).to_pylist(), batch.column(4).to_pylist()):
+                x, centre = np.frombuffer(x, "<u4"), np.frombuffer(centre, "<u4")
+                unlike = np.setxor1d(x, centre, assume_unique=True).astype(np.int64)
+                excess = 9 * len(unlike) - len(x)
+                shared = -(-(excess + len(centre) + 1) // 18)
+                if excess > len(centre):
+                    shared = min(shared, -(-(excess - len(centre)) // 10))
+                rows.append((excess, len(unlike), len(unlike) - max(shared, 1) + 1, unlike))
+            if rows:
+                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns[:3], *[pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)]], names=names)
+
+    sets = members.where("key <> centre").join(shingles, "key").join(
+        shingles.select(F.col("key").alias("centre"), F.col("shingles").alias("of_centre")), "centre")
+    unlike = materialise(map_rows(
+        sets, {name: F.col(name) for name in ("band", "key", "cluster", "shingles", "of_centre")},
+        "band bigint, key bigint, cluster bigint, excess bigint, size bigint, reach bigint, unlike array<bigint>", run), "unlike")
+    each = unlike.select(*names[:-1], F.explode("unlike").alias("difference"))
+    # Rare differences come first; those that one paragraph has alone are shared with none.
+    common = each.groupBy("band", "difference").agg(F.count("*").alias("n"))
+    place = F.row_number().over(Window.partitionBy("band", "key").orderBy("n", "difference"))
+    marks = materialise(each.join(common, ["band", "difference"]).withColumn("place", place).where("place <= reach and n > 1")
+                        .select("band", "difference", "key", "cluster", "excess", (F.col("size") - F.col("place") + 1).alias("left")),
+                        "differences")
+    other = marks.select("band", "difference", *[F.col(name).alias(f"{name}_b") for name in ("key", "cluster", "excess", "left")])
+    return marks.join(other, ["band", "difference"]).where(
+        "cluster < cluster_b and excess + excess_b <= 18 * least(left, left_b)").select("key", "key_b")
+
+
 def clusters(found: DataFrame) -> DataFrame:
     """``key, cluster`` for the paragraphs that are similar to a different one."""
     members = found.select("key", "bands").dropDuplicates(["key"]).select(F.explode("bands").alias("band"), "key")
@@ -164,12 +213,13 @@ def clusters(found: DataFrame) -> DataFrame:
 
     # Bands whose members are still in several clusters: compare across these.
     named = shared.join(joined, "key", "left").select("band", "centre", "key", F.coalesce("component", "key").alias("cluster"))
-    open_bands = named.groupBy("band").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).where(
-        "low <> high").select("band")
-    rest = materialise(named.join(open_bands, "band", "left_semi"), "apart")
-    other = rest.select("band", F.col("key").alias("key_b"), F.col("cluster").alias("cluster_b"))
-    across = (rest.join(other, "band").where("cluster < cluster_b and key <> centre and key_b <> centre")
-              .select(*pair("key", "key_b")).distinct())
+    open_bands = named.groupBy("band").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high"), F.count("*").alias("n")).where(
+        "low <> high").select("band", (F.col("n") <= SMALL_BAND).alias("small"))
+    rest = materialise(named.join(open_bands, "band"), "apart")
+    small, large = rest.where("small"), rest.where("not small")
+    other = small.select("band", F.col("key").alias("key_b"), F.col("cluster").alias("cluster_b"))
+    across = (small.join(other, "band").where("cluster < cluster_b and key <> centre and key_b <> centre").select("key", "key_b")
+              .union(alike(large, shingles)).select(*pair("key", "key_b")).distinct())
     more = materialise(similar(across, shingles), "similar")
     return connected_components(links.union(more)).select(F.col("node").alias("key"), F.col("component").alias("cluster"))
 

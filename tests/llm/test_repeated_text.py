@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from tessera.llm import paragraphs
@@ -47,3 +48,21 @@ def test_every_passage_survives_somewhere_and_long_repeats_go(spark, seed):
     before = " ".join(text or "" for text in texts).lower().split()
     assert set(left) == set(before)
     assert len(left) < 1.35 * len(set(before)) < len(before)
+
+
+def test_large_bands_compare_only_what_may_be_similar(spark):
+    draw = np.random.default_rng(5)
+    new = lambda n: draw.integers(0, 2**32, n, np.uint64).tolist()
+    centre = new(100)
+    sets = [set(centre)]
+    for _ in range(60):
+        own = {*draw.permutation(centre)[:75].tolist(), *new(25)}
+        sets += [{*sorted(own)[k:], *new(3 * k)} for k in range(5)]
+    shingles = [(k, np.array(sorted(x), "<u4").tobytes()) for k, x in enumerate(sets)]
+    members = spark.createDataFrame([(1, 0, k, k) for k in range(len(sets))],
+                                    "band bigint, centre bigint, key bigint, cluster bigint")
+    got = {tuple(sorted(row)) for row in paragraphs.alike(
+        members, spark.createDataFrame(shingles, "key bigint, shingles binary")).collect()}
+    similar = {(a, b) for b in range(1, len(sets)) for a in range(1, b)
+               if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
+    assert len(similar) >= 300 and similar <= got and len(got) < 2 * len(similar)
