@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 WINDOW, CONTEXT, WIDTH = 64, 16, 24
@@ -25,57 +27,80 @@ def unflatten(values: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.n
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(-1, keepdims=True))
-    x /= x.sum(-1, keepdims=True)
+    """Softmax over the second of three axes, in place."""
+    x -= x.max(1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(1, keepdims=True)
     return x
 
 
-FUTURE = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+#: By place that is looked at and place that looks.
+FUTURE = np.tril(np.full((WINDOW, WINDOW), -1e9, np.float32), -1)
+
+
+def projection(w: dict[str, np.ndarray]) -> np.ndarray:
+    return np.concatenate([w["query"], w["key"], w["value"]], axis=1)
 
 
 def forward(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple:
-    """Attention over windows of inputs; place t sees the inputs up to t, the classes before it."""
-    x = w["embed"][inputs] + w["place"]
-    q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
-    a = softmax(q @ k.swapaxes(1, 2) / np.float32(WIDTH ** 0.5) + FUTURE)
-    return x, q, k, v, a, x + a @ v
+    """Attention over windows of inputs; place t sees the inputs up to t, the classes before it.
+
+    Places are the last axis of all arrays, so that sums over the others run over whole rows.
+    """
+    x = np.ascontiguousarray((w["embed"][inputs] + w["place"]).swapaxes(1, 2))
+    q, k, v = np.split(projection(w).T @ x, 3, axis=1)
+    a = k.swapaxes(1, 2) @ (q / np.float32(WIDTH ** 0.5))
+    a += FUTURE
+    return x, q, k, v, softmax(a), x + v @ a
+
+
+def logits(w: dict[str, np.ndarray], h: np.ndarray) -> np.ndarray:
+    z = w["out"].T @ h
+    z += w["bias"][:, None]
+    return z
 
 
 def log_probabilities(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Natural logarithms of the targets' probabilities, given what comes before each."""
-    logits = forward(w, inputs)[-1] @ w["out"] + w["bias"]
-    top = logits.max(-1, keepdims=True)
-    own = np.take_along_axis(logits, targets[..., None], 2)
-    return (own - top)[..., 0] - np.log(np.exp(logits - top).sum(-1))
+    z = logits(w, forward(w, inputs)[-1])
+    z -= z.max(1, keepdims=True)
+    own = np.take_along_axis(z, targets[:, None], 1)[:, 0]
+    return own - np.log(np.exp(z, out=z).sum(1))
 
 
 def gradients(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
     """Gradients of the mean negative log probability over the ``real`` places."""
     x, q, k, v, a, h = forward(w, inputs)
-    scale = np.float32(WIDTH ** 0.5)
-    dz = softmax(h @ w["out"] + w["bias"])
-    np.put_along_axis(dz, targets[..., None], np.take_along_axis(dz, targets[..., None], 2) - 1, 2)
-    dz *= (real / max(real.sum(), 1)).astype(np.float32)[..., None]
-    dh = dz @ w["out"].T
-    da = dh @ v.swapaxes(1, 2)
-    ds = a * (da - (da * a).sum(-1, keepdims=True)) / scale
-    dq, dk, dv = ds @ k, ds.swapaxes(1, 2) @ q, a.swapaxes(1, 2) @ dh
-    dx = dh + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
-    over = lambda left, right: np.tensordot(left, right, ([0, 1], [0, 1]))
+    dz = softmax(logits(w, h))
+    np.put_along_axis(dz, targets[:, None], np.take_along_axis(dz, targets[:, None], 1) - 1, 1)
+    dz *= (real / max(real.sum(), 1)).astype(np.float32)[:, None]
+    dh = w["out"] @ dz
+    ds = v.swapaxes(1, 2) @ dh
+    ds -= (ds * a).sum(1, keepdims=True)
+    ds *= a
+    ds /= np.float32(WIDTH ** 0.5)
+    over = np.concatenate([k @ ds, q @ ds.swapaxes(1, 2), dh @ a.swapaxes(1, 2)], axis=1)
+    dx = dh + projection(w) @ over
+    query, key, value = np.split((x @ over.swapaxes(1, 2)).sum(0), 3, axis=1)
     one_hot = np.eye(len(w["embed"]), dtype=np.float32)[inputs]
-    return {"embed": over(one_hot, dx), "place": dx.sum(0), "query": over(x, dq), "key": over(x, dk),
-            "value": over(x, dv), "out": over(h, dz), "bias": dz.sum((0, 1))}
+    return {"embed": (dx @ one_hot).sum(0).T, "place": dx.sum(0).T, "query": query, "key": key, "value": value,
+            "out": (h @ dz.swapaxes(1, 2)).sum(0), "bias": dz.sum((0, 2))}
 
 
-def train(w: dict[str, np.ndarray], windows: np.ndarray, real: np.ndarray, start: int, rate: float,
+def train(w: dict[str, np.ndarray], parts: Iterable[tuple[np.ndarray, np.ndarray]], start: int, rate: float,
           batch: int = 32) -> dict[str, np.ndarray]:
-    """One pass of Adam over windows of classes, whose first column is the input before the window."""
+    """One pass of Adam over windows of classes, whose first column is the input before the window.
+
+    The windows come in parts, each with a mask of the places to learn from.
+    """
     w = {name: x.copy() for name, x in w.items()}
     mean, square = ({name: np.zeros_like(x) for name, x in w.items()} for _ in range(2))
-    for step, at in enumerate(range(0, len(windows), batch), 1):
-        part = windows[at:at + batch]
-        for name, g in gradients(w, part[:, :-1], np.minimum(part[:, 1:], start - 1), real[at:at + batch]).items():
-            mean[name] += 0.1 * (g - mean[name])
-            square[name] += 0.01 * (g * g - square[name])
-            w[name] -= rate * (mean[name] / (1 - 0.9 ** step)) / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-8)
+    step = 0
+    for windows, real in parts:
+        for at in range(0, len(windows), batch):
+            part, step = windows[at:at + batch], step + 1
+            for name, g in gradients(w, part[:, :-1], np.minimum(part[:, 1:], start - 1), real[at:at + batch]).items():
+                mean[name] += 0.1 * (g - mean[name])
+                square[name] += 0.01 * (g * g - square[name])
+                w[name] -= rate * (mean[name] / (1 - 0.9 ** step)) / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-8)
     return w

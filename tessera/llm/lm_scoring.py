@@ -3,8 +3,9 @@
 A text's words are looked up by the id of their leading subword, and ids are grouped
 into classes. A causal self-attention model gives the probability of each word's class
 from the words before it; how often the corpus has the word gives its probability
-within the class, and words that it does not have are spelled by subwords. Long texts
-are read in overlapping windows that score every word once.
+within the class, and words that it does not have are spelled by subwords. The model
+learns from every word of the texts. Long texts are scored in overlapping windows that
+count every word once.
 
 The vocabulary grows with the corpus. Words above a frequency that keeps their table
 within ``TABLE`` entries are looked up in it; all others get their counts by a join.
@@ -17,6 +18,7 @@ import math
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -110,8 +112,8 @@ class Lexicon:
         self.followed, self.followers, self.share = followed.tolist(), followers.tolist(), (share / share.sum()).tolist()
         frequent = frequent[np.argsort(frequent[:, 0])]
         self.keys, self.counts = frequent[:, 0].copy(), frequent[:, 1].copy()
-        #: What the spelling of each frequent word gains by pairs outside the table.
-        self.gains = np.zeros(len(frequent))
+        #: Class and spelling (log10) of each frequent word, put in by ``put_spellings``.
+        self.kinds, self.spellings = np.zeros(len(frequent), np.uint8), np.zeros(len(frequent))
         self.texts = texts
 
     def spell(self, ids: list[int]) -> float:
@@ -122,30 +124,56 @@ class Lexicon:
             total += math.log10((self.pairs.get(x << 16 | y, 0) + d * self.share[y]) / (self.followed[x] + d))
         return total
 
+    def put_spellings(self, keys: np.ndarray, kinds: np.ndarray, spellings: np.ndarray) -> None:
+        at = np.searchsorted(self.keys, keys)
+        self.kinds[at], self.spellings[at] = kinds, spellings
+
     def describe(self, words: list[bytes], encode) -> tuple[np.ndarray, ...]:
-        """Key, class, spelling (log10), count and open pairs of words.
+        """Key, class, count, two scores (log10), weight and open pairs of words.
 
-        Where the table lacks the word, the count is -1, and open are the pairs that their table lacks.
+        The scores are the logarithm of the count plus one and the word's probability within
+        its class. Where the table lacks the word, the count is -1, the scores are 0 and its
+        spelling, and open are the pairs that their table lacks. The weight is that of the class.
         """
         keys = np.fromiter(map(key_of, words), np.int64, len(words))
-        classes, spelling = np.empty(len(words), np.int64), np.empty(len(words))
+        classes, spelling = np.empty(len(words), np.uint8), np.empty(len(words))
         at = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
         known = self.keys[at] == keys if len(self.keys) else np.zeros(len(keys), bool)
         counts, missing = np.full(len(words), -1), np.full(len(words), None)
-        counts[known] = self.counts[at[known]]
-        for k, word in enumerate(words):
-            ids = encode(" " + word.decode())
+        at = at[known]
+        counts[known], classes[known], spelling[known] = self.counts[at], self.kinds[at], self.spellings[at]
+        for k in np.flatnonzero(~known).tolist():
+            ids = encode(" " + words[k].decode())
             classes[k] = self.classes[ids[0]]
             spelling[k] = self.lead[ids[0]] + self.spell(ids)
-            if not known[k]:
-                missing[k] = self.open_pairs(ids)
-        spelling[known] += self.gains[at[known]]
-        return keys, classes, spelling, counts, missing
+            missing[k] = self.open_pairs(ids)
+        mass = self.types[classes]
+        weight = self.tokens[classes] + mass
+        within = np.log10(np.where(known, counts + mass * 10.0 ** spelling, 1) / np.where(known, weight, 1))
+        return (keys, classes, counts, np.log10(np.where(known, counts, 0) + 1),
+                np.where(known, within, np.log10(mass) + spelling), weight, missing)
 
     def open_pairs(self, ids: list[int]) -> list[int]:
         return [] if self.has_all_pairs else [pair for pair in pairs_of(ids) if pair not in self.pairs]
 
 
+def spellings(words: DataFrame, lexicon) -> DataFrame:
+    """``key, class, spelling`` (log10, by the pairs in the table) of words given by their ids."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = lexicon.value
+        for batch in batches:
+            found = []
+            for packed in batch.column(1).to_pylist():
+                ids = np.frombuffer(packed, np.uint16).tolist()
+                found.append((known.classes[ids[0]], known.lead[ids[0]] + known.spell(ids)))
+            kinds, spelled = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kinds, pa.int32()), pa.array(spelled, pa.float64())],
+                                             names=["key", "class", "spelling"])
+
+    return map_rows(words, {"key": words["key"], "ids": words["ids"]}, "key bigint, class int, spelling double", run)
+
+
 def pair_gains(pairs: DataFrame, lexicon) -> DataFrame:
     """``pair, gain``: what the count of each of ``pairs`` adds to a spelling (log10) made without it."""
 
@@ -185,75 +213,68 @@ class Reader:
 
     def clear(self) -> None:
         self.places: dict[bytes, int] = {}
-        self.facts = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64),
-                      np.empty(0, object)]
+        self.facts = self.lexicon.describe([], self.encode)
 
-    def read(self, texts: list[list[bytes]]) -> list[np.ndarray]:
-        """Places in ``facts`` of the words of each text."""
+    def read(self, texts: list[list[bytes]]) -> np.ndarray:
+        """Places in ``facts`` of the words of all texts."""
         if len(self.places) > self.size:
             self.clear()
         new = [word for word in set().union(*texts) if word not in self.places]
         self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
         self.facts = [np.concatenate(x) for x in zip(self.facts, self.lexicon.describe(new, self.encode))]
-        return [np.fromiter(map(self.places.__getitem__, words), np.int64, len(words)) for words in texts]
+        return np.fromiter(map(self.places.__getitem__, chain.from_iterable(texts)), np.int64, sum(map(len, texts)))
 
 
-def cut_windows(classes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Overlapping windows over texts: inputs with targets, which places to score, and the text of each window."""
-    step = net.WINDOW - net.CONTEXT
-    rows, scored, texts = [], [], []
-    for k, own in enumerate(classes):
-        starts = np.arange(0, max(len(own) - net.CONTEXT, 1), step)
-        padded = np.concatenate([[CLASSES], own, np.full(net.WINDOW, END)])
-        at = starts[:, None] + np.arange(net.WINDOW + 1)
-        rows.append(padded[at])
-        scored.append((at[:, :-1] < len(own)) & ((at[:, :-1] - starts[:, None] >= net.CONTEXT) | (starts == 0)[:, None]))
-        texts.append(np.full(len(starts), k))
-    return np.concatenate(rows), np.concatenate(scored), np.concatenate(texts)
+def cut_windows(classes: list[np.ndarray], context: int = net.CONTEXT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows over texts: inputs with targets, which places to score, and the text of each window.
 
-
-def fit_attention(texts: DataFrame, ranks, lexicon, rounds: int = 3) -> dict[str, np.ndarray]:
-    """Train on one window of every text of ``texts``, in parallel.
-
-    In each round every task starts from the same weights and trains on its own
-    windows; the weights of the next round are the mean, weighted by their number.
+    All but a text's first window begin with ``context`` places that the one before has scored.
+    """
+    step = net.WINDOW - context
+    sizes = np.array([len(own) for own in classes])
+    windows = np.maximum(-(-(sizes - context) // step), 1)
+    texts = np.repeat(np.arange(len(classes)), windows)
+    starts = (np.arange(len(texts)) - np.repeat(np.cumsum(windows) - windows, windows)) * step
+    # every text follows the sign of its start; what a window has beyond its text's end is not scored
+    flat = np.concatenate([*chain.from_iterable(([CLASSES], own) for own in classes), np.full(net.WINDOW, END)])
+    firsts = np.cumsum(sizes + 1) - sizes - 1
+    place = np.arange(net.WINDOW + 1)
+    left = (sizes[texts] - starts)[:, None]
+    rows = np.where(place <= left, flat[np.minimum((firsts[texts] + starts)[:, None] + place, len(flat) - 1)], END)
+    scored = (place[:-1] < left) & ((place[:-1] >= context) | (starts == 0)[:, None])
+    return rows, scored, texts
+
+
+def fit_attention(texts: DataFrame, rounds: int = 3) -> dict[str, np.ndarray]:
+    """Train on every word of ``texts`` (``pick, classes``), in parallel.
+
+    The windows of all texts are dealt over the rounds. In each round every task starts
+    from the same weights and trains on its own windows; the weights of the next round
+    are the mean, weighted by their number.
     """
-
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader(ranks.value, lexicon.value)
-        for batch in batches:
-            windows = []
-            for text, pick in zip(*(x.to_pylist() for x in batch.columns)):
-                words = words_of(text)
-                start = pick % max(len(words) - net.WINDOW + 2, 1)
-                part = words[max(start - 1, 0):start + net.WINDOW]
-                places = reader.read([part])[0]
-                classes = reader.facts[1][places]
-                ends = [END] if start + net.WINDOW > len(words) else []
-                windows.append([*([] if start else [CLASSES]), *classes.tolist(), *ends][:net.WINDOW + 1])
-            yield pa.RecordBatch.from_arrays([pa.array(windows, pa.list_(pa.int16()))], names=["window"])
-
-    windows = materialise(map_rows(texts, {"text": texts["text"], "pick": texts["pick"]}, "window array<smallint>", sample),
-                          "windows")
     weights = net.new_weights(CLASSES)
     for k in range(rounds):
         shared = texts.sparkSession.sparkContext.broadcast(weights)
 
-        def learn(batches: Iterator[pa.RecordBatch], rate=0.01 / (1 + 2 * k)) -> Iterator[pa.RecordBatch]:
-            own, total = shared.value, 0
-            for batch in batches:
-                lists = batch.column(0).to_pylist()
-                rows = np.full((len(lists), net.WINDOW + 1), END)
-                for row, window in zip(rows, lists):
-                    row[:len(window)] = window
-                real = np.arange(net.WINDOW) < np.array([len(x) for x in lists])[:, None] - 1
-                own = net.train(own, rows, real, CLASSES, rate)
-                total += len(lists)
+        def learn(batches: Iterator[pa.RecordBatch], turn=k) -> Iterator[pa.RecordBatch]:
+            total = 0
+
+            def windows() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+                nonlocal total
+                for batch in batches:
+                    for at in range(0, len(batch), 200):
+                        part = batch.slice(at, 200)
+                        rows, real, of = cut_windows([np.frombuffer(x, np.uint8) for x in part.column(1).to_pylist()], 0)
+                        own = (np.arange(len(of)) + part.column(0).to_numpy()[of]) % rounds == turn
+                        total += int(own.sum())
+                        yield rows[own], real[own]
+
+            own = net.train(shared.value, windows(), CLASSES, 0.01 / (1 + 2 * turn))
             if total:
                 yield pa.RecordBatch.from_arrays([pa.array([net.flatten(own).astype(float)]), pa.array([total])],
                                                  names=["weights", "n"])
 
-        mean = (windows.mapInArrow(learn, "weights array<double>, n bigint")
+        mean = (map_rows(texts, {"pick": texts["pick"], "classes": texts["classes"]}, "weights array<double>, n bigint", learn)
                 .select("n", F.posexplode("weights").alias("place", "weight")).groupBy("place")
                 .agg((F.sum(F.col("weight") * F.col("n")) / F.sum("n")).alias("weight")).orderBy("place").toPandas())
         if len(mean):
@@ -261,6 +282,70 @@ def fit_attention(texts: DataFrame, ranks, lexicon, rounds: int = 3) -> dict[str
     return weights
 
 
+def read_texts(rows: DataFrame, ranks, lexicon) -> DataFrame:
+    """What the scores of texts take from their words, all but the classes' probabilities.
+
+    ``classes`` has a byte for each word and the end. Words outside the lexicon's table
+    follow with their number of occurrences, so that their counts can be joined.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader, end = Reader(ranks.value, lexicon.value), bytes([END])
+        texts = lexicon.value.texts
+        for batch in batches:
+            for at in range(0, len(batch), 200):
+                part = batch.slice(at, 200)
+                words = [words_of(text) for text in part.column(3).to_pylist()]
+                places, sizes = reader.read(words), np.array([len(x) for x in words])
+                keys, classes, counts, base, score, weight, missing = reader.facts
+                of = np.repeat(np.arange(len(words)), sizes)
+                edges = np.concatenate([[0], np.cumsum(sizes)]).tolist()
+                packed = classes[places].tobytes()
+                known = counts[places] >= 0
+                add = lambda values: np.bincount(of, values, len(words)).astype(float)
+                rare, repeats = np.unique(of[~known] * len(keys) + places[~known], return_counts=True)
+                offsets = pa.array(np.searchsorted(rare, np.arange(len(words) + 1) * len(keys)).astype(np.int32))
+                rare = rare % max(len(keys), 1)
+                lists = [pa.array(x) for x in (keys[rare], repeats, score[rare], weight[rare])]
+                lists.append(pa.array(missing[rare].tolist(), pa.list_(pa.int64())))
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:3], pa.array([packed[a:b] + end for a, b in zip(edges, edges[1:])], pa.binary()),
+                     pa.array(sizes + 1), pa.array(add(known).astype(np.int64) + bool(texts)),
+                     pa.array(add(base[places]) + np.log10(texts + 1)), pa.array(add(np.where(known, score[places], 0))),
+                     *[pa.ListArray.from_arrays(offsets, x) for x in lists]],
+                    names=["doc_id", "held_out", "pick", "classes", "n_tokens", "n_known", "base", "score",
+                           "key", "n", "mass", "total", "pairs"])
+
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return map_rows(rows, {name: F.col(name) for name in ("doc_id", "held_out", "pick", "text")},
+                    f"doc_id {kind}, held_out boolean, pick bigint, classes binary, n_tokens bigint, n_known bigint, "
+                    "base double, score double, key array<bigint>, n array<bigint>, mass array<double>, "
+                    "total array<double>, pairs array<array<bigint>>", run)
+
+
+def add_context(texts: DataFrame, weights) -> DataFrame:
+    """``texts`` without their ``classes``, whose probabilities by the attention model are in ``score`` then."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context = []
+            for at in range(0, len(batch), 200):
+                part = [np.frombuffer(x, np.uint8) for x in batch.column(0).slice(at, 200).to_pylist()]
+                windows, scored, text = cut_windows(part)
+                found = np.zeros(len(part))
+                for k in range(0, len(windows), 64):
+                    some = slice(k, k + 64)
+                    logs = net.log_probabilities(weights.value, windows[some, :-1], np.minimum(windows[some, 1:], END))
+                    found += np.bincount(text[some], (logs * scored[some]).sum(1), len(part))
+                context.append(found / np.log(10))
+            score = batch.column(1).to_numpy() + np.concatenate([np.empty(0), *context])
+            yield pa.RecordBatch.from_arrays([pa.array(score), *batch.columns[2:]], names=["score", *rest])
+
+    rest = [name for name in texts.columns if name not in ("classes", "score")]
+    schema = ", ".join(f"`{name}` {texts.schema[name].dataType.simpleString()}" for name in ("score", *rest))
+    return map_rows(texts, {name: texts[name] for name in ("classes", "score", *rest)}, schema, run)
+
+
 def smallest_fitting(counts: DataFrame) -> int:
     """The smallest frequency ``n`` from which on the rows fit into a table of ``TABLE`` entries."""
     sizes = counts.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().orderBy(F.desc("n")).collect()
@@ -297,53 +382,20 @@ def score_texts(docs: DataFrame, held_out: Column, ranks: str) -> DataFrame:
         numbers(pairs.groupBy(before).agg(F.sum("n"), F.count("*"))), numbers(pairs.groupBy(after).agg(F.sum("n"))),
         texts, numbers(words.where(F.col("n") >= least).select("key", "n")), STOP + 1)
     lexicon = spark.sparkContext.broadcast(known)
+    frequent = words.where(F.col("n") >= least)
+    spelled = spellings(frequent, lexicon)
     if not known.has_all_pairs:
         gains = materialise(pair_gains(pairs.where(F.col("n") < least_pair), lexicon), "pair-gains")
-        keys, found = (x.to_numpy() for x in frequent_gains(words.where(F.col("n") >= least), gains, lexicon).toArrow().columns)
-        known.gains[np.searchsorted(known.keys, keys)] = found
-        lexicon = spark.sparkContext.broadcast(known)
-    weights = spark.sparkContext.broadcast(fit_attention(learned, table, lexicon))
+        spelled = spelled.join(frequent_gains(frequent, gains, lexicon), "key", "left").select(
+            "key", "class", F.col("spelling") + F.coalesce("gain", F.lit(0.0)))
+    known.put_spellings(*[x.to_numpy() for x in spelled.toArrow().columns])
+    lexicon = spark.sparkContext.broadcast(known)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, own = Reader(table.value, lexicon.value), weights.value
-        known = lexicon.value
-        for batch in batches:
-            for at in range(0, len(batch), 100):
-                part = batch.slice(at, 100)
-                places = reader.read([words_of(text) for text in part.column(2).to_pylist()])
-                keys, classes, spelling, frequency, missing = reader.facts
-                windows, scored, text = cut_windows([np.append(classes[x], END) for x in places])
-                context = np.zeros(len(places))
-                for k in range(0, len(windows), 128):
-                    some = slice(k, k + 128)
-                    logs = net.log_probabilities(own, windows[some, :-1], np.minimum(windows[some, 1:], END))
-                    context += np.bincount(text[some], (logs * scored[some]).sum(1), len(places))
-                found = []
-                for x, before in zip(places, context / np.log(10)):
-                    n = frequency[x]
-                    rare, repeats = np.unique(x[n < 0], return_counts=True)
-                    x, n = x[n >= 0], n[n >= 0]
-                    mass = known.types[classes[x]]
-                    within = np.log10((n + mass * 10.0 ** spelling[x]) / (known.tokens[classes[x]] + mass)).sum()
-                    types_ = known.types[classes[rare]]
-                    found.append((len(n) + int(repeats.sum()) + 1, len(n) + bool(known.texts),
-                                  np.log10(n + 1).sum() + np.log10(known.texts + 1), before + within, keys[rare],
-                                  repeats, np.log10(types_) + spelling[rare], known.tokens[classes[rare]] + types_,
-                                  missing[rare].tolist()))
-                kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), *map(pa.list_, (
-                    pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())))]
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:2], *[pa.array(x, kind) for x, kind in zip(zip(*found), kinds)]],
-                    names=["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "key", "n", "mass", "total", "pairs"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = materialise(
-        map_rows(rows, {name: F.col(name) for name in ("doc_id", "held_out", "text")},
-                 f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, base double, score double, "
-                 "key array<bigint>, n array<bigint>, mass array<double>, total array<double>, "
-                 "pairs array<array<bigint>>", run)
-        .withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = scored.select("row", F.inline(F.arrays_zip("key", "n", "mass", "total", "pairs")))
+    read = materialise(read_texts(rows, table, lexicon).withColumn("row", F.monotonically_increasing_id()), "read")
+    weights = spark.sparkContext.broadcast(fit_attention(read.where("not held_out").select("pick", "classes")))
+    scored = materialise(add_context(read.select(
+        "row", "doc_id", "held_out", "n_tokens", "n_known", "base", "score", "classes"), weights), "scored")
+    rare = read.select("row", F.inline(F.arrays_zip("key", "n", "mass", "total", "pairs")))
     if not known.has_all_pairs:
         rare = rare.join(word_gains(rare.select("key", "pairs"), gains), "key", "left").withColumn(
             "mass", F.col("mass") + F.coalesce("gain", F.lit(0.0)))

@@ -333,6 +333,14 @@ def test_windows_score_every_place_once():
         assert rows[of == k][:, 1:][scored[of == k]].tolist() == text.tolist()
 
 
+def test_attention_learns_from_all_of_a_text(spark):
+    text = bytes([3, 9] * 1500 + [50, 70] * 1500 + [lm_scoring.END])
+    weights = lm_scoring.fit_attention(spark.createDataFrame([(5, text)] * 40, "pick bigint, classes binary").coalesce(1))
+    rows, scored, _ = lm_scoring.cut_windows([np.frombuffer(text, np.uint8)], 0)
+    logs = attention.log_probabilities(weights, rows[:, :-1], np.minimum(rows[:, 1:], lm_scoring.END))
+    assert scored.sum() == len(text) and logs[:45].mean() > -1.5 and logs[50:90].mean() > -1.5
+
+
 def test_base_scores_match_add_one_frequencies(docs):
     got = lm_scoring.score_texts(docs, F.col("doc_id") % 4 == 2, vocabulary("byte_bpe_50k.tiktoken")).collect()
     words = lambda text: [*(text or "").encode().lower().split(), None]
