@@ -14,10 +14,10 @@ Pairs of subwords, by which words are spelled, are kept in the same way.
 
 from __future__ import annotations
 
-import math
-from array import array
-from collections import Counter
+import base64
+import re
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -27,63 +27,116 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import attention as net
-from tessera.llm.text import map_rows, materialise, words_of
-from tessera.llm.token_counts import unit_counts
+from tessera.llm.text import map_rows, materialise
+from tessera.llm.token_counts import SPACE, unit_counts
 
 #: Most words, and most pairs of subwords, in the tables that every task gets.
 TABLE = 1_000_000
+#: Texts whose words are looked up together.
+TEXTS = 1000
 #: Stands for the end of a word among its subwords; vocabularies have fewer ids.
 STOP = 2**16 - 1
 #: Classes: the most frequent leading ids have one each, the others share; the last is the end of a text.
 OWN, SHARED = 95, 32
 CLASSES = OWN + SHARED + 1
 END = CLASSES - 1
+#: Where a subword could reach from one word into the next: white space on both sides of the border.
+OPEN_BORDER = re.compile(f"([{SPACE}]) (?=[{SPACE}])")
 
 
-def key_of(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word) - 2**63
+def distinct_words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct words (see ``words_of``) of all texts, the place of each word among them, and the words by text."""
+    data = [(text or "").encode().lower() for text in texts.to_pylist()]
+    joined = b" ".join([b"", *data, b""])
+    flat = np.frombuffer(joined, np.uint8)
+    inside = (flat != 32) & (flat - np.uint8(9) > 4)
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    borders = np.concatenate([[0], np.cumsum(edges[1::2] - edges[::2])]).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(borders) - 1, [
+        None, pa.py_buffer(borders), pa.py_buffer(joined.translate(None, b" \t\n\v\f\r"))]).dictionary_encode()
+    ends = np.cumsum([len(text) + 1 for text in data])
+    return words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy(), np.diff(np.searchsorted(edges[::2], ends), prepend=0)
+
+
+def keys_of(words: list[bytes]) -> np.ndarray:
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    return (hashes ^ np.uint64(2**63)).view(np.int64)
+
+
+@cache
+def subword_sizes(ranks: bytes) -> np.ndarray:
+    """Bytes of each subword, by id."""
+    sizes = np.zeros(STOP, np.int64)
+    for token, rank in map(bytes.split, ranks.splitlines()):
+        sizes[int(rank)] = len(base64.b64decode(token))
+    return sizes
+
+
+def subwords(words: list[bytes], ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Subword ids of all ``words``, each with a space before it, and their number by word.
+
+    Words are encoded together, which takes far less time than a call for each.
+    """
+    if not words:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    text = b" ".join(words).decode()
+    parts = [text] if text.isascii() else OPEN_BORDER.sub("\\1\n", text).split("\n")
+    encode = unit_counts(ranks).encoding.encode_to_numpy
+    ids = np.concatenate([encode(" " + part) for part in parts]).astype(np.int64)
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+    return ids, np.diff(np.searchsorted(np.cumsum(subword_sizes(ranks)[ids]), ends) + 1, prepend=0)
+
+
+def unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Subword ids and their number by word from a column of ``ids``."""
+    packed = column.to_pylist()
+    return (np.frombuffer(b"".join(packed), np.uint16).astype(np.int64),
+            np.fromiter(map(len, packed), np.int64, len(packed)) // 2)
 
 
 def count_words(texts: DataFrame, ranks) -> DataFrame:
     """``key, lead, ids, n``: distinct words with their leading id, all their ids (16 bits each) and frequency."""
 
-    def rows(counts: Counter, encode) -> pa.RecordBatch:
-        found = []
-        for word, n in counts.items():
-            ids = encode(" " + word.decode())
-            found.append((key_of(word), ids[0], array("H", ids).tobytes(), n))
-        kinds = pa.int64(), pa.int64(), pa.binary(), pa.int64()
-        return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*found), kinds)],
-                                          names=["key", "lead", "ids", "n"])
+    def rows(found: list[pa.Table]) -> pa.RecordBatch:
+        counts = pa.concat_tables(found).group_by("word", use_threads=False).aggregate([("n", "sum")])
+        words = counts["word"].to_numpy().tolist()
+        ids, sizes = subwords(words, ranks.value)
+        ends = np.cumsum(sizes)
+        borders = np.concatenate([[0], 2 * ends]).astype(np.int32)
+        packed = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(borders), pa.py_buffer(ids.astype(np.uint16))])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(keys_of(words)), pa.array(ids[ends - sizes]), packed, counts["n_sum"].combine_chunks()],
+            names=["key", "lead", "ids", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, counts = unit_counts(ranks.value).encoding.encode_ordinary, Counter()
+        found = []
         for batch in batches:
-            for text in batch.column(0):
-                counts.update(words_of(text.as_py()))
-                if len(counts) > 300_000:
-                    yield rows(counts, encode)
-                    counts.clear()
-        if counts:
-            yield rows(counts, encode)
+            for at in range(0, len(batch), TEXTS):
+                words, places, _ = distinct_words(batch.column(0).slice(at, TEXTS))
+                found.append(pa.table({"word": pa.array(words, pa.binary()), "n": np.bincount(places, minlength=len(words))}))
+                if sum(map(len, found)) > 600_000:
+                    yield rows(found)
+                    found.clear()
+        if found:
+            yield rows(found)
 
     return map_rows(texts, {"text": texts["text"]}, "key bigint, lead bigint, ids binary, n bigint", run).groupBy(
         "key", "lead", "ids").agg(F.sum("n").alias("n"))
 
 
-def pairs_of(ids: list[int]) -> list[int]:
-    """Keys of the pairs of neighbours in a word's subwords and its end."""
-    return [x << 16 | y for x, y in zip(ids, [*ids[1:], STOP])]
+def pairs_of(ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Keys of the pairs of neighbours in each word's subwords and its end."""
+    after = np.append(ids[1:], STOP)
+    after[np.cumsum(sizes) - 1] = STOP
+    return ids << 16 | after
 
 
 def count_pairs(words: DataFrame) -> DataFrame:
     """``pair, n``: how often subwords follow each other in the distinct ``words``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = array("H", [STOP]).tobytes()
-        for batch in batches:
-            ids = np.frombuffer(b"".join(x + end for x in batch.column(0).to_pylist()), np.uint16).astype(np.int64)
-            found = np.unique((ids[:-1] << 16 | ids[1:])[ids[:-1] != STOP], return_counts=True)
+        for batch in filter(len, batches):
+            found = np.unique(pairs_of(*unpack(batch.column(0))), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["pair", "n"])
 
     return map_rows(words, {"ids": words["ids"]}, "pair bigint, n bigint", run).groupBy("pair").agg(F.sum("n").alias("n"))
@@ -102,73 +155,74 @@ class Lexicon:
         #: Tokens and distinct words by class.
         self.tokens, self.types = (np.bincount(self.classes, x, CLASSES) for x in (tokens, types))
         self.lead = np.log10(types / self.types[self.classes])
-        #: Frequent pairs of subwords, and whether these are all.
-        self.pairs = dict(zip(pairs[:, 0].tolist(), pairs[:, 1].tolist()))
-        self.has_all_pairs = len(pairs) == before[:, 2].sum()
+        #: Frequent pairs of subwords in order, one that no word has at the end, and whether these are all.
+        pairs = np.concatenate([pairs[np.argsort(pairs[:, 0])], [[2**62, 0]]])
+        self.pairs, self.pair_counts = pairs[:, 0].copy(), pairs[:, 1].copy()
+        self.has_all_pairs = len(pairs) - 1 == before[:, 2].sum()
         #: Over all pairs, per subword: how often it is followed, by how many different ones, and its own share.
-        followed, followers, share = np.zeros(vocabulary, np.int64), np.ones(vocabulary, np.int64), np.ones(vocabulary)
-        followed[before[:, 0]], followers[before[:, 0]] = before[:, 1], before[:, 2] + 1
+        self.followed, self.followers, share = np.zeros(vocabulary, np.int64), np.ones(vocabulary, np.int64), np.ones(vocabulary)
+        self.followed[before[:, 0]], self.followers[before[:, 0]] = before[:, 1], before[:, 2] + 1
         share[after[:, 0]] += after[:, 1]
-        self.followed, self.followers, self.share = followed.tolist(), followers.tolist(), (share / share.sum()).tolist()
+        self.share = share / share.sum()
         frequent = frequent[np.argsort(frequent[:, 0])]
         self.keys, self.counts = frequent[:, 0].copy(), frequent[:, 1].copy()
         #: Class and spelling (log10) of each frequent word, put in by ``put_spellings``.
         self.kinds, self.spellings = np.zeros(len(frequent), np.uint8), np.zeros(len(frequent))
         self.texts = texts
 
-    def spell(self, ids: list[int]) -> float:
-        """Probability (log10) of the subwords after the first, and of the word's end, by the pairs in the table."""
-        total = 0.0
-        for x, y in zip(ids, [*ids[1:], STOP]):
-            d = self.followers[x]
-            total += math.log10((self.pairs.get(x << 16 | y, 0) + d * self.share[y]) / (self.followed[x] + d))
-        return total
+    def spell(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Class, spelling and open pairs of words given by their subwords.
+
+        A spelling is the probability (log10) of a word's subwords and its end within the class,
+        by the pairs in the table. Open are the pairs that the table lacks; a word without has None.
+        """
+        pairs, ends, of = pairs_of(ids, sizes), np.cumsum(sizes), np.repeat(np.arange(len(sizes)), sizes)
+        at = np.searchsorted(self.pairs, pairs)
+        known = self.pairs[at] == pairs
+        d = self.followers[ids]
+        steps = np.log10((np.where(known, self.pair_counts[at], 0) + d * self.share[pairs & STOP]) / (self.followed[ids] + d))
+        leads, missing = ids[ends - sizes], np.full(len(sizes), None)
+        if not self.has_all_pairs:
+            words, starts = np.unique(of[~known], return_index=True)
+            for word, own in zip(words.tolist(), np.split(pairs[~known], starts[1:])):
+                missing[word] = own.tolist()
+        return self.classes[leads], self.lead[leads] + np.bincount(of, steps, len(sizes)), missing
 
     def put_spellings(self, keys: np.ndarray, kinds: np.ndarray, spellings: np.ndarray) -> None:
         at = np.searchsorted(self.keys, keys)
         self.kinds[at], self.spellings[at] = kinds, spellings
 
-    def describe(self, words: list[bytes], encode) -> tuple[np.ndarray, ...]:
+    def describe(self, words: list[bytes], ranks: bytes) -> tuple[np.ndarray, ...]:
         """Key, class, count, two scores (log10), weight and open pairs of words.
 
         The scores are the logarithm of the count plus one and the word's probability within
         its class. Where the table lacks the word, the count is -1, the scores are 0 and its
         spelling, and open are the pairs that their table lacks. The weight is that of the class.
         """
-        keys = np.fromiter(map(key_of, words), np.int64, len(words))
+        keys = keys_of(words)
         classes, spelling = np.empty(len(words), np.uint8), np.empty(len(words))
         at = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
         known = self.keys[at] == keys if len(self.keys) else np.zeros(len(keys), bool)
         counts, missing = np.full(len(words), -1), np.full(len(words), None)
         at = at[known]
         counts[known], classes[known], spelling[known] = self.counts[at], self.kinds[at], self.spellings[at]
-        for k in np.flatnonzero(~known).tolist():
-            ids = encode(" " + words[k].decode())
-            classes[k] = self.classes[ids[0]]
-            spelling[k] = self.lead[ids[0]] + self.spell(ids)
-            missing[k] = self.open_pairs(ids)
+        new = np.flatnonzero(~known)
+        if len(new):
+            classes[new], spelling[new], missing[new] = self.spell(*subwords([words[k] for k in new.tolist()], ranks))
         mass = self.types[classes]
         weight = self.tokens[classes] + mass
         within = np.log10(np.where(known, counts + mass * 10.0 ** spelling, 1) / np.where(known, weight, 1))
         return (keys, classes, counts, np.log10(np.where(known, counts, 0) + 1),
                 np.where(known, within, np.log10(mass) + spelling), weight, missing)
 
-    def open_pairs(self, ids: list[int]) -> list[int]:
-        return [] if self.has_all_pairs else [pair for pair in pairs_of(ids) if pair not in self.pairs]
-
 
 def spellings(words: DataFrame, lexicon) -> DataFrame:
     """``key, class, spelling`` (log10, by the pairs in the table) of words given by their ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = lexicon.value
-        for batch in batches:
-            found = []
-            for packed in batch.column(1).to_pylist():
-                ids = np.frombuffer(packed, np.uint16).tolist()
-                found.append((known.classes[ids[0]], known.lead[ids[0]] + known.spell(ids)))
-            kinds, spelled = zip(*found) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kinds, pa.int32()), pa.array(spelled, pa.float64())],
+        for batch in filter(len, batches):
+            kinds, spelled, _ = lexicon.value.spell(*unpack(batch.column(1)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kinds, pa.int32()), pa.array(spelled)],
                                              names=["key", "class", "spelling"])
 
     return map_rows(words, {"key": words["key"], "ids": words["ids"]}, "key bigint, class int, spelling double", run)
@@ -178,7 +232,7 @@ def pair_gains(pairs: DataFrame, lexicon) -> DataFrame:
     """``pair, gain``: what the count of each of ``pairs`` adds to a spelling (log10) made without it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        followers, share = np.array(lexicon.value.followers), np.array(lexicon.value.share)
+        followers, share = lexicon.value.followers, lexicon.value.share
         for batch in batches:
             pair, n = (x.to_numpy() for x in batch.columns)
             gain = np.log10(1 + n / (followers[pair >> 16] * share[pair & STOP]))
@@ -197,44 +251,27 @@ def frequent_gains(words: DataFrame, gains: DataFrame, lexicon) -> DataFrame:
     """``word_gains`` of words given by their ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [lexicon.value.open_pairs(np.frombuffer(ids, np.uint16).tolist()) for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["key", "pairs"])
+        for batch in filter(len, batches):
+            missing = lexicon.value.spell(*unpack(batch.column(1)))[2].tolist()
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(missing, pa.list_(pa.int64()))], names=["key", "pairs"])
 
     return word_gains(map_rows(words, {"key": words["key"], "ids": words["ids"]}, "key bigint, pairs array<bigint>", run), gains)
 
 
-class Reader:
-    """Looks up the words of texts, each distinct one once."""
-
-    def __init__(self, ranks: bytes, lexicon: Lexicon, size: int = 400_000):
-        self.encode, self.lexicon, self.size = unit_counts(ranks).encoding.encode_ordinary, lexicon, size
-        self.clear()
-
-    def clear(self) -> None:
-        self.places: dict[bytes, int] = {}
-        self.facts = self.lexicon.describe([], self.encode)
-
-    def read(self, texts: list[list[bytes]]) -> np.ndarray:
-        """Places in ``facts`` of the words of all texts."""
-        if len(self.places) > self.size:
-            self.clear()
-        new = [word for word in set().union(*texts) if word not in self.places]
-        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
-        self.facts = [np.concatenate(x) for x in zip(self.facts, self.lexicon.describe(new, self.encode))]
-        return np.fromiter(map(self.places.__getitem__, chain.from_iterable(texts)), np.int64, sum(map(len, texts)))
-
-
-def cut_windows(classes: list[np.ndarray], context: int = net.CONTEXT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def cut_windows(classes: list[np.ndarray], context: int = net.CONTEXT, chosen=None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows over texts: inputs with targets, which places to score, and the text of each window.
 
     All but a text's first window begin with ``context`` places that the one before has scored.
+    ``chosen`` tells which windows to cut, given the text of each; by default all are.
     """
     step = net.WINDOW - context
     sizes = np.array([len(own) for own in classes])
     windows = np.maximum(-(-(sizes - context) // step), 1)
     texts = np.repeat(np.arange(len(classes)), windows)
     starts = (np.arange(len(texts)) - np.repeat(np.cumsum(windows) - windows, windows)) * step
+    if chosen:
+        own = chosen(texts)
+        texts, starts = texts[own], starts[own]
     # every text follows the sign of its start; what a window has beyond its text's end is not scored
     flat = np.concatenate([*chain.from_iterable(([CLASSES], own) for own in classes), np.full(net.WINDOW, END)])
     firsts = np.cumsum(sizes + 1) - sizes - 1
@@ -264,10 +301,11 @@ def fit_attention(texts: DataFrame, rounds: int = 3) -> dict[str, np.ndarray]:
                 for batch in batches:
                     for at in range(0, len(batch), 200):
                         part = batch.slice(at, 200)
-                        rows, real, of = cut_windows([np.frombuffer(x, np.uint8) for x in part.column(1).to_pylist()], 0)
-                        own = (np.arange(len(of)) + part.column(0).to_numpy()[of]) % rounds == turn
-                        total += int(own.sum())
-                        yield rows[own], real[own]
+                        pick = part.column(0).to_numpy()
+                        rows, real, _ = cut_windows([np.frombuffer(x, np.uint8) for x in part.column(1).to_pylist()], 0,
+                                                    lambda of: (np.arange(len(of)) + pick[of]) % rounds == turn)
+                        total += len(rows)
+                        yield rows, real
 
             own = net.train(shared.value, windows(), CLASSES, 0.01 / (1 + 2 * turn))
             if total:
@@ -290,21 +328,19 @@ def read_texts(rows: DataFrame, ranks, lexicon) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, end = Reader(ranks.value, lexicon.value), bytes([END])
-        texts = lexicon.value.texts
+        texts, end = lexicon.value.texts, bytes([END])
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                part = batch.slice(at, 200)
-                words = [words_of(text) for text in part.column(3).to_pylist()]
-                places, sizes = reader.read(words), np.array([len(x) for x in words])
-                keys, classes, counts, base, score, weight, missing = reader.facts
-                of = np.repeat(np.arange(len(words)), sizes)
+            for at in range(0, len(batch), TEXTS):
+                part = batch.slice(at, TEXTS)
+                words, places, sizes = distinct_words(part.column(3))
+                keys, classes, counts, base, score, weight, missing = lexicon.value.describe(words, ranks.value)
+                of = np.repeat(np.arange(len(part)), sizes)
                 edges = np.concatenate([[0], np.cumsum(sizes)]).tolist()
                 packed = classes[places].tobytes()
                 known = counts[places] >= 0
-                add = lambda values: np.bincount(of, values, len(words)).astype(float)
+                add = lambda values: np.bincount(of, values, len(part)).astype(float)
                 rare, repeats = np.unique(of[~known] * len(keys) + places[~known], return_counts=True)
-                offsets = pa.array(np.searchsorted(rare, np.arange(len(words) + 1) * len(keys)).astype(np.int32))
+                offsets = pa.array(np.searchsorted(rare, np.arange(len(part) + 1) * len(keys)).astype(np.int32))
                 rare = rare % max(len(keys), 1)
                 lists = [pa.array(x) for x in (keys[rare], repeats, score[rare], weight[rare])]
                 lists.append(pa.array(missing[rare].tolist(), pa.list_(pa.int64())))
@@ -332,11 +368,12 @@ def add_context(texts: DataFrame, weights) -> DataFrame:
             for at in range(0, len(batch), 200):
                 part = [np.frombuffer(x, np.uint8) for x in batch.column(0).slice(at, 200).to_pylist()]
                 windows, scored, text = cut_windows(part)
-                found = np.zeros(len(part))
-                for k in range(0, len(windows), 64):
-                    some = slice(k, k + 64)
-                    logs = net.log_probabilities(weights.value, windows[some, :-1], np.minimum(windows[some, 1:], END))
-                    found += np.bincount(text[some], (logs * scored[some]).sum(1), len(part))
+                found, opens = np.zeros(len(part)), scored[:, 0]
+                for own, first in ((np.flatnonzero(opens), 0), (np.flatnonzero(~opens), net.CONTEXT)):
+                    for k in range(0, len(own), 32):
+                        some = own[k:k + 32]
+                        logs = net.log_probabilities(weights.value, windows[some, :-1], np.minimum(windows[some, 1:], END), first)
+                        found += np.bincount(text[some], (logs * scored[some, first:]).sum(1), len(part))
                 context.append(found / np.log(10))
             score = batch.column(1).to_numpy() + np.concatenate([np.empty(0), *context])
             yield pa.RecordBatch.from_arrays([pa.array(score), *batch.columns[2:]], names=["score", *rest])

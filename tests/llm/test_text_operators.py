@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -362,6 +363,24 @@ def test_scores_do_not_depend_on_table_sizes(docs, monkeypatch):
     assert all(np.allclose(small[k], whole[k], rtol=1e-6) for k in whole)
 
 
+def test_words_encoded_together_equal_words_encoded_alone():
+    with open(vocabulary("byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
+    encode = token_counts.unit_counts(ranks).encoding.encode_ordinary
+    draw = random.Random(5)
+    # words made up for the test, many with white space that does not part words
+    words = ["".join(draw.choices("ab'é1#\xa0\u3000\x85\x1c漢", k=draw.randint(1, 5))).encode() for _ in range(3000)]
+    ids, sizes = lm_scoring.subwords(words, ranks)
+    assert [own.tolist() for own in np.split(ids, np.cumsum(sizes)[:-1])] == [encode(" " + word.decode()) for word in words]
+
+
+def test_words_of_many_texts_keep_their_places(texts):
+    words, places, sizes = lm_scoring.distinct_words(pa.array(texts))
+    want = [(text or "").encode().lower().split() for text in texts]
+    assert [words[k] for k in places] == [word for own in want for word in own] and len(set(words)) == len(words)
+    assert sizes.tolist() == [len(own) for own in want]
+
+
 def test_pairs_of_subwords_are_counted_over_distinct_words(spark, docs):
     with open(vocabulary("byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
