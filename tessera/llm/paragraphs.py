@@ -84,9 +84,9 @@ def pieces(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def paragraphs(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """Every paragraph with its place, extent in characters, key, shingle hashes and band keys.
 
-    Pieces of running text follow with ``whole`` false and no shingles or bands; their
-    ``paragraph`` is the line they start in. Words are compared in lower case (A-Z) and
-    without regard to white space.
+    Pieces of running text follow with ``whole`` false; of them only the first ``word`` and
+    the key are given, as there are many. Words are compared in lower case (A-Z) and without
+    regard to white space.
     """
     names = ["doc_id", "text_key", "paragraph", "word", "start", "end", "n_words", "key", "whole", "shingles", "bands"]
 
@@ -112,18 +112,20 @@ def paragraphs(docs: DataFrame, min_words: int = 20) -> DataFrame:
                             own = window_hashes(of_words[a:b], min(SHINGLE, b - a))
                             shingles.append(np.unique(own >> np.uint64(32)))
                     chosen, chosen_keys = pieces(of_words)
-                    inner.append(np.stack([np.full(len(chosen), k), lines[chosen], chosen, starts[chosen],
-                                           ends[chosen + PIECE - 1], np.full(len(chosen), PIECE)], axis=1))
+                    inner.append(np.stack([np.full(len(chosen), k), chosen], axis=1))
                     inner_keys.append(chosen_keys)
                 if not inner:
                     continue
                 n_pieces = sum(map(len, inner_keys))
-                of, line, *rest = np.concatenate([np.array(places, np.int64).reshape(-1, 6), *inner]).T
+                of, line, word, *rest = np.array(places, np.int64).reshape(-1, 6).T
+                of, word = np.concatenate([np.stack([of, word], axis=1), *inner]).T
+                none = pa.nulls(n_pieces, pa.int64())
+                extent = [pa.concat_arrays([pa.array(np.ascontiguousarray(x)), none]) for x in (line, *rest)]
                 key = np.concatenate([np.array(keys, np.uint64), *inner_keys]).view(np.int64)
                 bands = list(bands_of(shingles).view(np.int64)) if shingles else []
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(of)), part.column(1).take(pa.array(of)),
-                     pa.array(line.astype(np.int32)), *[pa.array(np.ascontiguousarray(x)) for x in rest], pa.array(key),
+                     extent[0].cast(pa.int32()), pa.array(np.ascontiguousarray(word)), *extent[1:], pa.array(key),
                      pa.array(np.arange(len(key)) < len(keys)),
                      pa.array([x.astype("<u4").tobytes() for x in shingles] + [None] * n_pieces, pa.binary()),
                      pa.array(bands + [None] * n_pieces, pa.list_(pa.int64()))], names=names)
@@ -201,9 +203,10 @@ def clusters(found: DataFrame) -> DataFrame:
     """``key, cluster`` for the paragraphs that are similar to a different one."""
     members = found.select("key", "bands").dropDuplicates(["key"]).select(F.explode("bands").alias("band"), "key")
     # The centre is the smallest key after mixing in the band, so that it differs from band to band.
-    mixed = F.min(F.col("key").bitwiseXOR(F.col("band")))
-    shared = members.groupBy("band").agg(mixed.bitwiseXOR(F.col("band")).alias("centre"), F.count("*").alias("n")).where("n > 1")
-    shared = materialise(members.join(shared.select("band", "centre"), "band"), "bands")
+    mixed, in_band = members.select("band", F.expr("key ^ band").alias("mixed")), Window.partitionBy("band")
+    shared = materialise(
+        mixed.withColumn("least", F.min("mixed").over(in_band)).withColumn("n", F.count("*").over(in_band)).where("n > 1")
+        .selectExpr("band", "mixed ^ band as key", "least ^ band as centre"), "bands")
     pair = lambda x, y: [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
     pairs = shared.where("key <> centre").select(*pair("key", "centre")).distinct()
     shingles = materialise(found.select("key", "shingles").join(shared.select("key").distinct(), "key", "left_semi")
@@ -229,8 +232,7 @@ def surroundings(docs: DataFrame, pieces: DataFrame, removed: DataFrame) -> Data
 
     ``left`` and ``right`` are hashes of the words before and after, nearest first;
     ``starts``, ``lines`` and ``ends`` are the extents for 0, 1, 2 and so on of these added.
-    Pieces that touch a ``removed`` paragraph are left out, and surroundings end at its
-    borders: text that goes itself is no reason to cut its copy elsewhere.
+    Surroundings end at the borders of ``removed`` paragraphs, which no piece may touch.
     """
     names = ["doc_id", "text_key", "word", "key", "left", "right", "starts", "lines", "ends"]
     reach = RUN - PIECE
@@ -249,8 +251,6 @@ def surroundings(docs: DataFrame, pieces: DataFrame, removed: DataFrame) -> Data
                     a, b = piece["word"], piece["word"] + PIECE
                     # borders 0 to 1, 2 to 3 and so on enclose text that stays
                     stretch = int(np.searchsorted(borders, a, "right")) - 1
-                    if stretch % 2 or b > borders[stretch + 1]:
-                        continue
                     low, high = max(a - reach, borders[stretch]), min(b + reach, borders[stretch + 1])
                     of.append(k)
                     rows.append((a, piece["key"], codes[low:a][::-1].tobytes(), codes[b:high].tobytes(),
@@ -266,6 +266,9 @@ def surroundings(docs: DataFrame, pieces: DataFrame, removed: DataFrame) -> Data
     same = marks["doc_id"].eqNullSafe(gone["doc_id"]) & (marks["text_key"] == gone["text_key"])
     marks = marks.join(gone, same, "left").select(marks["doc_id"], marks["text_key"], "pieces",
                                                   F.coalesce("gone", F.array()).alias("gone"))
+    # Few texts have such pieces; while their ids are few enough to send around, the others stay where they are.
+    texts = materialise(pieces.select("doc_id", "text_key").distinct(), "texts")
+    docs = docs.join(texts, docs["doc_id"].eqNullSafe(texts["doc_id"]) & (text_key(docs["text"]) == texts["text_key"]), "left_semi")
     rows = join_verdicts(docs, text_key(docs["text"]), marks, "inner")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return map_rows(rows, {"doc_id": F.col("doc_id_"), "text_key": F.col("text_key_"), "text": F.col("doc.text"),
@@ -274,6 +277,23 @@ def surroundings(docs: DataFrame, pieces: DataFrame, removed: DataFrame) -> Data
                     "starts array<int>, lines array<int>, ends array<int>", run)
 
 
+def shared_pieces(pieces: DataFrame, removed: DataFrame) -> DataFrame:
+    """The pieces (``doc_id, text_key, word, key``) that two texts have outside ``removed`` paragraphs.
+
+    Text that goes itself is no reason to cut its copy elsewhere.
+    """
+    # Removed paragraphs don't overlap, so a piece touches one if the last that starts before its end reaches into it.
+    none = F.lit(None).cast("bigint")
+    both = pieces.select("doc_id", "text_key", "word", "key", (F.col("word") + PIECE).alias("at"), none.alias("gone")).union(
+        removed.select("doc_id", "text_key", "word", none, "word", F.col("word") + F.col("n_words")))
+    before = Window.partitionBy("doc_id", "text_key").orderBy("at", F.col("key").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    left = materialise(both.withColumn("gone", F.last("gone", ignorenulls=True).over(before))
+                       .where("key is not null and coalesce(gone <= word, true)").select("doc_id", "text_key", "word", "key"), "pieces")
+    text = F.struct("doc_id", "text_key")
+    shared = left.groupBy("key").agg(F.min(text).alias("low"), F.max(text).alias("high")).where(~F.col("low").eqNullSafe(F.col("high")))
+    return materialise(left.join(shared.select("key"), "key", "left_semi").select(left.columns), "shared-pieces")
+
+
 def extended(docs: DataFrame, pieces: DataFrame, removed: DataFrame) -> DataFrame:
     """Pieces that another document has first and keeps, with all words around them that both have."""
 
@@ -286,7 +306,7 @@ def extended(docs: DataFrame, pieces: DataFrame, removed: DataFrame) -> DataFram
             found.append(int(unlike[0]) if len(unlike) else n)
         return pd.Series(found, dtype="int32")
 
-    around = materialise(surroundings(docs, pieces, removed), "surroundings")
+    around = materialise(surroundings(docs, shared_pieces(pieces, removed), removed), "surroundings")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", F.col("starts")[0].cast("bigint").alias("start"),
                      "lines", "left", "right")
     grown = around.join(around.groupBy("key").agg(F.min(place).alias("first")), "key").where(

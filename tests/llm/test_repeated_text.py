@@ -66,3 +66,14 @@ def test_large_bands_compare_only_what_may_be_similar(spark):
     similar = {(a, b) for b in range(1, len(sets)) for a in range(1, b)
                if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
     assert len(similar) >= 300 and similar <= got and len(got) < 2 * len(similar)
+
+
+def test_only_pieces_that_two_texts_keep_are_looked_up(spark):
+    # Texts 1 and 2 have key 7; in text 3 it touches a paragraph that goes, in text 4 it ends where one begins.
+    pieces = spark.createDataFrame(
+        [(1, 1, 0, 7), (None, 2, 40, 7), (3, 3, 10, 7), (4, 4, 5, 7), (5, 5, 0, 8), (6, 6, 60, 8), (7, 7, 0, 9), (7, 7, 30, 9)],
+        "doc_id bigint, text_key bigint, word bigint, key bigint")
+    removed = spark.createDataFrame([(3, 3, 34, 20), (4, 4, 30, 20), (6, 6, 0, 30), (6, 6, 30, 31)],
+                                    "doc_id bigint, text_key bigint, word bigint, n_words bigint")
+    kept = paragraphs.shared_pieces(pieces, removed).collect()
+    assert sorted((row.text_key, row.word, row.key) for row in kept) == [(1, 0, 7), (2, 40, 7), (4, 5, 7)]
