@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.collocations import pack, unpack
 from tessera.llm.components import connected_components
 from tessera.llm.text import (WordHashes, join_verdicts, map_rows, materialise, text_key, window_hashes,
                               with_text)
@@ -36,6 +37,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 8, 3
 #: Bands of up to so many paragraphs are compared pair by pair.
 SMALL_BAND = 32
+#: Differences in large bands are counted in 2^24 slots, of which each slice holds 2^20.
+SLOT_BITS, SLICE_BITS = 24, 20
 SEEDS = np.random.default_rng(7).integers(1, 2**63, (BANDS * ROWS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -153,6 +156,45 @@ def similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(run, "a bigint, b bigint")
 
 
+def slots_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For all differences (``unlike``) of a batch: their row, themselves and the slot that counts them in their band."""
+    unlike = batch.column("unlike")
+    row = np.repeat(np.arange(len(batch)), unlike.value_lengths().to_numpy(zero_copy_only=False))
+    each = unlike.flatten().to_numpy()
+    band = batch.column("band").to_numpy().view(np.uint64)[row]
+    mixed = (each.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ band) * np.uint64(0xD6E8FEB86659FD93)
+    return row, each, (mixed >> np.uint64(64 - SLOT_BITS)).astype(np.uint32)
+
+
+def commonness(unlike: DataFrame) -> bytes:
+    """For each slot, how many paragraphs differ from their centre in it: a byte that is 0 for at most one."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots, counts = np.unique(slots_of(batch)[2], return_counts=True)
+            edges = np.searchsorted(slots, np.arange(0, (1 << SLOT_BITS) + 1, 1 << SLICE_BITS))
+            found = [(k, pack(slots[a:b], counts[a:b])) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*found), (pa.int32(), pa.binary()))],
+                                                 names=["slice", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for k, packed in zip(*(column.to_pylist() for column in batch.columns)):
+                slots, counts = unpack(packed)
+                totals.setdefault(k, np.zeros(1 << SLICE_BITS, np.uint32))[slots & (1 << SLICE_BITS) - 1] += counts.astype(np.uint32)
+        for k, total in totals.items():
+            level = np.ceil(8 * np.log2(np.maximum(total, 1))).astype(np.uint8)
+            yield pa.RecordBatch.from_pydict({"slice": pa.array([k], pa.int32()), "level": [level.tobytes()]})
+
+    counts = map_rows(unlike, {"band": F.col("band"), "unlike": F.col("unlike")}, "slice int, counts binary", count)
+    levels = bytearray(1 << SLOT_BITS)
+    for k, level in counts.repartition("slice").mapInArrow(add, "slice int, level binary").collect():
+        levels[k << SLICE_BITS:k + 1 << SLICE_BITS] = level
+    return bytes(levels)
+
+
 def alike(members: DataFrame, shingles: DataFrame) -> DataFrame:
     """Pairs (``key, key_b``) of ``members`` of a band that may be similar; no similar one is missing.
 
@@ -161,7 +203,9 @@ def alike(members: DataFrame, shingles: DataFrame) -> DataFrame:
     Two sets are similar exactly if their excesses add up to at most 18 times the number of
     differences they share, and a set is similar to the centre if its excess is at most the
     centre's size. So similar sets of different clusters share differences, and how many they
-    must share bounds where in a common order the first of these can stand.
+    must share bounds where in a common order the first of these can stand. Rare differences
+    come first in it, so that few paragraphs meet at each; only those up to the bound that
+    another paragraph of the band may have are joined.
     """
 
     names = ["band", "key", "cluster", "excess", "size", "reach", "unlike"]
@@ -176,6 +220,8 @@ def alike(members: DataFrame, shingles: DataFrame) -> DataFrame:
                 shared = -(-(excess + len(centre) + 1) // 18)
                 if excess > len(centre):
                     shared = min(shared, -(-(excess - len(centre)) // 10))
+                # Similar sets differ from each other in at most a quarter of their size.
+                shared = max(shared, -(-(4 * len(unlike) - len(x)) // 4))
                 rows.append((excess, len(unlike), len(unlike) - max(shared, 1) + 1, unlike))
             if rows:
                 kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
@@ -187,13 +233,26 @@ def alike(members: DataFrame, shingles: DataFrame) -> DataFrame:
     unlike = materialise(map_rows(
         sets, {name: F.col(name) for name in ("band", "key", "cluster", "shingles", "of_centre")},
         "band bigint, key bigint, cluster bigint, excess bigint, size bigint, reach bigint, unlike array<bigint>", run), "unlike")
-    each = unlike.select(*names[:-1], F.explode("unlike").alias("difference"))
-    # Rare differences come first; those that one paragraph has alone are shared with none.
-    common = each.groupBy("band", "difference").agg(F.count("*").alias("n"))
-    place = F.row_number().over(Window.partitionBy("band", "key").orderBy("n", "difference"))
-    marks = materialise(each.join(common, ["band", "difference"]).withColumn("place", place).where("place <= reach and n > 1")
-                        .select("band", "difference", "key", "cluster", "excess", (F.col("size") - F.col("place") + 1).alias("left")),
-                        "differences")
+    levels = members.sparkSession.sparkContext.broadcast(commonness(unlike))
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.frombuffer(levels.value, np.uint8)
+        for batch in batches:
+            row, each, slots = slots_of(batch)
+            level = table[slots]
+            order = np.lexsort((each, level, row))
+            size, reach = (batch.column(name).to_numpy() for name in ("size", "reach"))
+            left = size[row] - np.arange(len(row)) + (np.cumsum(size) - size)[row]
+            chosen = (size[row] - left < reach[row]) & (level[order] > 0)
+            of = pa.array(row[chosen])
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(name).take(of) for name in names[:4]], pa.array(each[order][chosen]), pa.array(left[chosen])],
+                names=[*names[:4], "difference", "left"])
+
+    marks = materialise(map_rows(
+        unlike, {name: F.col(name) for name in names},
+        "band bigint, key bigint, cluster bigint, excess bigint, difference bigint, left bigint", first), "differences")
+    levels.destroy()
     other = marks.select("band", "difference", *[F.col(name).alias(f"{name}_b") for name in ("key", "cluster", "excess", "left")])
     return marks.join(other, ["band", "difference"]).where(
         "cluster < cluster_b and excess + excess_b <= 18 * least(left, left_b)").select("key", "key_b")

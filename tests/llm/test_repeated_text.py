@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.llm import paragraphs
@@ -77,3 +78,14 @@ def test_only_pieces_that_two_texts_keep_are_looked_up(spark):
                                     "doc_id bigint, text_key bigint, word bigint, n_words bigint")
     kept = paragraphs.shared_pieces(pieces, removed).collect()
     assert sorted((row.text_key, row.word, row.key) for row in kept) == [(1, 0, 7), (2, 40, 7), (4, 5, 7)]
+
+
+def test_differences_are_counted_in_their_band_without_a_row_for_each(spark):
+    sets = [(1, [5, 6]), (1, [5, 7]), (1, [5, 6, 8]), (2, [5, 9])]
+    unlike = spark.createDataFrame(sets, "band bigint, unlike array<bigint>")
+    level = np.frombuffer(paragraphs.commonness(unlike.repartition(3)), np.uint8)
+    batch = pa.RecordBatch.from_pydict({"band": [band for band, _ in sets], "unlike": [x for _, x in sets]})
+    row, each, slots = paragraphs.slots_of(batch)
+    found = {(sets[r][0], d): int(n) for r, d, n in zip(row, each.tolist(), level[slots])}
+    assert found == {(1, 5): 13, (1, 6): 8, (1, 7): 0, (1, 8): 0, (2, 5): 0, (2, 9): 0}
+    assert np.count_nonzero(level) == 2
