@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from tessera.llm.collocations import pack, unpack
 from tessera.llm.components import connected_components
-from tessera.llm.text import (WordHashes, join_verdicts, map_rows, materialise, text_key, window_hashes,
-                              with_text)
+from tessera.llm.text import (WordHashes, join_verdicts, map_rows, materialise, may_be_in, text_key,
+                              window_hashes, with_text)
 
 PIECE, RUN = 25, 50
 SHINGLE = 5
@@ -268,7 +268,7 @@ def clusters(found: DataFrame) -> DataFrame:
         .selectExpr("band", "mixed ^ band as key", "least ^ band as centre"), "bands")
     pair = lambda x, y: [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
     pairs = shared.where("key <> centre").select(*pair("key", "centre")).distinct()
-    shingles = materialise(found.select("key", "shingles").join(shared.select("key").distinct(), "key", "left_semi")
+    shingles = materialise(found.select("key", "shingles").where(may_be_in(shared.select("key"))("key")).join(shared.select("key").distinct(), "key", "left_semi")
                            .dropDuplicates(["key"]), "shingles")
     links = materialise(similar(pairs, shingles), "similar")
     joined = connected_components(links).select(F.col("node").alias("key"), "component")
@@ -325,9 +325,7 @@ def surroundings(docs: DataFrame, pieces: DataFrame, removed: DataFrame) -> Data
     same = marks["doc_id"].eqNullSafe(gone["doc_id"]) & (marks["text_key"] == gone["text_key"])
     marks = marks.join(gone, same, "left").select(marks["doc_id"], marks["text_key"], "pieces",
                                                   F.coalesce("gone", F.array()).alias("gone"))
-    # Few texts have such pieces; while their ids are few enough to send around, the others stay where they are.
-    texts = materialise(pieces.select("doc_id", "text_key").distinct(), "texts")
-    docs = docs.join(texts, docs["doc_id"].eqNullSafe(texts["doc_id"]) & (text_key(docs["text"]) == texts["text_key"]), "left_semi")
+    docs = docs.where(may_be_in(pieces.select("text_key"))(text_key(docs["text"])))
     rows = join_verdicts(docs, text_key(docs["text"]), marks, "inner")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return map_rows(rows, {"doc_id": F.col("doc_id_"), "text_key": F.col("text_key_"), "text": F.col("doc.text"),
@@ -402,7 +400,7 @@ def repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
     elsewhere = ~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key")))
     paragraphs_cut = materialise(whole.join(first, "cluster").where(elsewhere | (F.col("start") != F.col("first.start")))
                                  .drop("key"), "paragraphs-cut")
-    inner = extended(docs, places.where("not whole").join(common, "key", "left_semi"), paragraphs_cut)
+    inner = extended(docs, places.where("not whole").where(may_be_in(common)("key")).join(common, "key", "left_semi"), paragraphs_cut)
     cut = paragraphs_cut.unionByName(inner)
 
     in_text = Window.partitionBy("doc_id", "text_key").orderBy("start", "end")

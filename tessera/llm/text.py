@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -92,6 +93,28 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def may_be_in(keys: DataFrame, bits: int = 26) -> Callable[[Column], Column]:
+    """A condition on a 64-bit key that holds for all ``keys`` (one column, hashes without nulls) and few others.
+
+    It looks at 2^``bits`` bits (8 MB) whatever the number of keys. Rows that a join would
+    drop can so go before they are shuffled.
+    """
+    slot = F.col(keys.columns[0]).bitwiseAND(F.lit((1 << bits) - 1)) + 1
+    marked = keys.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("marks"))
+    table = bytearray(1 << bits - 3)
+    for bucket, marks in marked.collect():
+        table[(bucket - 1) * len(marks):bucket * len(marks)] = marks
+    shared = keys.sparkSession.sparkContext.broadcast(bytes(table))
+
+    @F.pandas_udf("boolean")
+    def held(column: pd.Series) -> pd.Series:
+        slots = column.to_numpy() & (1 << bits) - 1
+        return pd.Series(np.frombuffer(shared.value, np.uint8)[slots >> 3] >> (slots & 7) & 1 > 0)
+
+    return held
+
+
 def text_key(*columns: Column) -> Column:
     """A 64-bit key of a text (and what else a verdict depends on), telling apart rows that share an id."""
     return F.xxhash64(*columns)

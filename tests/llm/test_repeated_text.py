@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tessera.llm import paragraphs
+from tessera.llm.text import may_be_in
 
 SCHEMA = "doc_id bigint, text string, n_chars bigint, source string, key string, cluster int"
 
@@ -89,3 +90,12 @@ def test_differences_are_counted_in_their_band_without_a_row_for_each(spark):
     found = {(sets[r][0], d): int(n) for r, d, n in zip(row, each.tolist(), level[slots])}
     assert found == {(1, 5): 13, (1, 6): 8, (1, 7): 0, (1, 8): 0, (2, 5): 0, (2, 9): 0}
     assert np.count_nonzero(level) == 2
+
+
+def test_the_key_filter_holds_every_key_and_few_others(spark):
+    keys = [-2**63, -1, 0, 1, 32767, 32768, 2**26 - 1, 2**63 - 1, *np.random.default_rng(3).integers(-2**63, 2**63 - 1, 500).tolist()]
+    held = may_be_in(spark.createDataFrame([(k,) for k in keys], "key bigint").repartition(3))
+    assert spark.createDataFrame([(k,) for k in keys], "other bigint").where(held("other")).count() == len(keys)
+    assert spark.range(100_000, 200_000).where(held("id")).count() < 20
+    none = may_be_in(spark.createDataFrame([], "key bigint"))
+    assert spark.range(10).where(none("id")).count() == 0
