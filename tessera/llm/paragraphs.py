@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from tessera.llm.collocations import pack, unpack
 from tessera.llm.components import connected_components
-from tessera.llm.text import (WordHashes, join_verdicts, map_rows, materialise, text_key, window_hashes,
-                              with_text)
+from tessera.llm.text import (WordHashes, join_verdicts, map_rows, materialise, rows_with, text_key,
+                              window_hashes, with_text)
 
 PIECE, RUN = 25, 50
 SHINGLE = 5
@@ -268,7 +268,8 @@ def clusters(found: DataFrame) -> DataFrame:
         .selectExpr("band", "mixed ^ band as key", "least ^ band as centre"), "bands")
     pair = lambda x, y: [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
     pairs = shared.where("key <> centre").select(*pair("key", "centre")).distinct()
-    shingles = materialise(found.select("key", "shingles").join(shared.select("key").distinct(), "key", "left_semi")
+    in_bands = materialise(shared.select("key").distinct(), "band-keys")
+    shingles = materialise(rows_with(in_bands)(found.select("key", "shingles"), "key").join(in_bands, "key", "left_semi")
                            .dropDuplicates(["key"]), "shingles")
     links = materialise(similar(pairs, shingles), "similar")
     joined = connected_components(links).select(F.col("node").alias("key"), "component")
@@ -325,10 +326,10 @@ def surroundings(docs: DataFrame, pieces: DataFrame, removed: DataFrame) -> Data
     same = marks["doc_id"].eqNullSafe(gone["doc_id"]) & (marks["text_key"] == gone["text_key"])
     marks = marks.join(gone, same, "left").select(marks["doc_id"], marks["text_key"], "pieces",
                                                   F.coalesce("gone", F.array()).alias("gone"))
-    # Few texts have such pieces; while their ids are few enough to send around, the others stay where they are.
-    texts = materialise(pieces.select("doc_id", "text_key").distinct(), "texts")
-    docs = docs.join(texts, docs["doc_id"].eqNullSafe(texts["doc_id"]) & (text_key(docs["text"]) == texts["text_key"]), "left_semi")
-    rows = join_verdicts(docs, text_key(docs["text"]), marks, "inner")
+    # Few texts have such pieces; the others go before texts are shuffled.
+    texts = materialise(pieces.select("text_key").distinct(), "text-keys")
+    docs = materialise(rows_with(texts)(docs.select("doc_id", "text", text_key(docs["text"]).alias("text_key")), "text_key"), "texts")
+    rows = join_verdicts(docs, docs["text_key"], marks, "inner")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return map_rows(rows, {"doc_id": F.col("doc_id_"), "text_key": F.col("text_key_"), "text": F.col("doc.text"),
                            "pieces": F.col("pieces"), "gone": F.col("gone")},
@@ -391,18 +392,18 @@ def repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
     have none, and rows repeated exactly count as one document.
     """
     found = materialise(paragraphs(docs, min_words), "paragraphs")
-    places = found.drop("shingles", "bands")
-    whole = places.where("whole").join(clusters(found.where("whole")), "key", "left").withColumn(
-        "cluster", F.coalesce("cluster", "key"))
-    # Most pieces occur once; they go before their places are shuffled.
-    common = materialise(places.where("not whole").groupBy("key").count().where("count > 1").select("key"), "common-pieces")
+    groups = clusters(found.where("whole"))
+    # Most paragraphs and pieces occur once and are like no other; they go before their places are shuffled.
+    repeated = found.groupBy("key").count().where("count > 1").select("key").union(groups.select("key"))
+    held, places = rows_with(materialise(repeated, "repeated-keys")), found.drop("shingles", "bands")
+    whole = held(places.where("whole"), "key").join(groups, "key", "left").withColumn("cluster", F.coalesce("cluster", "key"))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "start", "paragraph")
     first = whole.groupBy("cluster").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
         ~F.col("first").eqNullSafe(F.col("last"))).select("cluster", "first")
     elsewhere = ~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key")))
     paragraphs_cut = materialise(whole.join(first, "cluster").where(elsewhere | (F.col("start") != F.col("first.start")))
                                  .drop("key"), "paragraphs-cut")
-    inner = extended(docs, places.where("not whole").join(common, "key", "left_semi"), paragraphs_cut)
+    inner = extended(docs, held(places.where("not whole").select("doc_id", "text_key", "word", "key"), "key"), paragraphs_cut)
     cut = paragraphs_cut.unionByName(inner)
 
     in_text = Window.partitionBy("doc_id", "text_key").orderBy("start", "end")

@@ -10,6 +10,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.session import new_run_dir
 
@@ -67,7 +68,7 @@ def begin(function: str) -> None:
         _tables[function] = {}
 
 
-def map_rows(df: DataFrame, columns: dict[str, Column], schema: str,
+def map_rows(df: DataFrame, columns: dict[str, Column], schema: str | StructType,
              function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]) -> DataFrame:
     """Run ``function`` over Arrow batches of just the given columns, named as given.
 
@@ -93,24 +94,55 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def may_be_in(keys: DataFrame, bits: int = 26) -> Callable[[Column], Column]:
-    """A condition on a 64-bit key that holds for all ``keys`` (one column, hashes without nulls) and few others.
-
-    It looks at 2^``bits`` bits (8 MB) whatever the number of keys. Rows that a join would
-    drop can so go before they are shuffled.
-    """
+def key_marks(keys: DataFrame, bits: int) -> bytes:
+    """2^``bits`` bits, of which those are set that the lowest bits of ``keys`` (one column, hashes without nulls) name."""
     slot = F.col(keys.columns[0]).bitwiseAND(F.lit((1 << bits) - 1)) + 1
     marked = keys.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("marks"))
     table = bytearray(1 << bits - 3)
     for bucket, marks in marked.collect():
         table[(bucket - 1) * len(marks):bucket * len(marks)] = marks
-    shared = keys.sparkSession.sparkContext.broadcast(bytes(table))
+    return bytes(table)
+
+
+def marked(table: bytes, keys: np.ndarray) -> np.ndarray:
+    """Which of ``keys`` have their bit set in a table of :func:`key_marks`."""
+    slots = keys & 8 * len(table) - 1
+    return np.frombuffer(table, np.uint8)[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 > 0
+
+
+def may_be_in(keys: DataFrame, bits: int = 26) -> Callable[[Column], Column]:
+    """A condition on a 64-bit key that holds for all ``keys`` (one column, hashes without nulls) and few others.
+
+    It looks at 2^``bits`` bits (8 MB) whatever the number of keys. For whole tables see
+    :func:`rows_with`.
+    """
+    shared = keys.sparkSession.sparkContext.broadcast(key_marks(keys, bits))
 
     @F.pandas_udf("boolean")
     def held(column: pd.Series) -> pd.Series:
-        slots = column.to_numpy() & (1 << bits) - 1
-        return pd.Series(np.frombuffer(shared.value, np.uint8)[slots >> 3] >> (slots & 7) & 1 > 0)
+        return pd.Series(marked(shared.value, column.to_numpy()))
+
+    return held
+
+
+def rows_with(keys: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that takes a table and its key column, and returns the rows with one of ``keys`` and few others.
+
+    Rows that a later join or count would drop can so go before they are shuffled. ``keys``
+    is one column of 64-bit hashes without nulls, stored already, as it is read twice. At
+    least 16 bits a key, 32 MB at most, are sent to the executors; beyond 16 million keys
+    more other rows stay.
+    """
+    bits = min(28, max(15, (16 * keys.count()).bit_length()))
+    shared = keys.sparkSession.sparkContext.broadcast(key_marks(keys, bits))
+
+    def held(df: DataFrame, key: str) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(marked(shared.value, batch.column(key).to_numpy())))
+
+        return map_rows(df, {name: df[name] for name in df.columns}, df.schema, run)
 
     return held
 

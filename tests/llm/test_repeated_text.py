@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tessera.llm import paragraphs
-from tessera.llm.text import may_be_in
+from tessera.llm.text import may_be_in, rows_with
 
 SCHEMA = "doc_id bigint, text string, n_chars bigint, source string, key string, cluster int"
 
@@ -99,3 +99,15 @@ def test_the_key_filter_holds_every_key_and_few_others(spark):
     assert spark.range(100_000, 200_000).where(held("id")).count() < 20
     none = may_be_in(spark.createDataFrame([], "key bigint"))
     assert spark.range(10).where(none("id")).count() == 0
+
+
+def test_rows_without_a_wanted_key_go_before_a_shuffle(spark):
+    wanted = [-2**63, -1, 0, 7, 2**63 - 1]
+    rows = [(None if k % 2 else k, f"text {k}", key) for k, key in enumerate([*wanted, *wanted, *range(1000, 9000)])]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, text_key bigint")
+    left = rows_with(spark.createDataFrame([(k,) for k in wanted], "key bigint"))(table, "text_key")
+    assert left.schema == table.schema and "Exchange" not in left._jdf.queryExecution().executedPlan().toString()
+    got = {tuple(row) for row in left.collect()}
+    assert set(rows[:10]) <= got <= set(rows) and len(got) < 20
+    none = rows_with(spark.createDataFrame([], "key bigint"))
+    assert none(table, "text_key").count() == 0
