@@ -284,7 +284,9 @@ def clusters(found: DataFrame) -> DataFrame:
     across = (small.join(other, "band").where("cluster < cluster_b and key <> centre and key_b <> centre").select("key", "key_b")
               .union(alike(large, shingles)).select(*pair("key", "key_b")).distinct())
     more = materialise(similar(across, shingles), "similar")
-    return connected_components(links.union(more)).select(F.col("node").alias("key"), F.col("component").alias("cluster"))
+    # What the first links joined needs one link a paragraph now.
+    links = joined.select(F.col("key").alias("a"), F.col("component").alias("b")).union(more)
+    return connected_components(links).select(F.col("node").alias("key"), F.col("component").alias("cluster"))
 
 
 def surroundings(docs: DataFrame, pieces: DataFrame, removed: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tessera.llm import paragraphs
+from tessera.llm.components import connected_components
 from tessera.llm.text import may_be_in, rows_with
 
 SCHEMA = "doc_id bigint, text string, n_chars bigint, source string, key string, cluster int"
@@ -111,3 +112,33 @@ def test_rows_without_a_wanted_key_go_before_a_shuffle(spark):
     assert set(rows[:10]) <= got <= set(rows) and len(got) < 20
     none = rows_with(spark.createDataFrame([], "key bigint"))
     assert none(table, "text_key").count() == 0
+
+
+def test_links_found_first_are_not_read_again_one_by_one(spark, monkeypatch):
+    words = passage("w", 100).split()
+    texts = [" ".join([*words[:k], "other", *words[k + 1:]]) for k in range(10, 50)]
+    found = paragraphs.paragraphs(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    given = []
+
+    def counted(links):
+        given.append(links.count())
+        return connected_components(links)
+
+    monkeypatch.setattr(paragraphs, "connected_components", counted)
+    groups = paragraphs.clusters(found.where("whole")).collect()
+    assert len(groups) == 40 and len({row.cluster for row in groups}) == 1
+    assert given[0] > 80 and given[1] <= 40
+
+
+def test_components_are_named_by_their_smallest_node(spark):
+    draw = random.Random(4)
+    nodes = draw.sample(range(-10**9, 10**9), 300)
+    links = [(nodes[k], nodes[k + 1]) for k in range(99)] + [(nodes[150], x) for x in nodes[100:150]]
+    links += [tuple(draw.sample(nodes[151:], 2)) for _ in range(70)] + [(nodes[299], nodes[299])]
+    names = {x: x for link in links if link[0] != link[1] for x in link}
+    for _ in names:
+        for a, b in links:
+            if a != b:
+                names[a] = names[b] = min(names[a], names[b])
+    got = connected_components(spark.createDataFrame(links, "a bigint, b bigint").repartition(3)).collect()
+    assert {row.node: row.component for row in got} == names and len(got) == len(names)
